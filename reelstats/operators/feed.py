@@ -115,8 +115,11 @@ def feed_quality_report(feed: DataFrame) -> DataFrame:
     )
 
 
-def parse_accepted_ratings(classified: DataFrame) -> DataFrame:
-    """Accepted ratings rows as typed columns; one row per line (first delivery)."""
+def parse_accepted_ratings(classified: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Accepted ratings rows as typed columns; one row per line (first delivery).
+
+    ``extra`` names further columns of the input to carry along.
+    """
     fields = F.col("fields")
     ts_text = field(fields, 4)
     return classified.where(
@@ -128,6 +131,7 @@ def parse_accepted_ratings(classified: DataFrame) -> DataFrame:
         field(fields, 2).alias("movie_id"),
         parse_int(field(fields, 3)).alias("rating"),
         F.when(is_digits(ts_text), ts_text.try_cast("bigint")).alias("ts"),
+        *extra,
     )
 
 
