@@ -63,7 +63,6 @@ def dedup_rating_per_user(valid: DataFrame) -> DataFrame:
     )
 
 
-def latest_titles(movies: DataFrame) -> DataFrame:
-    """Per movie_id, the title (and genres) of its last catalogue line."""
-    cols = ["title"] + (["genres"] if "genres" in movies.columns else [])
-    return latest_by_key(movies, "movie_id", FILE_ORDER, cols)
+def latest_titles(movies: DataFrame, columns: tuple[str, ...] = ("title",)) -> DataFrame:
+    """Per movie_id, the title (or other ``columns``) of its last catalogue line."""
+    return latest_by_key(movies, "movie_id", FILE_ORDER, list(columns))

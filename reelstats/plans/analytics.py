@@ -147,9 +147,14 @@ def orphan_ratings_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _score_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    ratings = tables.load_ratings(spark, data_dir).select("movie_id", "rating", "src_file", "line_no")
+    return valid_ratings(ratings)
+
+
 def rating_histogram_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distribution of rating values per movie."""
-    return rating_histogram(_valid(spark, data_dir))
+    return rating_histogram(_score_lines(spark, data_dir))
 
 
 def approx_distinct_raters_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -165,7 +170,7 @@ def approx_distinct_raters_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_median_rating_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated median rating per movie from a quantile summary."""
-    return approx_median_rating(_valid(spark, data_dir))
+    return approx_median_rating(_score_lines(spark, data_dir))
 
 
 def approx_popular_movies_job(spark: SparkSession, data_dir: str, min_share: float = 0.01) -> DataFrame:

@@ -26,9 +26,21 @@ def _ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.load_ratings(spark, data_dir).select(*RATING_COLUMNS)
 
 
+SCORE_COLUMNS = ["movie_id", "rating", "src_file", "line_no"]
+
+
+def _score_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid rating lines with only the columns a per-movie score needs.
+
+    Copies of a line are equal in every column, so de-duplicating this
+    narrow projection is exact and shuffles fewer bytes.
+    """
+    return valid_ratings(tables.load_ratings(spark, data_dir).select(*SCORE_COLUMNS))
+
+
 def movie_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean valid rating per movie over all raters (the scores of the top-k jobs)."""
-    return agg_avg_rating(valid_ratings(_ratings(spark, data_dir))).select("movie_id", "avg_rating")
+    return agg_avg_rating(_score_lines(spark, data_dir)).select("movie_id", "avg_rating")
 
 
 def filter_gender_job(spark: SparkSession, data_dir: str, gender: str = "F") -> DataFrame:
@@ -70,7 +82,7 @@ def join_broadcast_users_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def agg_avg_rating_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean rating and number of valid lines per movie."""
-    return agg_avg_rating(valid_ratings(_ratings(spark, data_dir)))
+    return agg_avg_rating(_score_lines(spark, data_dir))
 
 
 def dedup_rating_per_user_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,14 +9,15 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from reelstats.operators.feed import feed_quality_report, feed_quarantine, validate_feed_lines
 from reelstats.operators.quality import (
     catalogue_quality_report,
+    classify_ratings,
     profile_quality_report,
-    rating_quality_report,
-    rating_quarantine,
+    status_rows,
 )
 from reelstats.sources import tables
 from reelstats.workspace import new_run_dir
@@ -30,10 +31,32 @@ class QuarantinedReport:
     quarantine_path: str
 
 
+RATING_STATUSES = ("repeated_line", "null_movie", "invalid_rating", "out_of_range", "rerated", "ok")
+
+
 def run_rating_quality(ratings: DataFrame, quarantine_path: str) -> QuarantinedReport:
-    """Count history rows per status and save the non-ok lines as Parquet."""
-    rating_quarantine(ratings).write.mode("errorifexists").parquet(quarantine_path)
-    return QuarantinedReport(rating_quality_report(ratings), quarantine_path)
+    """Save the non-ok history lines as Parquet and count rows per status.
+
+    The counts are gathered by an observation on the classified lines while
+    the quarantine is written, so the history is classified once.
+    """
+    spark = ratings.sparkSession
+    observation = Observation("rating_status")
+    rows = status_rows(classify_ratings(ratings))
+    metrics = [
+        F.sum(F.when(F.col("status") == F.lit(s), F.col("weight")).otherwise(F.lit(0))).alias(s)
+        for s in RATING_STATUSES
+    ]
+    observed = rows.observe(observation, *metrics)
+    observed.where(F.col("status") != F.lit("ok")).select(
+        "src_file", "line_no", "user_id", "movie_id", "rating", "ts", "status",
+        F.col("weight").alias("n_rows"),
+    ).write.mode("errorifexists").parquet(quarantine_path)
+    counts = observation.get
+    report = spark.createDataFrame(
+        [(s, int(counts[s])) for s in RATING_STATUSES if counts[s]], "status STRING, n_rows BIGINT"
+    )
+    return QuarantinedReport(report, quarantine_path)
 
 
 def run_validate_feed(feed: DataFrame, quarantine_path: str) -> DataFrame:

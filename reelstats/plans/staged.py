@@ -147,7 +147,7 @@ def cohort_ratings_round_trip(
 
 def averages_round_trip(spark: SparkSession, ratings: DataFrame, folder: str) -> DataFrame:
     """Save the mean rating per movie as (movie_id, avg_rating) text and read it back."""
-    averages = agg_avg_rating(valid_ratings(ratings.select(*RATING_COLUMNS)))
+    averages = agg_avg_rating(valid_ratings(ratings.select("movie_id", "rating", "src_file", "line_no")))
     write_tsv(averages.select("movie_id", "avg_rating"), folder)
     return read_tsv(spark, folder, AVERAGES_SCHEMA)
 
