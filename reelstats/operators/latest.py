@@ -33,9 +33,13 @@ def latest_by_key(
     payload = [c for c in (columns or df.columns) if c not in keys]
     order_exprs = []
     for i, o in enumerate(order):
-        expr = F.col(o) if isinstance(o, str) else o
-        order_exprs.append(expr.alias(f"__o{i}"))
-    packed = F.struct(*order_exprs, *[F.col(c) for c in payload])
+        if isinstance(o, str):
+            order_exprs.append(F.col(o).alias(o))
+        else:
+            order_exprs.append(o.alias(f"__o{i}"))
+    ordered_names = {o for o in order if isinstance(o, str)}
+    rest = [F.col(c) for c in payload if c not in ordered_names]
+    packed = F.struct(*order_exprs, *rest)
     return (
         df.groupBy(*keys)
         .agg(F.max(packed).alias("__last"))
