@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstats.operators.aggregates import (
+    agg_avg_rating,
     movie_rating_summary,
     rating_histogram,
     user_rating_summary,
@@ -19,6 +20,7 @@ from reelstats.operators.latest import dedup_dimension, latest_titles
 from reelstats.operators.lines import distinct_lines, valid_ratings
 from reelstats.operators.sampling import sample_lines
 from reelstats.operators.sketches import approx_distinct_raters, approx_median_rating, popular_movies
+from reelstats.operators.topk import top_k_per_group
 from reelstats.functions import parse_rating
 from reelstats.sources import tables
 
@@ -189,3 +191,53 @@ def sample_ratings_job(
         "user_id", "movie_id", "rating", "ts", "src_file", "line_no"
     )
     return sample_lines(ratings, fraction, seed)
+
+
+# Catalogue value meaning "no genre": such movies belong to no genre ranking.
+NO_GENRES = "(no genres listed)"
+
+
+def genre_top_movies(ratings: DataFrame, movies: DataFrame, k: int = 5) -> DataFrame:
+    """The k best-rated movies of each genre, over all raters.
+
+    Genres come from each movie's last catalogue line, split on '|'; a movie
+    listed under a genre twice counts once.  Scores are the mean valid
+    rating per movie, ties by movie id as text.  The per-genre ranking is a
+    window that Spark trims to k rows per genre before the shuffle.
+    """
+    lines = valid_ratings(ratings.select("movie_id", "rating", "src_file", "line_no"))
+    scores = agg_avg_rating(lines).select("movie_id", "avg_rating")
+    catalogue = latest_titles(movies, ("title", "genres"))
+    genres = (
+        catalogue.where(F.col("genres").isNotNull() & (F.col("genres") != F.lit(NO_GENRES)))
+        .select("movie_id", "title", F.explode(F.split("genres", r"\|")).alias("genre"))
+        .where(F.col("genre") != F.lit(""))
+        .distinct()
+    )
+    ranked = top_k_per_group(genres.join(scores, on="movie_id", how="inner"), "genre", k)
+    return ranked.select("genre", "pos", "movie_id", "title", "avg_rating")
+
+
+def movie_ratings_timeline(ratings: DataFrame) -> DataFrame:
+    """Per movie and calendar month of the event time (UTC): lines and mean rating.
+
+    Months are computed from whole days since the epoch, so the result does
+    not depend on the session time zone.  Lines without ts are left out.
+    """
+    lines = valid_ratings(ratings.select("movie_id", "rating", "ts", "src_file", "line_no"))
+    day = F.date_from_unix_date(F.floor(F.col("ts") / F.lit(86400)).cast("int"))
+    dated = lines.where(F.col("ts").isNotNull()).withColumn("month", F.trunc(day, "month"))
+    return dated.groupBy("movie_id", "month").agg(
+        F.count(F.lit(1)).alias("n_ratings"),
+        (F.sum(F.col("rating").cast("bigint")) / F.count(F.lit(1))).alias("avg_rating"),
+    )
+
+
+def genre_top_movies_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five best-rated movies per genre of the catalogue."""
+    return genre_top_movies(tables.load_ratings(spark, data_dir), tables.load_movies(spark, data_dir))
+
+
+def movie_ratings_timeline_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly rating count and mean per movie."""
+    return movie_ratings_timeline(tables.load_ratings(spark, data_dir))
