@@ -16,7 +16,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.utils import AnalysisException
 
 from reelstats.operators.feed import (
     accepted_ratings,
@@ -34,7 +33,7 @@ from reelstats.operators.merges import (
     upsert_profiles,
 )
 from reelstats.sources import tables
-from reelstats.workspace import ensure_checkpoint_dir, new_run_dir
+from reelstats.workspace import ensure_checkpoint_dir, new_run_dir, path_exists
 
 HISTORY_COLUMNS = ["src_file", "line_no", "user_id", "movie_id", "rating", "ts"]
 HISTORY_SCHEMA = (
@@ -52,10 +51,9 @@ class IngestRun:
 
 
 def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    try:
+    if path_exists(spark, path):
         return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
+    return spark.createDataFrame([], schema)
 
 
 def run_ingest_ratings(

@@ -29,7 +29,7 @@ from reelstats.operators.topk import top_k
 from reelstats.plans.movie_fans import fan_lines
 from reelstats.sources import tables
 from reelstats.sources.tsv import NULL_MARKER, read_tsv, write_tsv
-from reelstats.workspace import new_run_dir
+from reelstats.workspace import glob_paths, new_run_dir
 
 RATING_COLUMNS = ["user_id", "movie_id", "rating", "src_file", "line_no"]
 COHORT_RATINGS_SCHEMA = "movie_id STRING, rating INT"
@@ -39,19 +39,10 @@ FANS_SCHEMA = "user_id STRING, gender STRING, age STRING"
 TOP_SCHEMA = "title STRING, avg_rating DOUBLE"
 
 
-def _fs_path(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
 def completed_attempt(spark: SparkSession, stage_dir: str) -> str | None:
     """A committed attempt folder of a stage, or None."""
-    hpath, fs = _fs_path(spark, f"{stage_dir}/attempt-*/_SUCCESS")
-    found = fs.globStatus(hpath)
-    if not found:
-        return None
-    return sorted(str(s.getPath().getParent().toString()) for s in found)[0]
+    markers = glob_paths(spark, f"{stage_dir}/attempt-*/_SUCCESS")
+    return markers[0].rsplit("/", 1)[0] if markers else None
 
 
 def run_stage(spark: SparkSession, stage_dir: str, build, null_as: str | None = None) -> tuple[str, bool]:

@@ -22,6 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from reelstats.operators.latest import latest_by_key
+from reelstats.workspace import path_exists
 
 FEED_SCHEMA = StructType(
     [
@@ -52,12 +53,9 @@ def write_batch(df: DataFrame, table_dir: str, batch_id: int) -> None:
 def read_batches(spark: SparkSession, table_dir: str, schema: str) -> DataFrame:
     """All rows written so far, with their batch_id; empty when none were."""
     full = StructType.fromDDL(schema).add("batch_id", LongType())
-    try:
+    if path_exists(spark, table_dir):
         return spark.read.schema(full).parquet(table_dir)
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return spark.createDataFrame([], full)
-        raise
+    return spark.createDataFrame([], full)
 
 
 def read_upserted(spark: SparkSession, table_dir: str, schema: str, key: Sequence[str]) -> DataFrame:
