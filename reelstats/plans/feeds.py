@@ -70,7 +70,14 @@ def run_ingest_ratings(
     ratings_feed = feed.where(feed["feed"] == "ratings")
     classified = classify_feed_lines(ratings_feed)
     accepted = parse_accepted_ratings(classified)
-    existing = _read_or_empty(spark, history_path, HISTORY_SCHEMA).select("src_file", "line_no")
+    # Only history lines of the files being delivered can collide; the small
+    # set of delivered file names cuts the history keys before the anti join.
+    delivered = accepted.select("src_file").distinct()
+    existing = (
+        _read_or_empty(spark, history_path, HISTORY_SCHEMA)
+        .select("src_file", "line_no")
+        .join(delivered, on="src_file", how="left_semi")
+    )
     fresh = accepted.join(existing, on=["src_file", "line_no"], how="left_anti")
     # Pin the new rows before appending: recomputed afterwards, the anti join
     # would find them in the history and return nothing.

@@ -42,6 +42,7 @@ QUARANTINE_SCHEMA = (
     "src_file STRING, line_no BIGINT, arrived_at TIMESTAMP, feed STRING, line STRING, reason STRING"
 )
 SCORES_SCHEMA = "movie_id STRING, n_ratings BIGINT, rating_sum BIGINT"
+SCORES_VERSION_SCHEMA = "movie_id STRING, n_ratings BIGINT, rating_sum BIGINT, as_of BIGINT"
 FANS_SCHEMA = "src_file STRING, line_no BIGINT, user_id STRING, gender STRING, age STRING"
 TOP_SCHEMA = "pos INT, movie_id STRING, title STRING, avg_rating DOUBLE"
 DAY_COUNTS_SCHEMA = "event_day DATE, metric STRING, n BIGINT"
@@ -180,9 +181,10 @@ def top_movies_stream(
     """Running per-movie scores of the cohort; the current top k published per batch.
 
     The cohort comes from the static profile table, joined to the stream as
-    a semi join.  After each batch the changed scores are upserted and the
-    top k over the whole score table, with titles, is written as that
-    batch's published result.
+    a semi join.  After each batch the changed scores are merged into a new
+    version of the score table (one row per movie, so a batch reads one
+    bounded version, not a growing log), and the top k of that version,
+    with titles, is written as the batch's published result.
     """
     cohort_lines = join_semi_cohort(accepted_ratings_stream(feed), cohort_ids(users, gender))
     scores = cohort_lines.groupBy("movie_id").agg(
@@ -192,8 +194,10 @@ def top_movies_stream(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        write_batch(batch, f"{out_dir}/scores", batch_id)
-        current = read_upserted(spark, f"{out_dir}/scores", SCORES_SCHEMA, ["movie_id"])
+        scores_dir = f"{out_dir}/scores"
+        updates = batch.withColumn("as_of", F.lit(int(batch_id)).cast("bigint"))
+        merge_version(spark, scores_dir, SCORES_VERSION_SCHEMA, ["movie_id"], ["as_of"], updates, batch_id)
+        current = spark.read.parquet(f"{scores_dir}/batch_id={int(batch_id)}")
         averages = current.select(
             "movie_id", (F.col("rating_sum") / F.col("n_ratings")).alias("avg_rating")
         )
