@@ -32,6 +32,14 @@ def filter_min_rating(ratings: DataFrame, min_rating: int = 4) -> DataFrame:
     )
 
 
+def project_columns(df: DataFrame, *columns: str) -> DataFrame:
+    """Narrow rows to the named columns, e.g. ratings to (movie_id, rating).
+
+    A plain projection: Catalyst prunes the other columns from the scan.
+    """
+    return df.select(*columns)
+
+
 def cohort_ids(users: DataFrame, gender: str = "F") -> DataFrame:
     """The user ids with at least one profile row of the given gender."""
     return filter_gender(users, gender).select("user_id")

@@ -11,7 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstats.operators.aggregates import agg_avg_rating
-from reelstats.operators.filters import cohort_ids, filter_gender, filter_min_rating, filter_movie
+from reelstats.operators.filters import (
+    cohort_ids,
+    filter_gender,
+    filter_min_rating,
+    filter_movie,
+    project_columns,
+)
 from reelstats.operators.joins import join_broadcast_users, join_semi_cohort, join_titles
 from reelstats.operators.latest import dedup_dimension, dedup_rating_per_user
 from reelstats.operators.lines import distinct_lines, valid_ratings
@@ -43,6 +49,11 @@ def movie_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return agg_avg_rating(_score_lines(spark, data_dir)).select("movie_id", "avg_rating")
 
 
+def project_columns_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid rating lines, counted once, narrowed to (movie_id, rating)."""
+    return project_columns(_score_lines(spark, data_dir), "movie_id", "rating")
+
+
 def filter_gender_job(spark: SparkSession, data_dir: str, gender: str = "F") -> DataFrame:
     """Profile rows of one gender, compared exactly."""
     users = tables.load_users(spark, data_dir)
