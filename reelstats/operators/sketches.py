@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelstats.workspace import ensure_checkpoint_dir
+
 # Relative standard deviation of the distinct-count sketch: 2^14 registers,
 # so a 5% error is five standard deviations away.
 DISTINCT_RSD = 0.01
@@ -40,9 +42,11 @@ def approx_median_rating(valid: DataFrame, accuracy: int = QUANTILE_ACCURACY) ->
 def popular_movies(lines: DataFrame, min_share: float = 0.01) -> DataFrame:
     """Movies holding at least ``min_share`` of all lines, with their line counts.
 
-    The total is a scalar subquery over the same per-movie counts, so the
-    threshold needs no join and no single-task window.
+    The per-movie counts (one small row per movie) are checkpointed once, so
+    the total (a scalar subquery over them) and the filter do not recompute
+    the counting pass; the threshold needs no join and no single-task window.
     """
-    counts = lines.groupBy("movie_id").agg(F.count(F.lit(1)).alias("est_rows"))
+    ensure_checkpoint_dir(lines.sparkSession)
+    counts = lines.groupBy("movie_id").agg(F.count(F.lit(1)).alias("est_rows")).checkpoint(eager=True)
     total = counts.agg(F.sum("est_rows")).scalar()
     return counts.where(F.col("est_rows") >= total * F.lit(float(min_share)))

@@ -17,7 +17,6 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,7 +28,7 @@ from reelstats.operators.topk import top_k
 from reelstats.plans.movie_fans import fan_lines
 from reelstats.sources import tables
 from reelstats.sources.tsv import NULL_MARKER, read_tsv, write_tsv
-from reelstats.workspace import glob_paths, new_run_dir
+from reelstats.workspace import ensure_checkpoint_dir, glob_paths, new_run_dir
 
 RATING_COLUMNS = ["user_id", "movie_id", "rating", "src_file", "line_no"]
 COHORT_RATINGS_SCHEMA = "movie_id STRING, rating INT"
@@ -89,12 +88,13 @@ def top_movies_staged(
     if stop_after == 2:
         raise StopAfterStage(2)
 
+    ensure_checkpoint_dir(spark)
     best = top_k(read_tsv(spark, s2, AVERAGES_SCHEMA), k)
     result = (
         join_titles(best, movies, bounded_rows=k)
         .orderBy(F.col("avg_rating").desc(), F.col("movie_id").asc())
         .select("title", "avg_rating")
-        .persist(StorageLevel.MEMORY_AND_DISK)
+        .checkpoint(eager=True)
     )
     run_stage(spark, f"{work_dir}/stage3_result", lambda: result)
     return result
