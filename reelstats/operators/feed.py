@@ -33,6 +33,7 @@ from reelstats.functions import (
     parse_int,
     split_fields,
 )
+from reelstats.operators.skew import join_dimension
 
 LINE = ["src_file", "line_no"]
 
@@ -55,7 +56,7 @@ def with_fields(feed: DataFrame) -> DataFrame:
 def with_first_arrival(feed: DataFrame) -> DataFrame:
     """Add ``first_arrival``: the earliest arrived_at of the row's line."""
     first = feed.groupBy(*LINE).agg(F.min("arrived_at").alias("first_arrival"))
-    return feed.join(first, on=LINE, how="inner")
+    return join_dimension(feed, first, LINE, "inner")
 
 
 def reason_expr() -> Column:

@@ -2,9 +2,9 @@
 
 All match a single text key and drop rows without a partner.  Broadcasting is
 decided from sizes: the k-row side of a top-k is bounded by k and is hinted;
-a profile table grows with the data, so its join is left to adaptive query
-execution, which broadcasts it only when its measured size is under
-``spark.sql.adaptive.autoBroadcastJoinThreshold`` and shuffles otherwise.
+a profile table grows with the data, so it is broadcast only after its row
+count is checked, and beyond the limit the join splits hot users off (see
+``reelstats.operators.skew``).
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelstats.operators.latest import dedup_dimension, latest_titles
+from reelstats.operators.skew import join_dimension
 
 
 def join_semi_cohort(ratings: DataFrame, cohort: DataFrame) -> DataFrame:
@@ -42,7 +43,8 @@ def join_broadcast_users(ratings: DataFrame, users: DataFrame) -> DataFrame:
 
     Raters without a profile are dropped; several profile rows of one user
     never multiply a rating because the profiles are reduced to one per user
-    first.  The profile side is broadcast when it is measured small enough.
+    first.  The profile side is broadcast when its checked row count allows,
+    otherwise hot users are split off and the rest is shuffled.
     """
     profiles = dedup_dimension(users.select("user_id", "gender", "age", "src_file", "line_no"))
-    return ratings.join(profiles.select("user_id", "gender", "age"), on="user_id", how="inner")
+    return join_dimension(ratings, profiles.select("user_id", "gender", "age"), "user_id", "inner")

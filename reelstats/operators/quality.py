@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from reelstats.functions import AGE_BUCKETS, GENDERS, parse_rating
 from reelstats.operators.latest import latest_by_key
+from reelstats.operators.skew import join_dimension
 
 LINE = ("src_file", "line_no")
 
@@ -29,7 +30,7 @@ def lines_with_copies(df: DataFrame) -> DataFrame:
 def _has_later_line(lines: DataFrame, keys: list[str], candidates: DataFrame) -> DataFrame:
     """Flag lines for which a candidate line with the same keys comes later."""
     last = candidates.groupBy(*keys).agg(F.max(_line_struct()).alias("__last"))
-    joined = lines.join(last, on=keys, how="left")
+    joined = join_dimension(lines, last, keys, "left")
     return joined.withColumn(
         "__later", F.coalesce(F.col("__last") > _line_struct(), F.lit(False))
     ).drop("__last")
