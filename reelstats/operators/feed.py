@@ -56,7 +56,7 @@ def with_fields(feed: DataFrame) -> DataFrame:
 def with_first_arrival(feed: DataFrame) -> DataFrame:
     """Add ``first_arrival``: the earliest arrived_at of the row's line."""
     first = feed.groupBy(*LINE).agg(F.min("arrived_at").alias("first_arrival"))
-    return join_dimension(feed, first, LINE, "inner")
+    return join_dimension(feed, first, LINE, "inner", grows_with_facts=True)
 
 
 def reason_expr() -> Column:

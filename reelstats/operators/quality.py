@@ -27,10 +27,12 @@ def lines_with_copies(df: DataFrame) -> DataFrame:
     return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("n_copies"))
 
 
-def _has_later_line(lines: DataFrame, keys: list[str], candidates: DataFrame) -> DataFrame:
+def _has_later_line(
+    lines: DataFrame, keys: list[str], candidates: DataFrame, grows_with_facts: bool
+) -> DataFrame:
     """Flag lines for which a candidate line with the same keys comes later."""
     last = candidates.groupBy(*keys).agg(F.max(_line_struct()).alias("__last"))
-    joined = join_dimension(lines, last, keys, "left")
+    joined = join_dimension(lines, last, keys, "left", grows_with_facts=grows_with_facts)
     return joined.withColumn(
         "__later", F.coalesce(F.col("__last") > _line_struct(), F.lit(False))
     ).drop("__last")
@@ -48,7 +50,7 @@ def classify_ratings(ratings: DataFrame) -> DataFrame:
     candidates = lines.where(
         F.col("__value").isNotNull() & F.col("movie_id").isNotNull() & (F.col("movie_id") != "")
     )
-    flagged = _has_later_line(lines, ["user_id", "movie_id"], candidates)
+    flagged = _has_later_line(lines, ["user_id", "movie_id"], candidates, grows_with_facts=True)
     status = (
         F.when(F.col("movie_id").isNull() | (F.col("movie_id") == ""), F.lit("null_movie"))
         .when(F.col("__value").isNull(), F.lit("invalid_rating"))
@@ -67,7 +69,7 @@ def classify_profiles(users: DataFrame) -> DataFrame:
     later line), ok.  Extra copies are reported as repeated_line.
     """
     lines = lines_with_copies(users)
-    flagged = _has_later_line(lines, ["user_id"], lines)
+    flagged = _has_later_line(lines, ["user_id"], lines, grows_with_facts=False)
     status = (
         F.when(~F.coalesce(F.col("gender").isin(*GENDERS), F.lit(False)), F.lit("bad_gender"))
         .when(~F.coalesce(F.col("age").isin(*AGE_BUCKETS), F.lit(False)), F.lit("bad_age"))

@@ -83,13 +83,15 @@ def join_dimension(
     key: str | Sequence[str],
     how: str = "inner",
     share: float = HOT_SHARE,
+    grows_with_facts: bool = False,
 ) -> DataFrame:
     """Join a fact side with a dimension: broadcast when checked small, else split hot keys.
 
     The size check counts the dimension's rows (one Spark job); the plan that
-    follows is chosen from that count.
+    follows is chosen from that count.  A side known to grow with the facts
+    (one row per line or per user and movie) skips the check and is split.
     """
     keys = _keys(key)
-    if small.count() <= broadcast_row_limit(small):
+    if not grows_with_facts and small.count() <= broadcast_row_limit(small):
         return big.join(F.broadcast(small), on=keys, how=how)
     return skew_split_join(big, small, keys, how, share)

@@ -57,13 +57,14 @@ SECONDS_PER_DAY = 86400
 LATENESS_DAYS = 4
 
 
-def classified_ratings(feed: DataFrame) -> DataFrame:
+def classified_ratings(feed: DataFrame, redelivery_horizon: str | None = None) -> DataFrame:
     """Distinct delivered ratings lines with ``accepted``, ``reason`` and ``fields``.
 
     The stream's de-duplication has already removed re-deliveries, so each
-    row counts as its line's first delivery.
+    row counts as its line's first delivery.  ``redelivery_horizon`` bounds
+    the de-duplication state (see ``distinct_deliveries``).
     """
-    rows = with_fields(distinct_deliveries(feed, "ratings")).withColumn(
+    rows = with_fields(distinct_deliveries(feed, "ratings", redelivery_horizon)).withColumn(
         "first_arrival", F.col("arrived_at")
     )
     return rows.withColumn("reason", reason_expr()).withColumn(
@@ -71,9 +72,9 @@ def classified_ratings(feed: DataFrame) -> DataFrame:
     )
 
 
-def accepted_ratings_stream(feed: DataFrame) -> DataFrame:
+def accepted_ratings_stream(feed: DataFrame, redelivery_horizon: str | None = None) -> DataFrame:
     """Accepted ratings lines as typed rows, each line once over the stream."""
-    return parse_accepted_ratings(classified_ratings(feed))
+    return parse_accepted_ratings(classified_ratings(feed, redelivery_horizon))
 
 
 def _previous_version(spark: SparkSession, table_dir: str, schema: str, batch_id: int) -> DataFrame | None:
@@ -122,7 +123,9 @@ def read_version(spark: SparkSession, table_dir: str, schema: str) -> DataFrame:
 # --- ingest -----------------------------------------------------------------
 
 
-def ingest_ratings_stream(feed: DataFrame, out_dir: str, checkpoint_dir: str) -> None:
+def ingest_ratings_stream(
+    feed: DataFrame, out_dir: str, checkpoint_dir: str, redelivery_horizon: str | None = None
+) -> None:
     """Append accepted ratings lines to ``out_dir``/history, rejected ones to /quarantine."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -134,7 +137,7 @@ def ingest_ratings_stream(feed: DataFrame, out_dir: str, checkpoint_dir: str) ->
         write_batch(rejected, f"{out_dir}/quarantine", batch_id)
         batch.unpersist()
 
-    run_to_end(classified_ratings(feed), handle, checkpoint_dir)
+    run_to_end(classified_ratings(feed, redelivery_horizon), handle, checkpoint_dir)
 
 
 def ingested_ratings(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -145,9 +148,11 @@ def ingested_ratings(spark: SparkSession, out_dir: str) -> DataFrame:
 # --- running averages -------------------------------------------------------
 
 
-def movie_averages_stream(feed: DataFrame, out_dir: str, checkpoint_dir: str) -> None:
+def movie_averages_stream(
+    feed: DataFrame, out_dir: str, checkpoint_dir: str, redelivery_horizon: str | None = None
+) -> None:
     """Keep count and sum of accepted ratings per movie; upsert changed movies per batch."""
-    scores = accepted_ratings_stream(feed).groupBy("movie_id").agg(
+    scores = accepted_ratings_stream(feed, redelivery_horizon).groupBy("movie_id").agg(
         F.count(F.lit(1)).alias("n_ratings"),
         F.sum(F.col("rating").cast("bigint")).alias("rating_sum"),
     )
@@ -177,6 +182,7 @@ def top_movies_stream(
     checkpoint_dir: str,
     gender: str = "F",
     k: int = 5,
+    redelivery_horizon: str | None = None,
 ) -> None:
     """Running per-movie scores of the cohort; the current top k published per batch.
 
@@ -186,7 +192,9 @@ def top_movies_stream(
     bounded version, not a growing log), and the top k of that version,
     with titles, is written as the batch's published result.
     """
-    cohort_lines = join_semi_cohort(accepted_ratings_stream(feed), cohort_ids(users, gender))
+    cohort_lines = join_semi_cohort(
+        accepted_ratings_stream(feed, redelivery_horizon), cohort_ids(users, gender)
+    )
     scores = cohort_lines.groupBy("movie_id").agg(
         F.count(F.lit(1)).alias("n_ratings"),
         F.sum(F.col("rating").cast("bigint")).alias("rating_sum"),
@@ -228,9 +236,10 @@ def movie_fans_stream(
     checkpoint_dir: str,
     movie_id: str = "10",
     min_rating: int = 4,
+    redelivery_horizon: str | None = None,
 ) -> None:
     """Emit each accepted line rating ``movie_id`` at least ``min_rating``, with the rater's profile."""
-    picked = accepted_ratings_stream(feed).where(
+    picked = accepted_ratings_stream(feed, redelivery_horizon).where(
         (F.col("movie_id") == F.lit(str(movie_id))) & (F.col("rating") >= F.lit(int(min_rating)))
     )
     profiles = dedup_dimension(users.select("user_id", "gender", "age", "src_file", "line_no")).select(

@@ -92,10 +92,21 @@ def run_to_end(
     return query
 
 
-def distinct_deliveries(feed: DataFrame, layout: str) -> DataFrame:
+def distinct_deliveries(
+    feed: DataFrame, layout: str, redelivery_horizon: str | None = None
+) -> DataFrame:
     """Rows of one layout with each (src_file, line_no) kept once across the stream.
 
     Copies of a delivered line hold the same text, so whichever copy the
-    state store keeps gives the same parsed row.
+    state store keeps gives the same parsed row.  Without a horizon the
+    state keeps every line key forever (exact for any redelivery delay).
+    With ``redelivery_horizon`` (for example '30 days') a key is forgotten
+    once arrivals have moved that far past it, which bounds the state; a
+    file redelivered later than the horizon would then count again.
     """
-    return feed.where(F.col("feed") == F.lit(layout)).dropDuplicates(["src_file", "line_no"])
+    rows = feed.where(F.col("feed") == F.lit(layout))
+    if redelivery_horizon:
+        return rows.withWatermark("arrived_at", redelivery_horizon).dropDuplicatesWithinWatermark(
+            ["src_file", "line_no"]
+        )
+    return rows.dropDuplicates(["src_file", "line_no"])

@@ -152,3 +152,12 @@ def test_upsert_users_stream_matches_batch_merge(spark, feed_dirs):
     expected = sorted(tuple(r) for r in upsert_profiles(current_profiles(users), updates).collect())
     assert got == expected
     assert ("1", "M", "25", "3", "11111") in got and ("3", "F", "18", None, None) in got
+
+
+def test_bounded_dedup_state_with_a_redelivery_horizon(spark, feed_dirs):
+    landing, out, ckpt = feed_dirs
+    # The re-delivery arrives about a week after the original, inside a 30-day horizon.
+    _run_twice(spark, landing, lambda s: jobs.ingest_ratings_stream(s, out, ckpt, redelivery_horizon="30 days"))
+    got = sorted(tuple(r) for r in jobs.ingested_ratings(spark, out).collect())
+    expected = sorted(tuple(r) for r in accepted_ratings(_all_rows(spark)).collect())
+    assert got == expected
