@@ -55,8 +55,17 @@ def with_fields(feed: DataFrame) -> DataFrame:
 
 def with_first_arrival(feed: DataFrame) -> DataFrame:
     """Add ``first_arrival``: the earliest arrived_at of the row's line."""
-    first = feed.groupBy(*LINE).agg(F.min("arrived_at").alias("first_arrival"))
-    return join_dimension(feed, first, LINE, "inner", grows_with_facts=True)
+    first = feed.groupBy(*LINE).agg(
+        F.min("arrived_at").alias("first_arrival"), F.count(F.lit(1)).alias("n")
+    )
+    return join_dimension(
+        feed,
+        first.select(*LINE, "first_arrival"),
+        LINE,
+        "inner",
+        grows_with_facts=True,
+        key_counts=first.select(*LINE, "n"),
+    )
 
 
 def reason_expr() -> Column:

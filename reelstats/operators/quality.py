@@ -28,11 +28,25 @@ def lines_with_copies(df: DataFrame) -> DataFrame:
 
 
 def _has_later_line(
-    lines: DataFrame, keys: list[str], candidates: DataFrame, grows_with_facts: bool
+    lines: DataFrame, keys: list[str], candidate: F.Column, grows_with_facts: bool
 ) -> DataFrame:
-    """Flag lines for which a candidate line with the same keys comes later."""
-    last = candidates.groupBy(*keys).agg(F.max(_line_struct()).alias("__last"))
-    joined = join_dimension(lines, last, keys, "left", grows_with_facts=grows_with_facts)
+    """Flag lines for which a candidate line with the same keys comes later.
+
+    One aggregation gives each key's last candidate line and its number of
+    lines; the counts let the join split hot keys without another pass.
+    """
+    per_key = lines.groupBy(*keys).agg(
+        F.max(F.when(candidate, _line_struct())).alias("__last"),
+        F.count(F.lit(1)).alias("n"),
+    )
+    joined = join_dimension(
+        lines,
+        per_key.select(*keys, "__last"),
+        keys,
+        "left",
+        grows_with_facts=grows_with_facts,
+        key_counts=per_key.select(*keys, "n"),
+    )
     return joined.withColumn(
         "__later", F.coalesce(F.col("__last") > _line_struct(), F.lit(False))
     ).drop("__last")
@@ -47,10 +61,8 @@ def classify_ratings(ratings: DataFrame) -> DataFrame:
     reported separately as repeated_line.
     """
     lines = lines_with_copies(ratings).withColumn("__value", parse_rating("rating"))
-    candidates = lines.where(
-        F.col("__value").isNotNull() & F.col("movie_id").isNotNull() & (F.col("movie_id") != "")
-    )
-    flagged = _has_later_line(lines, ["user_id", "movie_id"], candidates, grows_with_facts=True)
+    candidate = F.col("__value").isNotNull() & F.col("movie_id").isNotNull() & (F.col("movie_id") != "")
+    flagged = _has_later_line(lines, ["user_id", "movie_id"], candidate, grows_with_facts=True)
     status = (
         F.when(F.col("movie_id").isNull() | (F.col("movie_id") == ""), F.lit("null_movie"))
         .when(F.col("__value").isNull(), F.lit("invalid_rating"))
@@ -69,7 +81,7 @@ def classify_profiles(users: DataFrame) -> DataFrame:
     later line), ok.  Extra copies are reported as repeated_line.
     """
     lines = lines_with_copies(users)
-    flagged = _has_later_line(lines, ["user_id"], lines, grows_with_facts=False)
+    flagged = _has_later_line(lines, ["user_id"], F.lit(True), grows_with_facts=False)
     status = (
         F.when(~F.coalesce(F.col("gender").isin(*GENDERS), F.lit(False)), F.lit("bad_gender"))
         .when(~F.coalesce(F.col("age").isin(*AGE_BUCKETS), F.lit(False)), F.lit("bad_age"))

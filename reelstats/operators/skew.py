@@ -35,13 +35,23 @@ def _keys(key: str | Sequence[str]) -> list[str]:
     return [key] if isinstance(key, str) else list(key)
 
 
-def hot_keys(df: DataFrame, key: str | Sequence[str], share: float = HOT_SHARE) -> DataFrame:
+def hot_keys(
+    df: DataFrame,
+    key: str | Sequence[str],
+    share: float = HOT_SHARE,
+    key_counts: DataFrame | None = None,
+) -> DataFrame:
     """Keys holding at least ``share`` of the rows of ``df``; at most 1 / share keys.
 
-    Null keys never match in a join, so they are not reported.
+    ``key_counts`` (the keys and ``n``, their number of rows in ``df``) saves
+    the counting pass when an aggregation already produced it.  Null keys
+    never match in a join, so they are not reported.
     """
     keys = _keys(key)
-    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"))
+    if key_counts is None:
+        counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"))
+    else:
+        counts = key_counts.select(*keys, F.col("n").alias("__n"))
     total = counts.agg(F.sum("__n")).scalar()
     not_null = F.lit(True)
     for k in keys:
@@ -55,6 +65,7 @@ def skew_split_join(
     key: str | Sequence[str],
     how: str = "inner",
     share: float = HOT_SHARE,
+    key_counts: DataFrame | None = None,
 ) -> DataFrame:
     """Join with hot keys served by a bounded broadcast, the rest shuffled.
 
@@ -62,7 +73,7 @@ def skew_split_join(
     the same ``big`` plan, so Spark reuses its shuffle output.
     """
     keys = _keys(key)
-    hot = F.broadcast(hot_keys(big, keys, share))
+    hot = F.broadcast(hot_keys(big, keys, share, key_counts))
     big_hot = big.join(hot, on=keys, how="left_semi")
     big_cold = big.join(hot, on=keys, how="left_anti")
     small_hot = F.broadcast(small.join(hot, on=keys, how="left_semi"))
@@ -84,14 +95,17 @@ def join_dimension(
     how: str = "inner",
     share: float = HOT_SHARE,
     grows_with_facts: bool = False,
+    key_counts: DataFrame | None = None,
 ) -> DataFrame:
     """Join a fact side with a dimension: broadcast when checked small, else split hot keys.
 
     The size check counts the dimension's rows (one Spark job); the plan that
     follows is chosen from that count.  A side known to grow with the facts
-    (one row per line or per user and movie) skips the check and is split.
+    (one row per line or per user and movie) skips the check and is split;
+    ``key_counts`` (keys and ``n``, fact rows per key) lets the split reuse
+    counts an earlier aggregation made.
     """
     keys = _keys(key)
     if not grows_with_facts and small.count() <= broadcast_row_limit(small):
         return big.join(F.broadcast(small), on=keys, how=how)
-    return skew_split_join(big, small, keys, how, share)
+    return skew_split_join(big, small, keys, how, share, key_counts)
