@@ -1,4 +1,4 @@
-"""The classic jobs run in their original stages, with saved, resumable results.
+"""The classic jobs run in their legacy stages, with saved, resumable results.
 
 Each stage writes tab-separated text into an attempt folder of its own under
 the job's work folder; Spark's ``_SUCCESS`` marker, written when the save

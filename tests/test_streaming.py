@@ -1,9 +1,9 @@
 """Streaming jobs stopped and restarted end with the batch rules' rows.
 
-The delivered lines below are made up for the test: two rounds of files
-arrive; the second round holds a re-delivery of a first-round file, a late
-line, a header, blank and malformed lines.  Each stream runs over the first
-round, stops, and resumes on the same checkpoint after the second round.
+The delivered lines below are made up for the test: two sets of files
+arrive; the later set holds a re-delivery of an earlier file, a late line, a
+header, blank and malformed lines.  Each stream runs over the first set,
+stops, and resumes on the same checkpoint after the later set has landed.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ def _ts(seconds: int) -> datetime:
     return datetime.fromtimestamp(seconds, tz=timezone.utc)
 
 
-ROUND_ONE = [
+FIRST_DELIVERIES = [
     ("incoming/d1/ratings-1.dat", T0 + DAY + 300, [
         "\ufeff1::10::5::%d" % (T0 + 100),
         "2::10::4::%d" % (T0 + 200),
@@ -44,7 +44,7 @@ ROUND_ONE = [
         "2::F::35::4::22222",
     ]),
 ]
-ROUND_TWO = [
+LATER_DELIVERIES = [
     ("incoming/d2/ratings-1.dat", T0 + 2 * DAY + 300, [
         "5::10::2::%d" % (T0 + DAY + 100),
         "1::20::4::%d" % (T0 + DAY + 200),
@@ -98,14 +98,14 @@ def feed_dirs(scratch_dir):
 
 
 def _run_twice(spark, landing, start_job):
-    _land(spark, landing, ROUND_ONE, 0)
+    _land(spark, landing, FIRST_DELIVERIES, 0)
     start_job(feed_stream(spark, f"{landing}/*", 1))
-    _land(spark, landing, ROUND_TWO, 10)
+    _land(spark, landing, LATER_DELIVERIES, 10)
     start_job(feed_stream(spark, f"{landing}/*", 1))
 
 
 def _all_rows(spark):
-    return spark.createDataFrame(_rows(ROUND_ONE + ROUND_TWO), FEED_SCHEMA)
+    return spark.createDataFrame(_rows(FIRST_DELIVERIES + LATER_DELIVERIES), FEED_SCHEMA)
 
 
 def test_ingest_stream_resumes_without_loss_or_repeats(spark, feed_dirs):
