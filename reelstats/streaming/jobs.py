@@ -255,6 +255,12 @@ def movie_fans_stream(
     run_to_end(fans, handle, checkpoint_dir)
 
 
+def published_daily_counts(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The days the stream has published as past their lateness allowance."""
+    schema = "event_day DATE, n_ratings BIGINT, n_raters BIGINT, n_late BIGINT"
+    return read_version(spark, f"{out_dir}/published", schema)
+
+
 def emitted_fans(spark: SparkSession, out_dir: str) -> DataFrame:
     """Every fan row the stream has emitted."""
     return read_batches(spark, f"{out_dir}/fans", FANS_SCHEMA).drop("batch_id")
@@ -280,7 +286,10 @@ def daily_counts_stream(feed: DataFrame, out_dir: str, checkpoint_dir: str) -> N
     did.  So three de-duplicated counters per day give the result however
     deliveries are batched: distinct lines, distinct lines with an in-time
     delivery, and distinct raters among in-time deliveries; late lines are
-    the difference of the first two.
+    the difference of the first two.  A fourth counter, lines per UTC
+    arrival date, is the stream's clock: after each batch the days whose
+    allowance has passed by the latest arrival date are published to
+    ``out_dir``/published (their late count can still grow afterwards).
     """
     rows = with_fields(feed.where(F.col("feed") == F.lit("ratings"))).withColumn(
         "first_arrival", F.col("arrived_at")
@@ -300,9 +309,17 @@ def daily_counts_stream(feed: DataFrame, out_dir: str, checkpoint_dir: str) -> N
         F.col("user_id").alias("src_file"),
         F.lit(None).cast("bigint").alias("k2"),
     )
+    arrival_days = F.floor(F.unix_seconds("arrived_at") / F.lit(SECONDS_PER_DAY)).cast("int")
+    arrivals = parsed.select(
+        F.lit("arrivals").alias("metric"),
+        F.date_from_unix_date(arrival_days).alias("event_day"),
+        "src_file",
+        F.col("line_no").alias("k2"),
+    )
     counters = (
         lines.unionByName(in_time)
         .unionByName(raters)
+        .unionByName(arrivals)
         .dropDuplicates(["metric", "event_day", "src_file", "k2"])
         .groupBy("event_day", "metric")
         .agg(F.count(F.lit(1)).alias("n"))
@@ -310,25 +327,35 @@ def daily_counts_stream(feed: DataFrame, out_dir: str, checkpoint_dir: str) -> N
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, f"{out_dir}/counters", batch_id)
+        closed = daily_counts(batch.sparkSession, out_dir, closed_only=True)
+        write_batch(closed, f"{out_dir}/published", batch_id)
 
     run_to_end(counters, handle, checkpoint_dir, output_mode="update")
 
 
-def daily_counts(spark: SparkSession, out_dir: str, as_of: str | None = None) -> DataFrame:
+def daily_counts(
+    spark: SparkSession, out_dir: str, as_of: str | None = None, closed_only: bool = False
+) -> DataFrame:
     """Rows per event day: n_ratings, n_raters, n_late.
 
     With ``as_of`` (a timestamp), only days whose lateness allowance has
-    passed by then are returned, as they are final for counted lines.
+    passed by then are returned, as they are final for counted lines.  With
+    ``closed_only``, the cut is the stream's own clock: days whose allowance
+    ended before the latest arrival date seen.
     """
     counters = read_upserted(
         spark, f"{out_dir}/counters", DAY_COUNTS_SCHEMA, ["event_day", "metric"]
     )
+    if closed_only:
+        clock = counters.where(F.col("metric") == F.lit("arrivals")).agg(F.max("event_day")).scalar()
+        counters = counters.where(F.date_add("event_day", LATENESS_DAYS) < clock)
+    counters = counters.where(F.col("metric") != F.lit("arrivals"))
     per_day = counters.groupBy("event_day").agg(
         F.sum(F.when(F.col("metric") == "in_time", F.col("n"))).alias("in_time"),
         F.sum(F.when(F.col("metric") == "raters", F.col("n"))).alias("raters"),
         F.sum(F.when(F.col("metric") == "lines", F.col("n"))).alias("lines"),
     )
-    days = per_day.select(
+    days = per_day.where(F.col("lines").isNotNull()).select(
         "event_day",
         F.coalesce(F.col("in_time"), F.lit(0)).cast("bigint").alias("n_ratings"),
         F.coalesce(F.col("raters"), F.lit(0)).cast("bigint").alias("n_raters"),

@@ -161,3 +161,11 @@ def test_bounded_dedup_state_with_a_redelivery_horizon(spark, feed_dirs):
     got = sorted(tuple(r) for r in jobs.ingested_ratings(spark, out).collect())
     expected = sorted(tuple(r) for r in accepted_ratings(_all_rows(spark)).collect())
     assert got == expected
+
+
+def test_daily_counts_publish_closed_days(spark, feed_dirs):
+    landing, out, ckpt = feed_dirs
+    _run_twice(spark, landing, lambda s: jobs.daily_counts_stream(s, out, ckpt))
+    # The latest arrival is on day 10, so both event days are past their allowance.
+    published = {str(r.event_day): (r.n_ratings, r.n_raters, r.n_late) for r in jobs.published_daily_counts(spark, out).collect()}
+    assert published == {"2025-01-01": (4, 4, 1), "2025-01-02": (2, 2, 0)}
