@@ -47,4 +47,6 @@ def join_broadcast_users(ratings: DataFrame, users: DataFrame) -> DataFrame:
     otherwise hot users are split off and the rest is shuffled.
     """
     profiles = dedup_dimension(users.select("user_id", "gender", "age", "src_file", "line_no"))
-    return join_dimension(ratings, profiles.select("user_id", "gender", "age"), "user_id", "inner")
+    return join_dimension(
+        ratings, profiles.select("user_id", "gender", "age"), "user_id", "inner", rows_at_most=users
+    )

@@ -28,7 +28,11 @@ def lines_with_copies(df: DataFrame) -> DataFrame:
 
 
 def _has_later_line(
-    lines: DataFrame, keys: list[str], candidate: F.Column, grows_with_facts: bool
+    lines: DataFrame,
+    keys: list[str],
+    candidate: F.Column,
+    grows_with_facts: bool,
+    rows_at_most: DataFrame | None = None,
 ) -> DataFrame:
     """Flag lines for which a candidate line with the same keys comes later.
 
@@ -46,6 +50,7 @@ def _has_later_line(
         "left",
         grows_with_facts=grows_with_facts,
         key_counts=per_key.select(*keys, "n"),
+        rows_at_most=rows_at_most,
     )
     return joined.withColumn(
         "__later", F.coalesce(F.col("__last") > _line_struct(), F.lit(False))
@@ -81,7 +86,9 @@ def classify_profiles(users: DataFrame) -> DataFrame:
     later line), ok.  Extra copies are reported as repeated_line.
     """
     lines = lines_with_copies(users)
-    flagged = _has_later_line(lines, ["user_id"], F.lit(True), grows_with_facts=False)
+    flagged = _has_later_line(
+        lines, ["user_id"], F.lit(True), grows_with_facts=False, rows_at_most=users
+    )
     status = (
         F.when(~F.coalesce(F.col("gender").isin(*GENDERS), F.lit(False)), F.lit("bad_gender"))
         .when(~F.coalesce(F.col("age").isin(*AGE_BUCKETS), F.lit(False)), F.lit("bad_age"))

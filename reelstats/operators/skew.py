@@ -96,16 +96,21 @@ def join_dimension(
     share: float = HOT_SHARE,
     grows_with_facts: bool = False,
     key_counts: DataFrame | None = None,
+    rows_at_most: DataFrame | None = None,
 ) -> DataFrame:
     """Join a fact side with a dimension: broadcast when checked small, else split hot keys.
 
     The size check counts the dimension's rows (one Spark job); the plan that
-    follows is chosen from that count.  A side known to grow with the facts
-    (one row per line or per user and movie) skips the check and is split;
-    ``key_counts`` (keys and ``n``, fact rows per key) lets the split reuse
-    counts an earlier aggregation made.
+    follows is chosen from that count.  ``rows_at_most`` names a table with
+    at least as many rows as the dimension (the raw table it was reduced
+    from), whose count is cheaper: a plain Parquet scan is counted from file
+    metadata.  A side known to grow with the facts (one row per line or per
+    user and movie) skips the check and is split; ``key_counts`` (keys and
+    ``n``, fact rows per key) lets the split reuse counts an earlier
+    aggregation made.
     """
     keys = _keys(key)
-    if not grows_with_facts and small.count() <= broadcast_row_limit(small):
+    bound_source = small if rows_at_most is None else rows_at_most
+    if not grows_with_facts and bound_source.count() <= broadcast_row_limit(small):
         return big.join(F.broadcast(small), on=keys, how=how)
     return skew_split_join(big, small, keys, how, share, key_counts)

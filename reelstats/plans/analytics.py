@@ -60,7 +60,7 @@ def fan_counts(ratings: DataFrame, users: DataFrame, min_rating: int = 4) -> Dat
         .groupBy("movie_id", "user_id")
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    with_gender = join_dimension(pairs, _current_gender(users), "user_id", "left")
+    with_gender = join_dimension(pairs, _current_gender(users), "user_id", "left", rows_at_most=users)
     return with_gender.groupBy("movie_id").agg(
         F.sum("n").alias("n_fan_ratings"),
         F.count(F.lit(1)).alias("n_fans"),
@@ -73,7 +73,7 @@ def gender_rating_gap(ratings: DataFrame, users: DataFrame) -> DataFrame:
     """Per movie rated by both: mean rating of female and of male raters, and the gap."""
     valid = valid_ratings(ratings.select(*RATING_COLUMNS))
     genders = _current_gender(users).where(F.col("gender").isin("F", "M"))
-    rated = join_dimension(valid, genders, "user_id", "inner")
+    rated = join_dimension(valid, genders, "user_id", "inner", rows_at_most=users)
     value = F.col("rating").cast("bigint")
     is_f, is_m = F.col("gender") == F.lit("F"), F.col("gender") == F.lit("M")
     per_movie = rated.groupBy("movie_id").agg(
@@ -106,9 +106,9 @@ def orphan_ratings(ratings: DataFrame, users: DataFrame, movies: DataFrame) -> D
     lines = distinct_lines(ratings.select("user_id", "movie_id", "src_file", "line_no"))
     known_users = users.select("user_id").distinct().withColumn("__user", F.lit(True))
     known_movies = movies.select("movie_id").distinct().withColumn("__movie", F.lit(True))
-    with_users = join_dimension(lines, known_users, "user_id", "left")
+    with_users = join_dimension(lines, known_users, "user_id", "left", rows_at_most=users)
     flagged = (
-        join_dimension(with_users, known_movies, "movie_id", "left")
+        join_dimension(with_users, known_movies, "movie_id", "left", rows_at_most=movies)
         .select(
             "src_file",
             "line_no",
