@@ -43,6 +43,8 @@ JOBS: dict[str, Job] = {
     "rating_histogram": analytics.rating_histogram_job,
     "genre_top_movies": analytics.genre_top_movies_job,
     "movie_ratings_timeline": analytics.movie_ratings_timeline_job,
+    "user_cohort_retention": analytics.user_cohort_retention_job,
+    "movie_rating_drift": analytics.movie_rating_drift_job,
     "approx_distinct_raters": analytics.approx_distinct_raters_job,
     "approx_median_rating": analytics.approx_median_rating_job,
     "approx_popular_movies": analytics.approx_popular_movies_job,

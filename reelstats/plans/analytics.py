@@ -234,6 +234,78 @@ def movie_ratings_timeline(ratings: DataFrame) -> DataFrame:
     )
 
 
+def _month_of(ts: str = "ts") -> F.Column:
+    """UTC calendar month of epoch seconds, independent of the session time zone."""
+    day = F.date_from_unix_date(F.floor(F.col(ts) / F.lit(86400)).cast("int"))
+    return F.trunc(day, "month")
+
+
+def user_cohort_retention(ratings: DataFrame) -> DataFrame:
+    """Users by month of first rating, and how many rate again n months later.
+
+    Activity is reduced to distinct (user, month) pairs first, so a very
+    active user adds at most one row per month; each user's first month is a
+    per-user minimum over those pairs.
+    """
+    lines = valid_ratings(ratings.select("user_id", "movie_id", "rating", "ts", "src_file", "line_no"))
+    active = lines.where(F.col("ts").isNotNull()).select("user_id", _month_of().alias("month")).distinct()
+    first = active.groupBy("user_id").agg(F.min("month").alias("cohort_month"))
+    offsets = active.join(first, on="user_id").select(
+        "cohort_month",
+        F.months_between("month", "cohort_month").cast("int").alias("months_since"),
+        "user_id",
+    )
+    return offsets.groupBy("cohort_month", "months_since").agg(F.count(F.lit(1)).alias("n_users"))
+
+
+# Length of the recent window of the drift report, in days before the last rating.
+RECENT_DAYS = 90
+
+
+def movie_rating_drift(ratings: DataFrame) -> DataFrame:
+    """Per movie: mean rating in the last 90 days of the history against before.
+
+    The cut is the latest ts of all valid lines minus 90 days, a scalar
+    subquery; lines with ts after the cut are recent.  Only movies with both
+    recent and earlier lines are reported; drift = recent mean - earlier mean.
+    """
+    lines = valid_ratings(ratings.select("movie_id", "rating", "ts", "src_file", "line_no")).where(
+        F.col("ts").isNotNull()
+    )
+    cut = lines.agg(F.max("ts")).scalar() - F.lit(RECENT_DAYS * 86400)
+    recent = F.col("ts") > cut
+    value = F.col("rating").cast("bigint")
+    per_movie = lines.groupBy("movie_id").agg(
+        F.count(F.when(recent, F.lit(1))).alias("n_recent"),
+        F.sum(F.when(recent, value)).alias("s_recent"),
+        F.count(F.when(~recent, F.lit(1))).alias("n_earlier"),
+        F.sum(F.when(~recent, value)).alias("s_earlier"),
+    )
+    return (
+        per_movie.where((F.col("n_recent") > 0) & (F.col("n_earlier") > 0))
+        .withColumn("avg_recent", F.col("s_recent") / F.col("n_recent"))
+        .withColumn("avg_earlier", F.col("s_earlier") / F.col("n_earlier"))
+        .select(
+            "movie_id",
+            "n_recent",
+            "avg_recent",
+            "n_earlier",
+            "avg_earlier",
+            (F.col("avg_recent") - F.col("avg_earlier")).alias("drift"),
+        )
+    )
+
+
+def user_cohort_retention_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retention of raters by month of their first rating."""
+    return user_cohort_retention(tables.load_ratings(spark, data_dir))
+
+
+def movie_rating_drift_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Movies' recent mean rating against their earlier mean."""
+    return movie_rating_drift(tables.load_ratings(spark, data_dir))
+
+
 def genre_top_movies_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five best-rated movies per genre of the catalogue."""
     return genre_top_movies(tables.load_ratings(spark, data_dir), tables.load_movies(spark, data_dir))
