@@ -27,7 +27,6 @@ from reelstats.functions import (
     USERS_HEADER_FIELD,
     clean_line,
     field,
-    field_or_null,
     is_blank,
     is_digits,
     parse_int,
@@ -219,7 +218,6 @@ __all__ = [
     "classify_feed_lines",
     "feed_quality_report",
     "feed_quarantine",
-    "field_or_null",
     "parse_accepted_ratings",
     "profile_updates",
     "validate_feed_lines",

@@ -35,7 +35,6 @@ COHORT_RATINGS_SCHEMA = "movie_id STRING, rating INT"
 AVERAGES_SCHEMA = "movie_id STRING, avg_rating DOUBLE"
 FAN_RATINGS_SCHEMA = "user_id STRING, rating INT"
 FANS_SCHEMA = "user_id STRING, gender STRING, age STRING"
-TOP_SCHEMA = "title STRING, avg_rating DOUBLE"
 
 
 def completed_attempt(spark: SparkSession, stage_dir: str) -> str | None:

@@ -46,7 +46,6 @@ SCORES_VERSION_SCHEMA = "movie_id STRING, n_ratings BIGINT, rating_sum BIGINT, a
 FANS_SCHEMA = "src_file STRING, line_no BIGINT, user_id STRING, gender STRING, age STRING"
 TOP_SCHEMA = "pos INT, movie_id STRING, title STRING, avg_rating DOUBLE"
 DAY_COUNTS_SCHEMA = "event_day DATE, metric STRING, n BIGINT"
-CLOCK_SCHEMA = "max_arrival TIMESTAMP"
 PROFILE_VERSION_SCHEMA = (
     "user_id STRING, gender STRING, age STRING, occupation STRING, zip STRING, "
     "from_feed INT, arrived_at TIMESTAMP, src_file STRING, line_no BIGINT"
@@ -145,6 +144,11 @@ def ingested_ratings(spark: SparkSession, out_dir: str) -> DataFrame:
     return read_batches(spark, f"{out_dir}/history", HISTORY_SCHEMA).drop("batch_id")
 
 
+def quarantined_ratings(spark: SparkSession, out_dir: str) -> DataFrame:
+    """All delivered ratings lines the ingest stream rejected, with the reason."""
+    return read_batches(spark, f"{out_dir}/quarantine", QUARANTINE_SCHEMA).drop("batch_id")
+
+
 # --- running averages -------------------------------------------------------
 
 

@@ -115,6 +115,10 @@ def test_ingest_stream_resumes_without_loss_or_repeats(spark, feed_dirs):
     expected = sorted(tuple(r) for r in accepted_ratings(_all_rows(spark)).collect())
     assert got == expected
     assert len(got) == len({(r[0], r[1]) for r in got})
+    rejected = {(r.src_file, r.line_no, r.reason) for r in jobs.quarantined_ratings(spark, out).collect()}
+    assert ("incoming/d1/ratings-1.dat", 4, "blank") in rejected
+    assert ("incoming/d1/ratings-1.dat", 6, "bad_rating") in rejected
+    assert ("incoming/d2/ratings-1.dat", 3, None) not in rejected
 
 
 def test_movie_averages_stream(spark, feed_dirs):
