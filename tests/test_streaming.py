@@ -173,3 +173,16 @@ def test_daily_counts_publish_closed_days(spark, feed_dirs):
     # The latest arrival is on day 10, so both event days are past their allowance.
     published = {str(r.event_day): (r.n_ratings, r.n_raters, r.n_late) for r in jobs.published_daily_counts(spark, out).collect()}
     assert published == {"2025-01-01": (4, 4, 1), "2025-01-02": (2, 2, 0)}
+
+
+def test_results_do_not_depend_on_batching(spark, feed_dirs):
+    landing, out, ckpt = feed_dirs
+    _land(spark, landing, FIRST_DELIVERIES + LATER_DELIVERIES, 0)
+    # Every delivery, re-delivery included, in one micro-batch.
+    jobs.daily_counts_stream(feed_stream(spark, f"{landing}/*"), out, ckpt)
+    got = {str(r.event_day): (r.n_ratings, r.n_raters, r.n_late) for r in jobs.daily_counts(spark, out).collect()}
+    assert got == {"2025-01-01": (4, 4, 1), "2025-01-02": (2, 2, 0)}
+    out2, ckpt2 = out + "-ingest", ckpt + "-ingest"
+    jobs.ingest_ratings_stream(feed_stream(spark, f"{landing}/*"), out2, ckpt2)
+    got_rows = sorted(tuple(r) for r in jobs.ingested_ratings(spark, out2).collect())
+    assert got_rows == sorted(tuple(r) for r in accepted_ratings(_all_rows(spark)).collect())
