@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelstats.operators.latest import dedup_dimension, latest_titles
-from reelstats.operators.skew import join_dimension
+from reelstats.operators.lines import valid_ratings
+from reelstats.operators.skew import fits_broadcast, join_dimension
 
 
 def join_semi_cohort(ratings: DataFrame, cohort: DataFrame) -> DataFrame:
@@ -21,6 +22,21 @@ def join_semi_cohort(ratings: DataFrame, cohort: DataFrame) -> DataFrame:
     return ratings.join(cohort.select("user_id"), on="user_id", how="left_semi")
 
 
+def cohort_lines(ratings: DataFrame, users: DataFrame, cohort: DataFrame) -> DataFrame:
+    """Valid rating lines, counted once, of the cohort's members.
+
+    When the profile table (an upper bound of the cohort) is within the
+    broadcast limit, the cohort filter is a broadcast semi join on the raw
+    rows, before the line de-duplication, so only members' lines are
+    shuffled.  Copies of a line share its user, so this order is exact.
+    Otherwise the lines are de-duplicated first and the semi join shuffles.
+    """
+    if fits_broadcast(users):
+        members = ratings.join(F.broadcast(cohort.select("user_id")), on="user_id", how="left_semi")
+        return valid_ratings(members)
+    return join_semi_cohort(valid_ratings(ratings), cohort)
+
+
 def join_titles(scores: DataFrame, movies: DataFrame, bounded_rows: int | None = None) -> DataFrame:
     """Attach the title of each movie's last catalogue line; drop the rest.
 

@@ -88,6 +88,11 @@ def broadcast_row_limit(df: DataFrame) -> int:
     return int(value) if value else BROADCAST_ROW_LIMIT
 
 
+def fits_broadcast(rows_at_most: DataFrame) -> bool:
+    """True when a table bounding a join side's rows is within the broadcast limit."""
+    return rows_at_most.count() <= broadcast_row_limit(rows_at_most)
+
+
 def join_dimension(
     big: DataFrame,
     small: DataFrame,

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from reelstats.operators.aggregates import agg_avg_rating
 from reelstats.operators.filters import cohort_ids
-from reelstats.operators.joins import join_broadcast_users, join_semi_cohort, join_titles
+from reelstats.operators.joins import cohort_lines, join_broadcast_users, join_titles
 from reelstats.operators.lines import valid_ratings
 from reelstats.operators.topk import top_k
 from reelstats.plans.movie_fans import fan_lines
@@ -72,8 +72,8 @@ def top_movies_staged(
     it); calling again with the same ``work_dir`` resumes.
     """
     def stage1() -> DataFrame:
-        valid = valid_ratings(ratings.select(*RATING_COLUMNS))
-        return join_semi_cohort(valid, cohort_ids(users, "F")).select("movie_id", "rating")
+        members = cohort_lines(ratings.select(*RATING_COLUMNS), users, cohort_ids(users, "F"))
+        return members.select("movie_id", "rating")
 
     s1, _ = run_stage(spark, f"{work_dir}/stage1_cohort_ratings", stage1)
     if stop_after == 1:
@@ -129,8 +129,8 @@ def cohort_ratings_round_trip(
     spark: SparkSession, ratings: DataFrame, users: DataFrame, folder: str
 ) -> DataFrame:
     """Save female users' valid ratings as (movie_id, rating) text and read them back."""
-    valid = valid_ratings(ratings.select(*RATING_COLUMNS))
-    saved = join_semi_cohort(valid, cohort_ids(users, "F")).select("movie_id", "rating")
+    members = cohort_lines(ratings.select(*RATING_COLUMNS), users, cohort_ids(users, "F"))
+    saved = members.select("movie_id", "rating")
     write_tsv(saved, folder)
     return read_tsv(spark, folder, COHORT_RATINGS_SCHEMA)
 

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelstats.operators.skew import BROADCAST_ROW_LIMIT_CONF, hot_keys, join_dimension
-from reelstats.plans import analytics, building_blocks, movie_fans, quality, top_movies
+from reelstats.plans import analytics, building_blocks, movie_fans, quality, staged, top_movies
 from reelstats.plans import reference_sql
 from tests.compare import assert_same_rows, duckdb_rows
 
@@ -66,6 +66,10 @@ JOBS = {
     "rating_quality_report": quality.rating_quality_report_job,
     "profile_quality_report": quality.profile_quality_report_job,
     "validate_feed_lines": quality.validate_feed_lines_job,
+    "top_movies": top_movies.top_movies_job,
+    "top_movies_as_written": top_movies.top_movies_as_written_job,
+    "top_movies_staged": staged.top_movies_staged_job,
+    "scan_tsv": staged.scan_tsv_job,
 }
 
 
