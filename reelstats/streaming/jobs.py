@@ -29,6 +29,7 @@ from reelstats.operators.joins import join_semi_cohort, join_titles
 from reelstats.operators.latest import dedup_dimension, latest_by_key
 from reelstats.operators.merges import PROFILE_COLUMNS, current_profiles
 from reelstats.operators.topk import top_k
+from reelstats.workspace import ensure_checkpoint_dir
 from reelstats.streaming.tables import (
     distinct_deliveries,
     read_batches,
@@ -196,9 +197,10 @@ def top_movies_stream(
     bounded version, not a growing log), and the top k of that version,
     with titles, is written as the batch's published result.
     """
-    cohort_lines = join_semi_cohort(
-        accepted_ratings_stream(feed, redelivery_horizon), cohort_ids(users, gender)
-    )
+    # The static cohort is computed once when the stream starts, not per batch.
+    ensure_checkpoint_dir(feed.sparkSession)
+    cohort = cohort_ids(users, gender).distinct().checkpoint(eager=True)
+    cohort_lines = join_semi_cohort(accepted_ratings_stream(feed, redelivery_horizon), cohort)
     scores = cohort_lines.groupBy("movie_id").agg(
         F.count(F.lit(1)).alias("n_ratings"),
         F.sum(F.col("rating").cast("bigint")).alias("rating_sum"),
@@ -246,8 +248,13 @@ def movie_fans_stream(
     picked = accepted_ratings_stream(feed, redelivery_horizon).where(
         (F.col("movie_id") == F.lit(str(movie_id))) & (F.col("rating") >= F.lit(int(min_rating)))
     )
-    profiles = dedup_dimension(users.select("user_id", "gender", "age", "src_file", "line_no")).select(
-        "user_id", "gender", "age"
+    # Current profiles are computed once when the stream starts and reused by
+    # every micro-batch, instead of re-aggregating the profile table per batch.
+    ensure_checkpoint_dir(feed.sparkSession)
+    profiles = (
+        dedup_dimension(users.select("user_id", "gender", "age", "src_file", "line_no"))
+        .select("user_id", "gender", "age")
+        .checkpoint(eager=True)
     )
     fans = picked.join(profiles, on="user_id", how="inner").select(
         "src_file", "line_no", "user_id", "gender", "age"
