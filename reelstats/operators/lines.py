@@ -33,6 +33,18 @@ def with_rating_value(df: DataFrame, column: str = "rating_value") -> DataFrame:
     return df.withColumn(column, parse_rating("rating"))
 
 
+def valid_rating_rows(ratings: DataFrame) -> DataFrame:
+    """Rows with a valid integer rating and a movie id, copies not removed.
+
+    For aggregations that copies cannot change (the last line per key, a
+    minimum or maximum) this skips the de-duplication shuffle; counts and
+    means need ``valid_ratings``.
+    """
+    return ratings.withColumn("rating", parse_rating("rating")).where(
+        F.col("rating").isNotNull() & F.col("movie_id").isNotNull()
+    )
+
+
 def valid_ratings(ratings: DataFrame) -> DataFrame:
     """Lines counted once, with a valid integer rating and a movie id.
 

@@ -20,7 +20,7 @@ from reelstats.operators.filters import (
 )
 from reelstats.operators.joins import join_broadcast_users, join_semi_cohort, join_titles
 from reelstats.operators.latest import dedup_dimension, dedup_rating_per_user
-from reelstats.operators.lines import distinct_lines, valid_ratings
+from reelstats.operators.lines import distinct_lines, valid_rating_rows, valid_ratings
 from reelstats.operators.ordering import with_global_position
 from reelstats.operators.topk import top_k, top_k_distinct_scores
 from reelstats.sources import tables
@@ -97,8 +97,12 @@ def agg_avg_rating_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dedup_rating_per_user_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's last valid rating line in file order."""
-    return dedup_rating_per_user(valid_ratings(_ratings(spark, data_dir))).select(
+    """Each user's last valid rating line in file order.
+
+    Copies of a line cannot change which line is last, so no line
+    de-duplication runs before the per-user aggregation.
+    """
+    return dedup_rating_per_user(valid_rating_rows(_ratings(spark, data_dir))).select(
         "user_id", "movie_id", "rating", "src_file", "line_no"
     )
 

@@ -24,7 +24,7 @@ from reelstats.operators.feed import (
     parse_accepted_ratings,
     profile_updates,
 )
-from reelstats.operators.lines import valid_ratings
+from reelstats.operators.lines import valid_rating_rows
 from reelstats.operators.merges import (
     current_catalogue,
     current_profiles,
@@ -121,8 +121,12 @@ def run_upsert_movies(
 
 
 def current_ratings(ratings: DataFrame, feed: DataFrame) -> DataFrame:
-    """One rating per (user, movie) from history and accepted feed lines."""
-    history = valid_ratings(
+    """One rating per (user, movie) from history and accepted feed lines.
+
+    Picking the newest candidate per pair is unaffected by copies of a line,
+    so the history needs no line de-duplication first.
+    """
+    history = valid_rating_rows(
         ratings.select("user_id", "movie_id", "rating", "ts", "src_file", "line_no")
     )
     return merge_latest_ratings(history, accepted_ratings(feed))
