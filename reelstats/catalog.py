@@ -28,6 +28,7 @@ JOBS: dict[str, Job] = {
     "top_movies_as_written": top_movies.top_movies_as_written_job,
     "top_movies_by_gender": top_movies.top_movies_by_gender_job,
     "top_movies_by_age": top_movies.top_movies_by_age_job,
+    "top_movies_smoothed": top_movies.top_movies_smoothed_job,
     "top_movies_staged": staged.top_movies_staged_job,
     "movie_fans": movie_fans.movie_fans_job,
     "movie_fans_as_written": movie_fans.movie_fans_as_written_job,
