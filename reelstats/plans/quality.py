@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from reelstats.operators.feed import feed_quality_report, feed_quarantine, validate_feed_lines
+from reelstats.operators.feed import classify_feed_lines, feed_quality_report
 from reelstats.operators.quality import (
     catalogue_quality_report,
     classify_ratings,
@@ -59,10 +59,27 @@ def run_rating_quality(ratings: DataFrame, quarantine_path: str) -> QuarantinedR
     return QuarantinedReport(report, quarantine_path)
 
 
-def run_validate_feed(feed: DataFrame, quarantine_path: str) -> DataFrame:
-    """Classify delivered rows and save the rejected ones with their raw text."""
-    feed_quarantine(feed).write.mode("errorifexists").parquet(quarantine_path)
-    return validate_feed_lines(feed)
+def run_validate_feed(feed: DataFrame, output_path: str) -> QuarantinedReport:
+    """Classify every delivered row once and save it, partitioned by outcome.
+
+    The rows go to ``output_path`` with their raw text, in ``accepted=true``
+    and ``accepted=false`` sub-folders; the latter is the quarantine of
+    rejected lines with their reasons.  The returned report reads the saved
+    rows back, so the classification (and its shuffle) runs once.
+    """
+    spark = feed.sparkSession
+    classify_feed_lines(feed).select(
+        "src_file", "line_no", "arrived_at", "feed", "line", "reason", "accepted"
+    ).write.partitionBy("accepted").mode("errorifexists").parquet(output_path)
+    saved = spark.read.parquet(output_path).select(
+        "src_file",
+        "line_no",
+        "arrived_at",
+        "feed",
+        F.col("accepted").cast("boolean").alias("accepted"),
+        "reason",
+    )
+    return QuarantinedReport(saved, f"{output_path}/accepted=false")
 
 
 def rating_quality_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,7 +101,7 @@ def catalogue_quality_report_job(spark: SparkSession, data_dir: str) -> DataFram
 def validate_feed_lines_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivered row, accepted or rejected with a reason; rejects quarantined."""
     feed = tables.load_feed_lines(spark, data_dir)
-    return run_validate_feed(feed, new_run_dir(spark, "feed_quarantine"))
+    return run_validate_feed(feed, new_run_dir(spark, "feed_validation")).report
 
 
 def feed_quality_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
