@@ -9,10 +9,16 @@ continues from the last committed batch, so nothing is lost or doubled.
 Line copies (a re-delivered file) are dropped with a streaming
 de-duplication on (src_file, line_no); copies hold the same text, so the
 result does not depend on which copy reaches the state store first, nor on
-how deliveries are cut into micro-batches.  At large scale the state store
-should be the RocksDB provider
-(``spark.sql.streaming.stateStore.providerClass``), which keeps the seen
-line keys on local disk with checkpointed snapshots.
+how deliveries are cut into micro-batches.  Without a redelivery horizon
+the state keeps every line key; at large scale the state store should be
+the RocksDB provider (``spark.sql.streaming.stateStore.providerClass``, set
+by ``reelstats.session.cluster_settings``), which keeps the keys on local
+disk with checkpointed snapshots.  With ``redelivery_horizon`` the keys are
+dropped once arrivals have moved that far past them.
+
+Static inputs (profiles, the cohort) are computed once when a stream starts
+and pinned with a reliable checkpoint, so micro-batches do not re-aggregate
+them.
 """
 
 from __future__ import annotations
