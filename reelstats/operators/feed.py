@@ -19,7 +19,7 @@ still spread over tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelstats.functions import (
@@ -109,18 +109,22 @@ def feed_quarantine(feed: DataFrame) -> DataFrame:
 def feed_quality_report(feed: DataFrame) -> DataFrame:
     """Per delivered file and outcome: the number of rows, layout and first arrival.
 
-    The first arrival of a file covers all its rows, accepted or not, so it
-    is a per-file minimum joined to the per-(file, reason) counts.
+    One aggregation per (file, reason) gives the counts; the file's layout
+    and first arrival cover all its rows, so they are the minimum over the
+    file's few outcome rows, a window over the aggregated table.
     """
-    classified = classify_feed_lines(feed)
-    counts = classified.groupBy("src_file", "reason").agg(
-        F.count(F.lit(1)).alias("n_lines")
+    counts = classify_feed_lines(feed).groupBy("src_file", "reason").agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        F.min("feed").alias("__feed"),
+        F.min("arrived_at").alias("__first"),
     )
-    per_file = classified.groupBy("src_file").agg(
-        F.min("feed").alias("feed"), F.min("arrived_at").alias("first_arrival")
-    )
-    return counts.join(per_file, on="src_file").select(
-        "src_file", "reason", "feed", "n_lines", "first_arrival"
+    per_file = Window.partitionBy("src_file")
+    return counts.select(
+        "src_file",
+        "reason",
+        F.min("__feed").over(per_file).alias("feed"),
+        "n_lines",
+        F.min("__first").over(per_file).alias("first_arrival"),
     )
 
 
