@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelstats.functions import AGE_BUCKETS, GENDERS, parse_rating
-from reelstats.operators.latest import latest_by_key
 from reelstats.operators.skew import join_dimension
 
 LINE = ("src_file", "line_no")
@@ -135,16 +134,16 @@ def catalogue_quality_report(movies: DataFrame) -> DataFrame:
     missing (null or empty) title or one with leading or trailing spaces.
     """
     distinct = movies.select("movie_id", "title", "src_file", "line_no").distinct()
-    last = latest_by_key(distinct, "movie_id", LINE, ["title"]).withColumnRenamed(
-        "title", "last_title"
+    per_movie = distinct.groupBy("movie_id").agg(
+        F.count(F.lit(1)).alias("n_versions"),
+        F.max(F.struct(*[F.col(c) for c in LINE], F.col("title"))).alias("__last"),
     )
-    versions = distinct.groupBy("movie_id").agg(F.count(F.lit(1)).alias("n_versions"))
     problem = (
         F.when(F.col("last_title").isNull() | (F.col("last_title") == ""), F.lit("missing"))
         .when(F.col("last_title") != F.btrim("last_title", F.lit(" ")), F.lit("spaces"))
     )
     return (
-        versions.join(last, on="movie_id")
+        per_movie.withColumn("last_title", F.col("__last.title"))
         .withColumn("title_problem", problem)
         .where((F.col("n_versions") > 1) | F.col("title_problem").isNotNull())
         .select("movie_id", "n_versions", "last_title", "title_problem")
