@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from reelstats.operators.feed import (
@@ -68,33 +69,40 @@ def run_ingest_ratings(
     """
     ensure_checkpoint_dir(spark)
     ratings_feed = feed.where(feed["feed"] == "ratings")
-    classified = classify_feed_lines(ratings_feed)
-    accepted = parse_accepted_ratings(classified)
-    # Only history lines of the files being delivered can collide; the small
-    # set of delivered file names cuts the history keys before the anti join.
-    delivered = accepted.select("src_file").distinct()
-    existing = (
-        _read_or_empty(spark, history_path, HISTORY_SCHEMA)
-        .select("src_file", "line_no")
-        .join(delivered, on="src_file", how="left_semi")
-    )
-    fresh = accepted.join(existing, on=["src_file", "line_no"], how="left_anti")
-    # Pin the new rows before appending: recomputed afterwards, the anti join
-    # would find them in the history and return nothing.
-    fresh = fresh.select(*HISTORY_COLUMNS).checkpoint(eager=True)
-
-    rejected = classified.where(~classified["accepted"]).select(
-        "src_file", "line_no", "arrived_at", "feed", "line", "reason"
-    )
-    quarantine_schema = (
-        "src_file STRING, line_no BIGINT, arrived_at TIMESTAMP, feed STRING, line STRING, reason STRING"
-    )
-    seen = _read_or_empty(spark, quarantine_path, quarantine_schema).select(
-        "src_file", "line_no", "arrived_at"
-    )
-    new_rejects = rejected.join(seen, on=["src_file", "line_no", "arrived_at"], how="left_anti")
-    new_rejects.write.mode("append").parquet(quarantine_path)
-    fresh.write.mode("append").parquet(history_path)
+    # Both outputs come from one classification (and its shuffle): it is
+    # cached for this run only and released before returning.
+    classified = classify_feed_lines(ratings_feed).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        accepted = parse_accepted_ratings(classified)
+        # Only history lines of the files being delivered can collide; the
+        # small set of delivered file names cuts the history keys before the
+        # anti join.
+        delivered = accepted.select("src_file").distinct()
+        existing = (
+            _read_or_empty(spark, history_path, HISTORY_SCHEMA)
+            .select("src_file", "line_no")
+            .join(delivered, on="src_file", how="left_semi")
+        )
+        fresh = accepted.join(existing, on=["src_file", "line_no"], how="left_anti")
+        # Pin the new rows before appending: recomputed afterwards, the anti
+        # join would find them in the history and return nothing.
+        fresh = fresh.select(*HISTORY_COLUMNS).checkpoint(eager=True)
+
+        rejected = classified.where(~classified["accepted"]).select(
+            "src_file", "line_no", "arrived_at", "feed", "line", "reason"
+        )
+        quarantine_schema = (
+            "src_file STRING, line_no BIGINT, arrived_at TIMESTAMP, feed STRING, line STRING, "
+            "reason STRING"
+        )
+        seen = _read_or_empty(spark, quarantine_path, quarantine_schema).select(
+            "src_file", "line_no", "arrived_at"
+        )
+        new_rejects = rejected.join(seen, on=["src_file", "line_no", "arrived_at"], how="left_anti")
+        new_rejects.write.mode("append").parquet(quarantine_path)
+        fresh.write.mode("append").parquet(history_path)
+    finally:
+        classified.unpersist()
     return IngestRun(fresh, history_path, quarantine_path)
 
 
