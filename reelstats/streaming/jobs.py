@@ -162,21 +162,35 @@ def quarantined_ratings(spark: SparkSession, out_dir: str) -> DataFrame:
 def movie_averages_stream(
     feed: DataFrame, out_dir: str, checkpoint_dir: str, redelivery_horizon: str | None = None
 ) -> None:
-    """Keep count and sum of accepted ratings per movie; upsert changed movies per batch."""
+    """Keep count and sum of accepted ratings per movie; upsert changed movies per batch.
+
+    Each batch writes the per-movie table as of that batch (the previous
+    version with the changed movies replaced), one row per movie, so a
+    reader takes the latest version instead of scanning a growing log.
+    """
     scores = accepted_ratings_stream(feed, redelivery_horizon).groupBy("movie_id").agg(
         F.count(F.lit(1)).alias("n_ratings"),
         F.sum(F.col("rating").cast("bigint")).alias("rating_sum"),
     )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, f"{out_dir}/movies", batch_id)
+        updates = batch.withColumn("as_of", F.lit(int(batch_id)).cast("bigint"))
+        merge_version(
+            batch.sparkSession,
+            f"{out_dir}/movies",
+            SCORES_VERSION_SCHEMA,
+            ["movie_id"],
+            ["as_of"],
+            updates,
+            batch_id,
+        )
 
     run_to_end(scores, handle, checkpoint_dir, output_mode="update")
 
 
 def movie_averages(spark: SparkSession, out_dir: str) -> DataFrame:
     """The per-movie table: number of accepted lines and their mean rating."""
-    current = read_upserted(spark, f"{out_dir}/movies", SCORES_SCHEMA, ["movie_id"])
+    current = read_version(spark, f"{out_dir}/movies", SCORES_VERSION_SCHEMA)
     return current.select(
         "movie_id", "n_ratings", (F.col("rating_sum") / F.col("n_ratings")).alias("avg_rating")
     )
