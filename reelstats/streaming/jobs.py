@@ -48,7 +48,6 @@ HISTORY_SCHEMA = "src_file STRING, line_no BIGINT, user_id STRING, movie_id STRI
 QUARANTINE_SCHEMA = (
     "src_file STRING, line_no BIGINT, arrived_at TIMESTAMP, feed STRING, line STRING, reason STRING"
 )
-SCORES_SCHEMA = "movie_id STRING, n_ratings BIGINT, rating_sum BIGINT"
 SCORES_VERSION_SCHEMA = "movie_id STRING, n_ratings BIGINT, rating_sum BIGINT, as_of BIGINT"
 FANS_SCHEMA = "src_file STRING, line_no BIGINT, user_id STRING, gender STRING, age STRING"
 TOP_SCHEMA = "pos INT, movie_id STRING, title STRING, avg_rating DOUBLE"
