@@ -6,7 +6,7 @@ results map-side; a hot movie or user shuffles one partial row per task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -63,17 +63,15 @@ def user_rating_summary(valid: DataFrame) -> DataFrame:
 def rating_histogram(valid: DataFrame) -> DataFrame:
     """Per (movie, rating value): the number of lines and their share of the movie.
 
-    The movie totals come from a second small aggregation joined back on the
-    movie id, instead of a window that would gather a hot movie in one task.
+    The counts are aggregated first (combined map-side, so a hot movie ships
+    one partial row per value and task); the movie totals are then a window
+    over those few rows per movie, never over the raw lines.
     """
     counts = valid.groupBy("movie_id", "rating").agg(F.count(F.lit(1)).alias("n_rows"))
-    totals = counts.groupBy("movie_id").agg(F.sum("n_rows").alias("n_total"))
-    return (
-        counts.join(totals, on="movie_id")
-        .select(
-            "movie_id",
-            "rating",
-            "n_rows",
-            (F.col("n_rows") / F.col("n_total")).alias("share"),
-        )
+    per_movie = Window.partitionBy("movie_id")
+    return counts.select(
+        "movie_id",
+        "rating",
+        "n_rows",
+        (F.col("n_rows") / F.sum("n_rows").over(per_movie)).alias("share"),
     )
