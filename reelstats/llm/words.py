@@ -46,11 +46,18 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     return np.cumprod(up, dtype=np.uint64), np.cumprod(down, dtype=np.uint64)
 
 
-def text_blocks(texts: pa.Array | pa.ChunkedArray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Split a text column into blocks: (first row, UTF-8 bytes, offsets of the texts)."""
+def text_blocks(
+    texts: pa.Array | pa.ChunkedArray, lower: bool = False
+) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Split a text column into blocks: (first row, UTF-8 bytes, offsets of the texts).
+
+    ``lower`` turns the letters of all alphabets to lower case first.
+    """
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
     texts = pc.fill_null(texts.cast(pa.large_string()), "")
+    if lower:
+        texts = pc.utf8_lower(texts)
     _, offsets, data = texts.buffers()
     offsets = np.frombuffer(offsets, dtype=np.int64)[texts.offset : texts.offset + len(texts) + 1]
     data = np.frombuffer(data, dtype=np.uint8) if data is not None else np.empty(0, dtype=np.uint8)
