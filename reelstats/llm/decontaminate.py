@@ -10,6 +10,7 @@ item's share of shingles found in the whole text decides.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -78,32 +79,29 @@ class ItemIndex:
                 yield item_id, share
 
 
-def _searcher(index: ItemIndex) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows: list[tuple[int, int, float]] = []
-            for first, data, offsets in text_blocks(batch.column("text"), lower=True):
-                n = len(offsets) - 1
-                doc, values = shingles(*word_hashes(data, offsets, PUNCTUATION), n)
-                values = values >> np.uint64(16)
-                hits = index.found(values)
-                for d in np.unique(doc[hits]):
-                    start, end = np.searchsorted(doc, [d, d + 1])
-                    own = hits[(hits >= start) & (hits < end)] - start
-                    doc_id = batch.column("doc_id")[first + int(d)].as_py()
-                    rows += [(doc_id, *found) for found in index.search(values[start:end], own)]
-            columns = list(zip(*rows)) or [(), (), ()]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.int64()), pa.array(columns[2], pa.float64())],
-                ["doc_id", "item_id", "containment"],
-            )
-
-    return search
-
-
-def benchmark_leaks(
-    docs: DataFrame, benchmark: DataFrame, items_at_once: int = ITEMS_AT_ONCE
-) -> DataFrame:
+def _leaks(index: ItemIndex, texts: pa.Array) -> Iterator[tuple[int, int, float]]:
+    """(row, item id, containment) of the items inside a batch of texts."""
+    for first, data, offsets in text_blocks(texts, lower=True):
+        doc, values = shingles(*word_hashes(data, offsets, PUNCTUATION), len(offsets) - 1)
+        values = values >> np.uint64(16)
+        hits = index.found(values)
+        for d in np.unique(doc[hits]):
+            start, end = np.searchsorted(doc, [d, d + 1])
+            own = hits[(hits >= start) & (hits < end)] - start
+            for item_id, share in index.search(values[start:end], own):
+                yield first + int(d), item_id, share
+
+
+def _indexes(benchmark: DataFrame, items_at_once: int) -> Iterator[ItemIndex]:
+    """Indexes that together hold all items, each of a bounded number."""
+    items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), F.col("text").cast("string").alias("text"))
+    blocks = max(1, -(-items.count() // items_at_once))
+    for block in range(blocks):
+        some = items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).toArrow()
+        yield ItemIndex(some.column("item_id").to_pylist(), some.column("text"))
+
+
+def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, items_at_once: int = ITEMS_AT_ONCE) -> DataFrame:
     """(doc_id, item_id, containment) of every benchmark item found in a document.
 
     ``docs`` has doc_id and text, ``benchmark`` item_id and text; other columns are ignored.
@@ -112,21 +110,39 @@ def benchmark_leaks(
     found only in texts of just these words.  Null and empty texts match nothing, repeated
     items are found each, and an empty table on either side gives an empty result.
     """
-    items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), F.col("text").cast("string").alias("text"))
+
+    def searcher(index: ItemIndex) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+        def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                rows, item_ids, shares = zip(*found) if (found := list(_leaks(index, batch.column("text")))) else ((),) * 3
+                doc_ids = batch.column("doc_id").take(pa.array(rows, pa.int64()))
+                yield pa.RecordBatch.from_arrays(
+                    [doc_ids, pa.array(item_ids, pa.int64()), pa.array(shares, pa.float64())],
+                    ["doc_id", "item_id", "containment"],
+                )
+
+        return search
+
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    blocks = max(1, -(-items.count() // items_at_once))
-    found = []
-    for block in range(blocks):
-        some = items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).toArrow()
-        index = ItemIndex(some.column("item_id").to_pylist(), some.column("text").combine_chunks())
-        found.append(texts.mapInArrow(_searcher(index), "doc_id long, item_id long, containment double"))
-    result = found[0]
-    for more in found[1:]:
-        result = result.union(more)
-    return result
+    found = [
+        texts.mapInArrow(searcher(index), "doc_id long, item_id long, containment double")
+        for index in _indexes(benchmark, items_at_once)
+    ]
+    return reduce(DataFrame.union, found)
 
 
-def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+def without_leaks(docs: DataFrame, benchmark: DataFrame, items_at_once: int = ITEMS_AT_ONCE) -> DataFrame:
     """The documents that hold no benchmark item, with all their columns."""
-    leaks = benchmark_leaks(docs, benchmark).select(F.col("doc_id").alias("__leak")).distinct()
-    return docs.join(leaks.hint("shuffle_hash"), F.col("doc_id") == F.col("__leak"), "left_anti")
+
+    def cleaner(index: ItemIndex) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+        def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                keep = np.ones(len(batch), dtype=bool)
+                keep[[row for row, _, _ in _leaks(index, batch.column("text"))]] = False
+                yield batch.filter(pa.array(keep))
+
+        return clean
+
+    for index in _indexes(benchmark, items_at_once):
+        docs = docs.mapInArrow(cleaner(index), docs.schema)
+    return docs

@@ -139,26 +139,31 @@ def fit_severity(graded: DataFrame, sample_rows: int = SAMPLE_ROWS) -> OrdinalMo
     )
 
 
+def _exceeding(model: OrdinalModel, texts: pa.Array) -> np.ndarray:
+    """P(grade > j) of every text (row) for every grade j but the highest (column)."""
+    marks = np.zeros(int(_MARK_BITS) + 1, dtype=bool)
+    marks[model.words & _MARK_BITS] = True
+    scores = [np.empty(0)]
+    for _, n, doc, words in _distinct_words(texts):
+        near = np.flatnonzero(marks[words & _MARK_BITS])
+        place = np.minimum(np.searchsorted(model.words, words[near]), max(len(model.words) - 1, 0))
+        known = model.words[place] == words[near] if len(near) else np.zeros(0, dtype=bool)
+        # A word counts once for a text, however often it stands there.
+        pairs = np.unique(np.stack([doc[near][known], place[known]]), axis=1)
+        scores.append(np.bincount(pairs[0], weights=model.weights[pairs[1]], minlength=n))
+    return 1 - model.at_most(np.concatenate(scores))
+
+
 def _scorer(model: OrdinalModel) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        marks = np.zeros(int(_MARK_BITS) + 1, dtype=bool)
-        marks[model.words & _MARK_BITS] = True
         for batch in batches:
-            for first, n, doc, words in _distinct_words(batch.column("text")):
-                near = np.flatnonzero(marks[words & _MARK_BITS])
-                place = np.searchsorted(model.words, words[near])
-                place = np.minimum(place, max(len(model.words) - 1, 0))
-                known = model.words[place] == words[near] if len(near) else np.zeros(0, dtype=bool)
-                pairs = np.unique(np.stack([doc[near][known], place[known]]), axis=1)
-                totals = np.bincount(pairs[0], weights=model.weights[pairs[1]], minlength=n)
-                beyond = 1 - model.at_most(totals)
-                toxic = beyond[:, 0] if beyond.shape[1] else np.zeros(n)
-                grades = (beyond >= 0.5).sum(axis=1)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").slice(first, n), pa.array(beyond.sum(axis=1)), pa.array(toxic),
-                     pa.array(grades.astype(np.int32))],
-                    ["doc_id", "expected_severity", "p_toxic", "grade"],
-                )
+            beyond = _exceeding(model, batch.column("text"))
+            toxic = beyond[:, 0] if beyond.shape[1] else np.zeros(len(beyond))
+            grades = (beyond >= 0.5).sum(axis=1).astype(np.int32)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), pa.array(beyond.sum(axis=1)), pa.array(toxic), pa.array(grades)],
+                ["doc_id", "expected_severity", "p_toxic", "grade"],
+            )
 
     return score
 
@@ -175,8 +180,8 @@ def score_severity(docs: DataFrame, model: OrdinalModel) -> DataFrame:
     )
 
 
-def graded_texts(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
-    """Texts of a bounded, repeatable sample of labelled documents, ``toxic`` as their grade."""
+def labelled_texts(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
+    """(text, grade) of a bounded, repeatable sample of labelled documents, ``toxic`` as their grade."""
     sample = (
         labels.filter("toxic is not null and doc_id is not null")
         .select(F.col("doc_id").alias("__id"), F.col("toxic").cast("int").alias("grade"))
@@ -189,5 +194,10 @@ def graded_texts(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_R
 
 def without_toxic(docs: DataFrame, model: OrdinalModel) -> DataFrame:
     """The documents whose median grade is 0, with all their columns."""
-    rejected = score_severity(docs, model).filter("grade > 0").select(F.col("doc_id").alias("__rejected")).distinct()
-    return docs.join(rejected.hint("shuffle_hash"), F.col("doc_id") == F.col("__rejected"), "left_anti")
+
+    def harmless(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            beyond = _exceeding(model, batch.column("text"))
+            yield batch.filter(pa.array((beyond < 0.5).all(axis=1)))
+
+    return docs.mapInArrow(harmless, docs.schema)
