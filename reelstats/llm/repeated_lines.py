@@ -19,6 +19,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from reelstats.operators.ordering import with_global_position
 from reelstats.workspace import ensure_checkpoint_dir
@@ -142,7 +143,7 @@ def repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     return result
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def _without(texts: pd.Series, runs: pd.Series) -> pd.Series:
     """Texts without the lines of the given runs."""
 
