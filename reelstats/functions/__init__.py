@@ -18,6 +18,7 @@ from reelstats.functions.parsing import (
     parse_rating,
     split_fields,
     strip_spaces,
+    utc_day,
 )
 
 __all__ = [
@@ -38,4 +39,5 @@ __all__ = [
     "parse_rating",
     "split_fields",
     "strip_spaces",
+    "utc_day",
 ]

@@ -88,3 +88,13 @@ def is_blank(c: Column | str) -> Column:
 def line_key() -> list[str]:
     """Columns that name one loaded line: repeated copies share them."""
     return ["src_file", "line_no"]
+
+
+# Days since 1970-01-01 of 0001-01-01 and 9999-12-31.
+_FIRST_DAY, _LAST_DAY = -719162, 2932896
+
+
+def utc_day(ts: str = "ts") -> F.Column:
+    """UTC date of epoch seconds; null beyond the years 1 to 9999, as for microseconds."""
+    day = F.floor(F.col(ts) / F.lit(86400))
+    return F.date_from_unix_date(F.when(day.between(_FIRST_DAY, _LAST_DAY), day).cast("int"))

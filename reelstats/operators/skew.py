@@ -9,11 +9,12 @@ aggregation, as de-duplicated profiles and catalogues do.
 
 * up to ``broadcast_row_limit`` rows, the dimension is broadcast and the fact
   side is never shuffled for the join;
-* beyond it, the join is split.  Keys holding at least ``hot_share`` of the
-  fact rows are found with one partial-aggregated count (at most
-  1 / hot_share such keys, so their list is safe to broadcast).  Fact rows of
-  hot keys join a broadcast of just those keys' dimension rows; all other
-  rows take an ordinary shuffled join, in which no key exceeds the share.
+* beyond it, both sides are shuffled once.  Keys holding at least ``hot_share`` of
+  the fact rows are found with one partial-aggregated count (at most
+  1 / hot_share such keys, so their list is safe to broadcast).  Rows of a hot
+  key are dealt to ``SALTS`` sub-keys, and only its few dimension rows are
+  repeated for each of them.  Rows with a null key match nothing and are dealt
+  out too.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ from pyspark.sql import functions as F
 
 # A key with at least this share of the fact rows is hot; there are at most 1000.
 HOT_SHARE = 0.001
+# Sub-keys a hot key's rows are dealt to.
+SALTS = 32
 # Largest dimension, in rows, that is broadcast whole.
 BROADCAST_ROW_LIMIT = 2_000_000
 # Session setting that overrides the broadcast row limit.
@@ -59,7 +62,7 @@ def hot_keys(
     return counts.where(not_null & (F.col("__n") >= total * F.lit(float(share)))).select(*keys)
 
 
-def skew_split_join(
+def salted_join(
     big: DataFrame,
     small: DataFrame,
     key: str | Sequence[str],
@@ -67,19 +70,21 @@ def skew_split_join(
     share: float = HOT_SHARE,
     key_counts: DataFrame | None = None,
 ) -> DataFrame:
-    """Join with hot keys served by a bounded broadcast, the rest shuffled.
+    """One shuffled join in which rows of hot and null keys spread over several tasks.
 
-    ``how`` is 'inner' or 'left' (``big`` on the left).  Both branches read
-    the same ``big`` plan, so Spark reuses its shuffle output.
+    ``how`` is 'inner' or 'left' (``big`` on the left).
     """
     keys = _keys(key)
-    hot = F.broadcast(hot_keys(big, keys, share, key_counts))
-    big_hot = big.join(hot, on=keys, how="left_semi")
-    big_cold = big.join(hot, on=keys, how="left_anti")
-    small_hot = F.broadcast(small.join(hot, on=keys, how="left_semi"))
-    joined_hot = big_hot.join(small_hot, on=keys, how=how)
-    joined_cold = big_cold.join(small, on=keys, how=how)
-    return joined_hot.unionByName(joined_cold)
+    hot = F.broadcast(hot_keys(big, keys, share, key_counts).withColumn("__hot", F.lit(True)))
+    no_key = F.lit(False)
+    for k in keys:
+        no_key = no_key | F.col(k).isNull()
+    salt = F.pmod(F.xxhash64(*(F.col(c) for c in big.columns)), F.lit(SALTS)).cast("int")
+    spread = F.when(F.coalesce(F.col("__hot"), no_key), salt).otherwise(0)
+    dealt = big.join(hot, on=keys, how="left").withColumn("__salt", spread).drop("__hot")
+    copies = F.when(F.col("__hot"), F.sequence(F.lit(0), F.lit(SALTS - 1))).otherwise(F.array(F.lit(0)))
+    repeated = small.join(hot, on=keys, how="left").withColumn("__salt", F.explode(copies)).drop("__hot")
+    return dealt.join(repeated, on=[*keys, "__salt"], how=how).drop("__salt")
 
 
 def broadcast_row_limit(df: DataFrame) -> int:
@@ -103,19 +108,19 @@ def join_dimension(
     key_counts: DataFrame | None = None,
     rows_at_most: DataFrame | None = None,
 ) -> DataFrame:
-    """Join a fact side with a dimension: broadcast when checked small, else split hot keys.
+    """Join a fact side with a dimension: broadcast when checked small, else spread hot keys.
 
     The size check counts the dimension's rows (one Spark job); the plan that
     follows is chosen from that count.  ``rows_at_most`` names a table with
     at least as many rows as the dimension (the raw table it was reduced
     from), whose count is cheaper: a plain Parquet scan is counted from file
     metadata.  A side known to grow with the facts (one row per line or per
-    user and movie) skips the check and is split; ``key_counts`` (keys and
-    ``n``, fact rows per key) lets the split reuse counts an earlier
-    aggregation made.
+    user and movie) skips the check and is shuffled; ``key_counts`` (keys and
+    ``n``, fact rows per key) saves counting again what an earlier
+    aggregation counted.
     """
     keys = _keys(key)
     bound_source = small if rows_at_most is None else rows_at_most
     if not grows_with_facts and bound_source.count() <= broadcast_row_limit(small):
         return big.join(F.broadcast(small), on=keys, how=how)
-    return skew_split_join(big, small, keys, how, share, key_counts)
+    return salted_join(big, small, keys, how, share, key_counts)

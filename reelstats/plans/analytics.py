@@ -22,7 +22,7 @@ from reelstats.operators.sampling import sample_lines
 from reelstats.operators.sketches import approx_distinct_raters, approx_median_rating, popular_movies
 from reelstats.operators.skew import join_dimension
 from reelstats.operators.topk import top_k_per_group
-from reelstats.functions import parse_rating
+from reelstats.functions import parse_rating, utc_day
 from reelstats.sources import tables
 
 RATING_COLUMNS = ["user_id", "movie_id", "rating", "src_file", "line_no"]
@@ -223,23 +223,17 @@ def movie_ratings_timeline(ratings: DataFrame) -> DataFrame:
     """Per movie and calendar month of the event time (UTC): lines and mean rating.
 
     Months are computed from whole days since the epoch, so the result does
-    not depend on the session time zone.  Lines without ts are left out.
+    not depend on the session time zone.  Lines without ts, or with one that is no
+    date of the years 1 to 9999, are left out.
     """
     lines = valid_ratings(ratings.select("movie_id", "rating", "ts", "src_file", "line_no"))
-    day = F.date_from_unix_date(F.floor(F.col("ts") / F.lit(86400)).cast("int"))
-    dated = lines.where(F.col("ts").isNotNull()).withColumn("month", F.trunc(day, "month"))
+    dated = lines.withColumn("month", F.trunc(utc_day(), "month")).where(F.col("month").isNotNull())
     return dated.groupBy("movie_id", "month").agg(
         F.count(F.lit(1)).alias("n_ratings"),
         (F.sum(F.col("rating").cast("bigint")) / F.count(F.lit(1))).alias("avg_rating"),
     )
 
 
-def _month_of(ts: str = "ts") -> F.Column:
-    """UTC calendar month of epoch seconds, independent of the session time zone."""
-    day = F.date_from_unix_date(F.floor(F.col(ts) / F.lit(86400)).cast("int"))
-    return F.trunc(day, "month")
-
-
 def user_cohort_retention(ratings: DataFrame) -> DataFrame:
     """Users by month of first rating, and how many rate again n months later.
 
@@ -248,7 +242,8 @@ def user_cohort_retention(ratings: DataFrame) -> DataFrame:
     per-user minimum over those pairs.
     """
     lines = valid_ratings(ratings.select("user_id", "movie_id", "rating", "ts", "src_file", "line_no"))
-    active = lines.where(F.col("ts").isNotNull()).select("user_id", _month_of().alias("month")).distinct()
+    months = lines.select("user_id", F.trunc(utc_day(), "month").alias("month"))
+    active = months.where(F.col("month").isNotNull()).distinct()
     first = active.groupBy("user_id").agg(F.min("month").alias("cohort_month"))
     offsets = active.join(first, on="user_id").select(
         "cohort_month",

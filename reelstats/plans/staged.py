@@ -15,6 +15,7 @@ it is and a new one is started beside it, so no folder is ever deleted.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,27 +29,35 @@ from reelstats.operators.topk import top_k
 from reelstats.plans.movie_fans import fan_lines
 from reelstats.sources import tables
 from reelstats.sources.tsv import NULL_MARKER, read_tsv, write_tsv
-from reelstats.workspace import ensure_checkpoint_dir, glob_paths, new_run_dir
+from reelstats.workspace import glob_paths, new_run_dir
 
 RATING_COLUMNS = ["user_id", "movie_id", "rating", "src_file", "line_no"]
 COHORT_RATINGS_SCHEMA = "movie_id STRING, rating INT"
+TITLES_SCHEMA = "title STRING, avg_rating DOUBLE, movie_id STRING"
 AVERAGES_SCHEMA = "movie_id STRING, avg_rating DOUBLE"
 FAN_RATINGS_SCHEMA = "user_id STRING, rating INT"
 FANS_SCHEMA = "user_id STRING, gender STRING, age STRING"
 
 
-def completed_attempt(spark: SparkSession, stage_dir: str) -> str | None:
-    """A committed attempt folder of a stage, or None."""
-    markers = glob_paths(spark, f"{stage_dir}/attempt-*/_SUCCESS")
+def _named(*parameters: object) -> str:
+    """A short name for a stage's parameters, so that other ones get attempts of their own."""
+    return hashlib.sha256(repr(parameters).encode()).hexdigest()[:16]
+
+
+def completed_attempt(spark: SparkSession, stage_dir: str, parameters: tuple = ()) -> str | None:
+    """A committed attempt folder of a stage run with these parameters, or None."""
+    markers = glob_paths(spark, f"{stage_dir}/attempt-{_named(*parameters)}-*/_SUCCESS")
     return markers[0].rsplit("/", 1)[0] if markers else None
 
 
-def run_stage(spark: SparkSession, stage_dir: str, build, null_as: str | None = None) -> tuple[str, bool]:
+def run_stage(
+    spark: SparkSession, stage_dir: str, build, null_as: str | None = None, parameters: tuple = ()
+) -> tuple[str, bool]:
     """Save ``build()`` into a new attempt unless one is complete; (folder, ran)."""
-    done = completed_attempt(spark, stage_dir)
+    done = completed_attempt(spark, stage_dir, parameters)
     if done is not None:
         return done, False
-    attempt = f"{stage_dir}/attempt-{uuid.uuid4().hex}"
+    attempt = f"{stage_dir}/attempt-{_named(*parameters)}-{uuid.uuid4().hex}"
     write_tsv(build(), attempt, null_as=null_as)
     return attempt, True
 
@@ -87,16 +96,13 @@ def top_movies_staged(
     if stop_after == 2:
         raise StopAfterStage(2)
 
-    ensure_checkpoint_dir(spark)
-    best = top_k(read_tsv(spark, s2, AVERAGES_SCHEMA), k)
-    result = (
-        join_titles(best, movies, bounded_rows=k)
-        .orderBy(F.col("avg_rating").desc(), F.col("movie_id").asc())
-        .select("title", "avg_rating")
-        .checkpoint(eager=True)
-    )
-    run_stage(spark, f"{work_dir}/stage3_result", lambda: result)
-    return result
+    def stage3() -> DataFrame:
+        best = top_k(read_tsv(spark, s2, AVERAGES_SCHEMA), k)
+        return join_titles(best, movies, bounded_rows=k).select("title", "avg_rating", "movie_id")
+
+    s3, _ = run_stage(spark, f"{work_dir}/stage3_result", stage3, parameters=(k,))
+    best_first = F.col("avg_rating").desc(), F.col("movie_id").asc()
+    return read_tsv(spark, s3, TITLES_SCHEMA).orderBy(*best_first).select("title", "avg_rating")
 
 
 def movie_fans_staged(
@@ -113,6 +119,7 @@ def movie_fans_staged(
         spark,
         f"{work_dir}/stage1_fan_ratings",
         lambda: fan_lines(ratings, movie_id, min_rating).select("user_id", "rating"),
+        parameters=(movie_id, min_rating),
     )
     if stop_after == 1:
         raise StopAfterStage(1)
@@ -121,7 +128,7 @@ def movie_fans_staged(
         fans = join_broadcast_users(read_tsv(spark, s1, FAN_RATINGS_SCHEMA), users)
         return fans.select("user_id", "gender", "age").orderBy(F.col("user_id").asc())
 
-    s2, _ = run_stage(spark, f"{work_dir}/stage2_result", stage2, null_as=NULL_MARKER)
+    s2, _ = run_stage(spark, f"{work_dir}/stage2_result", stage2, NULL_MARKER, (movie_id, min_rating))
     return read_tsv(spark, s2, FANS_SCHEMA, null_as=NULL_MARKER).orderBy(F.col("user_id").asc())
 
 
@@ -142,24 +149,27 @@ def averages_round_trip(spark: SparkSession, ratings: DataFrame, folder: str) ->
     return read_tsv(spark, folder, AVERAGES_SCHEMA)
 
 
-def top_movies_staged_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first job in three saved stages, in a new work folder."""
+def top_movies_staged_job(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """The first job in three saved stages; naming a work folder lets a later run resume there."""
     return top_movies_staged(
         spark,
         tables.load_ratings(spark, data_dir),
         tables.load_users(spark, data_dir),
         tables.load_movies(spark, data_dir),
-        new_run_dir(spark, "top_movies_staged"),
+        work_dir or new_run_dir(spark, "top_movies_staged"),
     )
 
 
-def movie_fans_staged_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The second job in two saved stages, in a new work folder."""
+def movie_fans_staged_job(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, movie_id: str = "10"
+) -> DataFrame:
+    """The second job in two saved stages; naming a work folder lets a later run resume there."""
     return movie_fans_staged(
         spark,
         tables.load_ratings(spark, data_dir),
         tables.load_users(spark, data_dir),
-        new_run_dir(spark, "movie_fans_staged"),
+        work_dir or new_run_dir(spark, "movie_fans_staged"),
+        movie_id,
     )
 
 

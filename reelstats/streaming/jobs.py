@@ -9,12 +9,11 @@ continues from the last committed batch, so nothing is lost or doubled.
 Line copies (a re-delivered file) are dropped with a streaming
 de-duplication on (src_file, line_no); copies hold the same text, so the
 result does not depend on which copy reaches the state store first, nor on
-how deliveries are cut into micro-batches.  Without a redelivery horizon
-the state keeps every line key; at large scale the state store should be
+how deliveries are cut into micro-batches.  The state keeps every line key,
+so that no line is lost or doubled however late it comes; at large scale the state store should be
 the RocksDB provider (``spark.sql.streaming.stateStore.providerClass``, set
 by ``reelstats.session.cluster_settings``), which keeps the keys on local
-disk with checkpointed snapshots.  With ``redelivery_horizon`` the keys are
-dropped once arrivals have moved that far past them.
+disk with checkpointed snapshots.
 
 Static inputs (profiles, the cohort) are computed once when a stream starts
 and pinned with a reliable checkpoint, so micro-batches do not re-aggregate
@@ -29,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from reelstats.functions import utc_day
 from reelstats.operators.feed import parse_accepted_ratings, profile_updates, reason_expr, with_fields
 from reelstats.operators.filters import cohort_ids
 from reelstats.operators.joins import join_semi_cohort, join_titles
@@ -41,6 +41,7 @@ from reelstats.streaming.tables import (
     read_batches,
     read_upserted,
     run_to_end,
+    versions,
     write_batch,
 )
 
@@ -62,14 +63,13 @@ SECONDS_PER_DAY = 86400
 LATENESS_DAYS = 4
 
 
-def classified_ratings(feed: DataFrame, redelivery_horizon: str | None = None) -> DataFrame:
+def classified_ratings(feed: DataFrame) -> DataFrame:
     """Distinct delivered ratings lines with ``accepted``, ``reason`` and ``fields``.
 
     The stream's de-duplication has already removed re-deliveries, so each
-    row counts as its line's first delivery.  ``redelivery_horizon`` bounds
-    the de-duplication state (see ``distinct_deliveries``).
+    row counts as its line's first delivery.
     """
-    rows = with_fields(distinct_deliveries(feed, "ratings", redelivery_horizon)).withColumn(
+    rows = with_fields(distinct_deliveries(feed, "ratings")).withColumn(
         "first_arrival", F.col("arrived_at")
     )
     return rows.withColumn("reason", reason_expr()).withColumn(
@@ -77,17 +77,13 @@ def classified_ratings(feed: DataFrame, redelivery_horizon: str | None = None) -
     )
 
 
-def accepted_ratings_stream(feed: DataFrame, redelivery_horizon: str | None = None) -> DataFrame:
+def accepted_ratings_stream(feed: DataFrame) -> DataFrame:
     """Accepted ratings lines as typed rows, each line once over the stream."""
-    return parse_accepted_ratings(classified_ratings(feed, redelivery_horizon))
+    return parse_accepted_ratings(classified_ratings(feed))
 
 
-def _previous_version(spark: SparkSession, table_dir: str, schema: str, batch_id: int) -> DataFrame | None:
-    earlier = read_batches(spark, table_dir, schema).where(F.col("batch_id") < F.lit(batch_id))
-    last = earlier.agg(F.max("batch_id")).collect()[0][0]
-    if last is None:
-        return None
-    return earlier.where(F.col("batch_id") == F.lit(last)).drop("batch_id")
+def _version(spark: SparkSession, table_dir: str, schema: str, batch_id: int) -> DataFrame:
+    return spark.read.schema(schema).parquet(f"{table_dir}/batch_id={batch_id}")
 
 
 def merge_version(
@@ -98,18 +94,15 @@ def merge_version(
     order: Sequence[str],
     updates: DataFrame,
     batch_id: int,
-    initial: DataFrame | None = None,
 ) -> None:
     """Write the table as of ``batch_id``: the previous version with ``updates`` applied.
 
     Rows compete per key on ``order``; the previous version is the one of
-    the greatest earlier batch (or ``initial`` before the first), so a
-    replayed batch rebuilds the same version.
+    the greatest earlier batch, so a replayed batch rebuilds the same version.
     """
     columns = [f.name for f in StructType.fromDDL(schema).fields]
-    previous = _previous_version(spark, table_dir, schema, batch_id)
-    if previous is None:
-        previous = initial
+    earlier = [v for v in versions(spark, table_dir) if v < batch_id]
+    previous = _version(spark, table_dir, schema, earlier[-1]) if earlier else None
     rows = updates.select(*columns)
     if previous is not None:
         rows = previous.select(*columns).unionByName(rows)
@@ -119,17 +112,18 @@ def merge_version(
 
 
 def read_version(spark: SparkSession, table_dir: str, schema: str) -> DataFrame:
-    """The latest written version of a versioned table."""
-    rows = read_batches(spark, table_dir, schema)
-    last = rows.agg(F.max("batch_id")).scalar()
-    return rows.where(F.col("batch_id") == last).drop("batch_id")
+    """The latest written version of a versioned table; empty when none was written."""
+    written = versions(spark, table_dir)
+    if not written:
+        return spark.createDataFrame([], schema)
+    return _version(spark, table_dir, schema, written[-1])
 
 
 # --- ingest -----------------------------------------------------------------
 
 
 def ingest_ratings_stream(
-    feed: DataFrame, out_dir: str, checkpoint_dir: str, redelivery_horizon: str | None = None
+    feed: DataFrame, out_dir: str, checkpoint_dir: str
 ) -> None:
     """Append accepted ratings lines to ``out_dir``/history, rejected ones to /quarantine."""
 
@@ -142,7 +136,7 @@ def ingest_ratings_stream(
         write_batch(rejected, f"{out_dir}/quarantine", batch_id)
         batch.unpersist()
 
-    run_to_end(classified_ratings(feed, redelivery_horizon), handle, checkpoint_dir)
+    run_to_end(classified_ratings(feed), handle, checkpoint_dir)
 
 
 def ingested_ratings(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -159,7 +153,7 @@ def quarantined_ratings(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def movie_averages_stream(
-    feed: DataFrame, out_dir: str, checkpoint_dir: str, redelivery_horizon: str | None = None
+    feed: DataFrame, out_dir: str, checkpoint_dir: str
 ) -> None:
     """Keep count and sum of accepted ratings per movie; upsert changed movies per batch.
 
@@ -167,7 +161,7 @@ def movie_averages_stream(
     version with the changed movies replaced), one row per movie, so a
     reader takes the latest version instead of scanning a growing log.
     """
-    scores = accepted_ratings_stream(feed, redelivery_horizon).groupBy("movie_id").agg(
+    scores = accepted_ratings_stream(feed).groupBy("movie_id").agg(
         F.count(F.lit(1)).alias("n_ratings"),
         F.sum(F.col("rating").cast("bigint")).alias("rating_sum"),
     )
@@ -206,7 +200,6 @@ def top_movies_stream(
     checkpoint_dir: str,
     gender: str = "F",
     k: int = 5,
-    redelivery_horizon: str | None = None,
 ) -> None:
     """Running per-movie scores of the cohort; the current top k published per batch.
 
@@ -219,7 +212,7 @@ def top_movies_stream(
     # The static cohort is computed once when the stream starts, not per batch.
     ensure_checkpoint_dir(feed.sparkSession)
     cohort = cohort_ids(users, gender).distinct().checkpoint(eager=True)
-    cohort_lines = join_semi_cohort(accepted_ratings_stream(feed, redelivery_horizon), cohort)
+    cohort_lines = join_semi_cohort(accepted_ratings_stream(feed), cohort)
     scores = cohort_lines.groupBy("movie_id").agg(
         F.count(F.lit(1)).alias("n_ratings"),
         F.sum(F.col("rating").cast("bigint")).alias("rating_sum"),
@@ -261,10 +254,9 @@ def movie_fans_stream(
     checkpoint_dir: str,
     movie_id: str = "10",
     min_rating: int = 4,
-    redelivery_horizon: str | None = None,
 ) -> None:
     """Emit each accepted line rating ``movie_id`` at least ``min_rating``, with the rater's profile."""
-    picked = accepted_ratings_stream(feed, redelivery_horizon).where(
+    picked = accepted_ratings_stream(feed).where(
         (F.col("movie_id") == F.lit(str(movie_id))) & (F.col("rating") >= F.lit(int(min_rating)))
     )
     # Current profiles are computed once when the stream starts and reused by
@@ -300,10 +292,10 @@ def emitted_fans(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def _day_columns() -> list:
-    days = F.floor(F.col("ts") / F.lit(SECONDS_PER_DAY)).cast("int")
-    deadline = F.timestamp_seconds((days + F.lit(LATENESS_DAYS)).cast("bigint") * F.lit(SECONDS_PER_DAY))
+    days = F.unix_date(utc_day()).cast("bigint")
+    deadline = F.timestamp_seconds((days + F.lit(LATENESS_DAYS)) * F.lit(SECONDS_PER_DAY))
     return [
-        F.date_from_unix_date(days).alias("event_day"),
+        utc_day().alias("event_day"),
         (F.col("arrived_at") <= deadline).alias("on_time"),
     ]
 
@@ -326,7 +318,7 @@ def daily_counts_stream(feed: DataFrame, out_dir: str, checkpoint_dir: str) -> N
     )
     classified = rows.withColumn("accepted", reason_expr().isNull())
     parsed = parse_accepted_ratings(classified, extra=("arrived_at",))
-    timed = parsed.where(F.col("ts").isNotNull()).select("*", *_day_columns())
+    timed = parsed.select("*", *_day_columns()).where(F.col("event_day").isNotNull())
     lines = timed.select(
         F.lit("lines").alias("metric"), "event_day", "src_file", F.col("line_no").alias("k2")
     )
@@ -417,6 +409,9 @@ def upsert_users_stream(users: DataFrame, feed: DataFrame, out_dir: str, checkpo
         F.lit(None).cast("string").alias("src_file"),
         F.lit(None).cast("bigint").alias("line_no"),
     )
+    # The table as it was is the version before the first batch, also if nothing is delivered.
+    if not versions(users.sparkSession, f"{out_dir}/users"):
+        write_batch(initial, f"{out_dir}/users", -1)
     stream = feed.where(F.col("feed") == F.lit("users"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -431,7 +426,6 @@ def upsert_users_stream(users: DataFrame, feed: DataFrame, out_dir: str, checkpo
             ["from_feed", "arrived_at", "src_file", "line_no"],
             updates,
             batch_id,
-            initial,
         )
         write_batch(rejected, f"{out_dir}/quarantine", batch_id)
 

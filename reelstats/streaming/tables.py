@@ -22,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from reelstats.operators.latest import latest_by_key
-from reelstats.workspace import path_exists
+from reelstats.workspace import glob_paths, path_exists
 
 FEED_SCHEMA = StructType(
     [
@@ -92,21 +92,21 @@ def run_to_end(
     return query
 
 
-def distinct_deliveries(
-    feed: DataFrame, layout: str, redelivery_horizon: str | None = None
-) -> DataFrame:
+def distinct_deliveries(feed: DataFrame, layout: str) -> DataFrame:
     """Rows of one layout with each (src_file, line_no) kept once across the stream.
 
     Copies of a delivered line hold the same text, so whichever copy the
-    state store keeps gives the same parsed row.  Without a horizon the
-    state keeps every line key forever (exact for any redelivery delay).
-    With ``redelivery_horizon`` (for example '30 days') a key is forgotten
-    once arrivals have moved that far past it, which bounds the state; a
-    file redelivered later than the horizon would then count again.
+    state store keeps gives the same parsed row.  The state keeps every line
+    key, which is exact for any delay of a first or repeated delivery.
     """
     rows = feed.where(F.col("feed") == F.lit(layout))
-    if redelivery_horizon:
-        return rows.withWatermark("arrived_at", redelivery_horizon).dropDuplicatesWithinWatermark(
-            ["src_file", "line_no"]
-        )
     return rows.dropDuplicates(["src_file", "line_no"])
+
+
+def versions(spark: SparkSession, table_dir: str) -> list[int]:
+    """Batches that a versioned table was completely written for, oldest first.
+
+    Read from folder names, so a version without rows counts.
+    """
+    done = glob_paths(spark, f"{table_dir}/batch_id=*/_SUCCESS")
+    return sorted(int(path.rsplit("/", 2)[1].removeprefix("batch_id=")) for path in done)

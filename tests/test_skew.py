@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import contextlib
-import io
 import os
 
 import pytest
@@ -44,15 +42,13 @@ def test_hot_keys_are_bounded_and_found(spark):
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
-def test_split_join_equals_plain_join(spark, tiny_broadcast_limit, how):
+def test_salted_join_equals_plain_join(spark, tiny_broadcast_limit, how):
     facts, dims = _skewed(spark)
     got = join_dimension(facts, dims, "user_id", how)
     expected = facts.join(dims, "user_id", how)
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
-    out = io.StringIO()
-    with contextlib.redirect_stdout(out):
-        got.explain()
-    assert "BroadcastHashJoin" in out.getvalue() and "Union" in out.getvalue()
+    tasks = got.select(F.spark_partition_id().alias("task"), "user_id").where("user_id = '7'").distinct()
+    assert tasks.count() > 1
 
 
 JOBS = {
@@ -74,7 +70,7 @@ JOBS = {
 
 
 @pytest.mark.parametrize("name", sorted(JOBS))
-def test_jobs_exact_on_the_split_path(spark, data_root, tiny_broadcast_limit, name):
+def test_jobs_exact_with_a_large_dimension(spark, data_root, tiny_broadcast_limit, name):
     data_dir = os.path.join(data_root, "odd")
     df = JOBS[name](spark, data_dir)
     cols, expected = duckdb_rows(data_dir, reference_sql.load(name))

@@ -158,10 +158,9 @@ def test_upsert_users_stream_matches_batch_merge(spark, feed_dirs):
     assert ("1", "M", "25", "3", "11111") in got and ("3", "F", "18", None, None) in got
 
 
-def test_bounded_dedup_state_with_a_redelivery_horizon(spark, feed_dirs):
+def test_redelivered_lines_count_once_however_late(spark, feed_dirs):
     landing, out, ckpt = feed_dirs
-    # The re-delivery arrives about a week after the original, inside a 30-day horizon.
-    _run_twice(spark, landing, lambda s: jobs.ingest_ratings_stream(s, out, ckpt, redelivery_horizon="30 days"))
+    _run_twice(spark, landing, lambda s: jobs.ingest_ratings_stream(s, out, ckpt))
     got = sorted(tuple(r) for r in jobs.ingested_ratings(spark, out).collect())
     expected = sorted(tuple(r) for r in accepted_ratings(_all_rows(spark)).collect())
     assert got == expected
@@ -186,3 +185,21 @@ def test_results_do_not_depend_on_batching(spark, feed_dirs):
     jobs.ingest_ratings_stream(feed_stream(spark, f"{landing}/*"), out2, ckpt2)
     got_rows = sorted(tuple(r) for r in jobs.ingested_ratings(spark, out2).collect())
     assert got_rows == sorted(tuple(r) for r in accepted_ratings(_all_rows(spark)).collect())
+
+
+def test_an_empty_version_replaces_the_one_before(spark, scratch_dir):
+    schema = "movie_id STRING"
+    jobs.write_batch(spark.createDataFrame([("1",)], schema), f"{scratch_dir}/t", 0)
+    jobs.write_batch(spark.createDataFrame([], schema), f"{scratch_dir}/t", 1)
+    assert jobs.read_version(spark, f"{scratch_dir}/t", schema).collect() == []
+
+
+def test_users_stay_when_nothing_is_delivered(spark, feed_dirs):
+    landing, out, ckpt = feed_dirs
+    _land(spark, landing, [r for r in FIRST_DELIVERIES if r[2] == "ratings"], 0)
+    users = spark.createDataFrame(
+        [("1", "F", "25", "3", "1", None, "history/users-0.dat", 1)],
+        "user_id STRING, gender STRING, age STRING, occupation STRING, zip STRING, updated_at TIMESTAMP, src_file STRING, line_no BIGINT",
+    )
+    jobs.upsert_users_stream(users, feed_stream(spark, f"{landing}/*"), out, ckpt)
+    assert [r.user_id for r in jobs.upserted_users(spark, out).collect()] == ["1"]
