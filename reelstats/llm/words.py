@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 
 SHINGLE_WORDS = 5
 # Texts are hashed in blocks of about this many bytes (a longer text is a block by itself).
-BLOCK_BYTES = 2_000_000
+BLOCK_BYTES = 500_000
 
 _BASE = 0x9E3779B97F4A7C15
 _STEP = 0xD6E8FEB86659FD93
