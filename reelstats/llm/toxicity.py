@@ -24,6 +24,8 @@ STEPS = 150
 # Weight of the penalty that leaves only words whose grades differ beyond chance.
 SPARSITY = 2.0
 RIDGE = 0.05
+# Kept documents are copied out in parts of this many rows, which bounds a task's memory.
+FILTER_ROWS = 500
 
 _MARK_BITS = np.uint64((1 << 22) - 1)
 
@@ -197,7 +199,8 @@ def without_toxic(docs: DataFrame, model: OrdinalModel) -> DataFrame:
 
     def harmless(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            beyond = _exceeding(model, batch.column("text"))
-            yield batch.filter(pa.array((beyond < 0.5).all(axis=1)))
+            keep = pa.array((_exceeding(model, batch.column("text")) < 0.5).all(axis=1))
+            for first in range(0, len(batch), FILTER_ROWS):
+                yield batch.slice(first, FILTER_ROWS).filter(keep.slice(first, FILTER_ROWS))
 
     return docs.mapInArrow(harmless, docs.schema)

@@ -55,17 +55,20 @@ def text_blocks(
     """
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
-    texts = pc.fill_null(texts.cast(pa.large_string()), "")
-    if lower:
-        texts = pc.utf8_lower(texts)
-    _, offsets, data = texts.buffers()
-    offsets = np.frombuffer(offsets, dtype=np.int64)[texts.offset : texts.offset + len(texts) + 1]
-    data = np.frombuffer(data, dtype=np.uint8) if data is not None else np.empty(0, dtype=np.uint8)
+    sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)
+    ends = np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
     first = 0
     while first < len(texts):
-        last = int(np.searchsorted(offsets, offsets[first] + BLOCK_BYTES, side="right")) - 1
+        last = int(np.searchsorted(ends, ends[first] + BLOCK_BYTES, side="right")) - 1
         last = min(max(last, first + 1), len(texts))
-        yield first, data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first]
+        # Only the block at hand is copied, never the whole column.
+        block = pc.fill_null(texts.slice(first, last - first).cast(pa.large_string()), "")
+        if lower:
+            block = pc.utf8_lower(block)
+        _, offsets, data = block.buffers()
+        offsets = np.frombuffer(offsets, dtype=np.int64)[block.offset : block.offset + len(block) + 1]
+        data = np.frombuffer(data, dtype=np.uint8) if data is not None else np.empty(0, dtype=np.uint8)
+        yield first, data[offsets[0] : offsets[-1]], offsets - offsets[0]
         first = last
 
 
