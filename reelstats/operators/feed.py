@@ -12,9 +12,8 @@ first applying reason wins:
     bad_rating   ratings field 3, without surrounding spaces, is not an integer
     empty_title  movies field 2 is empty
 
-A line with no reason is accepted.  The earliest delivery of each line is a
-per-key minimum joined back (not a window), so a line delivered many times is
-still spread over tasks.
+A line with no reason is accepted.  The earliest delivery of each line comes from
+a window over its deliveries, so the feed is read and shuffled once.
 """
 
 from __future__ import annotations
@@ -32,7 +31,6 @@ from reelstats.functions import (
     parse_int,
     split_fields,
 )
-from reelstats.operators.skew import join_dimension
 
 LINE = ["src_file", "line_no"]
 
@@ -54,17 +52,7 @@ def with_fields(feed: DataFrame) -> DataFrame:
 
 def with_first_arrival(feed: DataFrame) -> DataFrame:
     """Add ``first_arrival``: the earliest arrived_at of the row's line."""
-    first = feed.groupBy(*LINE).agg(
-        F.min("arrived_at").alias("first_arrival"), F.count(F.lit(1)).alias("n")
-    )
-    return join_dimension(
-        feed,
-        first.select(*LINE, "first_arrival"),
-        LINE,
-        "inner",
-        grows_with_facts=True,
-        key_counts=first.select(*LINE, "n"),
-    )
+    return feed.withColumn("first_arrival", F.min("arrived_at").over(Window.partitionBy(*LINE)))
 
 
 def reason_expr() -> Column:

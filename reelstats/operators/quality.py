@@ -103,13 +103,12 @@ def status_rows(classified: DataFrame) -> DataFrame:
     Each distinct line stands for one row of its own status; a line loaded n
     times adds n - 1 rows of status repeated_line.
     """
-    own = classified.select("*", F.lit(1).cast("bigint").alias("weight"))
-    extra = classified.where(F.col("n_copies") > 1).select(
-        *[F.col(c) for c in classified.columns if c != "status"],
-        F.lit("repeated_line").alias("status"),
-        (F.col("n_copies") - 1).alias("weight"),
+    outcomes = F.array(
+        F.struct(F.col("status"), F.lit(1).cast("bigint").alias("weight")),
+        F.struct(F.lit("repeated_line").alias("status"), (F.col("n_copies") - 1).alias("weight")),
     )
-    return own.unionByName(extra)
+    others = [c for c in classified.columns if c != "status"]
+    return classified.select(*others, F.inline(outcomes)).where(F.col("weight") > 0)
 
 
 def rating_quality_report(ratings: DataFrame) -> DataFrame:

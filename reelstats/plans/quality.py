@@ -68,15 +68,16 @@ def run_validate_feed(feed: DataFrame, output_path: str) -> QuarantinedReport:
     rows back, so the classification (and its shuffle) runs once.
     """
     spark = feed.sparkSession
-    classify_feed_lines(feed).select(
+    classified = classify_feed_lines(feed).select(
         "src_file", "line_no", "arrived_at", "feed", "line", "reason", "accepted"
-    ).write.partitionBy("accepted").mode("errorifexists").parquet(output_path)
-    saved = spark.read.parquet(output_path).select(
+    )
+    classified.write.partitionBy("accepted").mode("errorifexists").parquet(output_path)
+    saved = spark.read.schema(classified.schema).parquet(output_path).select(
         "src_file",
         "line_no",
         "arrived_at",
         "feed",
-        F.col("accepted").cast("boolean").alias("accepted"),
+        "accepted",
         "reason",
     )
     return QuarantinedReport(saved, f"{output_path}/accepted=false")
