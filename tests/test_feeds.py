@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import os
+from datetime import datetime
 
 from reelstats.operators.feed import profile_updates
 from reelstats.operators.merges import upsert_profiles
 from reelstats.plans import feeds
+from reelstats.plans.quality import run_validate_feed
 from reelstats.sources import tables
 
 
@@ -43,3 +45,23 @@ def test_merge_latest_is_repeatable(spark, sf001, scratch_dir):
     assert len({(r[0], r[1]) for r in first}) == len(first)
     b = feeds.run_merge_ratings_latest(ratings, feed, os.path.join(scratch_dir, "c1"))
     assert sorted(map(tuple, b.collect())) == first
+
+
+def test_validated_feed_by_hand_and_empty(spark, scratch_dir):
+    schema = "src_file STRING, line_no BIGINT, arrived_at TIMESTAMP, feed STRING, line STRING"
+    rows = [
+        ("r", 1, datetime(2024, 1, 1), "ratings", "1::10::5"),
+        ("r", 1, datetime(2024, 1, 2), "ratings", "1::10::5"),
+        ("r", 2, datetime(2024, 1, 2), "ratings", "1::10"),
+        (None, 3, datetime(2024, 1, 2), "ratings", "1::10::4"),
+    ]
+    feed = spark.createDataFrame(rows, schema)
+    report = run_validate_feed(feed, os.path.join(scratch_dir, "some")).report
+    found = {(r.src_file, r.line_no, r.arrived_at.day): (r.accepted, r.reason) for r in report.collect()}
+    assert found == {
+        ("r", 1, 1): (True, None),
+        ("r", 1, 2): (False, "redelivered"),
+        ("r", 2, 2): (False, "short"),
+        (None, 3, 2): (True, None),
+    }
+    assert run_validate_feed(feed.limit(0), os.path.join(scratch_dir, "none")).report.count() == 0
