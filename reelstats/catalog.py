@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelstats.plans import analytics, building_blocks, feeds, movie_fans, quality, staged, top_movies
+from reelstats.plans import analytics, building_blocks, deliveries, feeds, movie_fans, quality, staged, top_movies
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -59,4 +59,5 @@ JOBS: dict[str, Job] = {
     "upsert_users": feeds.upsert_users_job,
     "upsert_movies": feeds.upsert_movies_job,
     "merge_ratings_latest": feeds.merge_ratings_latest_job,
+    "reconcile_deliveries": deliveries.reconcile_deliveries_job,
 }

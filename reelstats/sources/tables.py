@@ -12,6 +12,7 @@ RATINGS = "ratings"
 USERS = "users"
 MOVIES = "movies"
 FEED_LINES = "feed_lines"
+FEED_MANIFESTS = "feed_manifests"
 
 
 def table_path(data_dir: str, name: str) -> str:

@@ -7,7 +7,7 @@ from datetime import datetime, timezone
 
 import duckdb
 
-TABLES = ("ratings", "users", "movies", "feed_lines")
+TABLES = ("ratings", "users", "movies", "feed_lines", "feed_manifests")
 
 
 def duckdb_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
