@@ -123,6 +123,47 @@ def test_licences_and_nearest_directory(spark):
     }
 
 
+def test_standard_headers_and_full_licences(spark):
+    apache = """/*
+ * Licensed under the Apache License, Version 2.0 (the "License");
+ * you may not use this file except in compliance with the License.
+ * You may obtain a copy of the License at
+ *
+ *     http://www.apache.org/licenses/LICENSE-2.0
+ *
+ * Unless required by applicable law or agreed to in writing, software
+ * distributed under the License is distributed on an "AS IS" BASIS,
+ * WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.
+ * See the License for the specific language governing permissions and
+ * limitations under the License.
+ */"""
+    gnu = """# This program is free software: you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation, either version {} of the License, or
+# (at your option) any later version.
+#
+# This program is distributed in the hope that it will be useful,
+# but WITHOUT ANY WARRANTY. See the GNU General Public License for more details."""
+    title = """                    GNU GENERAL PUBLIC LICENSE
+                       Version 3, 29 June 2007
+
+ Everyone is permitted to copy and distribute verbatim copies
+ of this license document, but changing it is not allowed.
+
+  The GNU General Public License is a free, copyleft license for
+software and other kinds of works."""
+    files = {"a/x.c": apache, "b/x.py": gnu.format(3), "c/x.py": gnu.format(2), "d/COPYING": title, "d/e/x.py": "no word of it"}
+    table = spark.createDataFrame(list(files.items()), "path string, text string")
+    found = {r.path: (r.license, r.found_in) for r in scan_licenses(table, notice_table(spark)).collect()}
+    assert found == {
+        "a/x.c": ("Apache-2.0", "a/x.c"),
+        "b/x.py": ("GPL-3.0", "b/x.py"),
+        "c/x.py": ("GPL-2.0", "c/x.py"),
+        "d/COPYING": ("GPL-3.0", "d/COPYING"),
+        "d/e/x.py": ("GPL-3.0", "d"),
+    }
+
+
 def test_length_histogram_sums(spark):
     lengths = [random.Random(4).randrange(0, 5000) for _ in range(500)] + [7] * 20
     counts = spark.createDataFrame([(n,) for n in lengths], "n_tokens long")
