@@ -21,8 +21,12 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The training sequence of every piece of every document."""
-    return pack_documents(_table(spark, data_dir, "documents"))
+    """The training sequence of every piece of every document, near copies in different ones."""
+    docs = _table(spark, data_dir, "documents")
+    groups = similar_text_groups(docs.select("doc_id", F.lower("text").alias("text"))).dropDuplicates(["doc_id"])
+    # Texts without words are in no group; equal ones are still copies.
+    cluster = F.when(F.col("n_shingles") > 0, F.col("component_id").cast("string")).otherwise(F.col("text"))
+    return pack_documents(docs.join(groups.hint("merge"), "doc_id", "left"), cluster=cluster)
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
