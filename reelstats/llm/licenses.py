@@ -144,7 +144,9 @@ def scan_licenses(files: DataFrame, notices: DataFrame) -> DataFrame:
     licence files in a directory, the best match.  Repeated rows stay; other columns are
     ignored.
     """
-    wording = files.select("path", F.nullif(F.array_join(_passages(F.col("text")), "\n"), F.lit("")).alias("wording"))
+    # Most texts have no such passage and need not be split.
+    spoken = F.when(F.col("text").rlike(WORDING), F.array_join(_passages(F.col("text")), "\n"))
+    wording = files.select("path", F.nullif(spoken, F.lit("")).alias("wording"))
     passages = wording.filter("wording is not null").select("wording", F.explode(F.split("wording", "\n")).alias("notice"))
     scored = (
         passages.distinct()
