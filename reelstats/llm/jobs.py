@@ -11,6 +11,7 @@ from reelstats.llm.decontaminate import benchmark_leaks
 from reelstats.llm.jaccard_join import similar_text_groups
 from reelstats.llm.language_id import fit_languages, predict_language
 from reelstats.llm.packing import pack_documents
+from reelstats.llm.pitman_yor import score_texts
 from reelstats.llm.repeated_lines import without_repeated_lines
 from reelstats.llm.token_lengths import length_histogram, token_counts
 from reelstats.llm.toxicity import fit_severity, labelled_texts, score_severity
@@ -63,3 +64,11 @@ def document_severity(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near-duplicates every document belongs to."""
     return similar_text_groups(_table(spark, data_dir, "documents"))
+
+
+def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How probable every document's text is, learned from six sevenths of the documents."""
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(7)) == 2
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text", (~held_out).alias("learned"))
+    scores = score_texts(docs)
+    return scores.select("doc_id", (~F.col("learned")).alias("held_out"), *scores.columns[2:])
