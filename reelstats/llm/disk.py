@@ -23,3 +23,9 @@ def finished_shuffles_removed(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         spark.conf.set(REMOVE_SHUFFLES, before)
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller has made in this run and no longer reads."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(place, True)

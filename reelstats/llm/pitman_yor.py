@@ -7,7 +7,8 @@ tables each following word takes, and a text's probability averages over several
 A block holds the texts of part of a task, as word numbers.  What a block needs to know
 about the whole corpus it asks for by key: each key's figures are summed over all blocks
 and sent back to those that asked.  So a word or pair that is everywhere costs one row a
-block, and no task ever holds the model.  Arrays of numbers travel as bytes.
+block, and no task ever holds the model.  Arrays of numbers travel as bytes, their first
+bytes together, then the second ones and so on: the upper ones are mostly zero and compress.
 """
 
 from __future__ import annotations
@@ -20,12 +21,12 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelstats.llm.disk import finished_shuffles_removed
+from reelstats.llm.disk import finished_shuffles_removed, remove_folder
 from reelstats.llm.words import mix, text_blocks, word_hashes
 from reelstats.workspace import new_run_dir
 
 #: Words in a block, about; a longer text is a block by itself.
-BLOCK_WORDS = 5_000_000
+BLOCK_WORDS = 2_000_000
 BURN_IN, SAMPLES = 1, 3
 STRENGTH = 1.0
 # Customers who are seated one by one; after them, those who join old tables are passed over together.
@@ -42,8 +43,24 @@ REQUEST = "part int, block long, keys binary, figures binary"
 REPLY = "part int, block long, figures binary"
 
 
+def _packed(numbers: np.ndarray) -> bytes:
+    return numbers.reshape(-1).view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes()
+
+
 def _numbers(value: pa.Scalar, dtype: type = np.int64) -> np.ndarray:
-    return np.frombuffer(value.as_buffer(), dtype=dtype) if value.as_buffer() is not None else np.empty(0, dtype)
+    size = np.dtype(dtype).itemsize
+    return np.frombuffer(value.as_py(), dtype=np.uint8).reshape(size, -1).T.copy().view(dtype).reshape(-1)
+
+
+def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct keys in order, a place where each occurs, and the number of the key at every place."""
+    order = np.argsort(keys)
+    keys = keys[order]
+    new = np.ones(len(keys), dtype=bool)
+    new[1:] = keys[1:] != keys[:-1]
+    number = np.empty(len(keys), dtype=np.int32)
+    number[order] = np.cumsum(new) - 1
+    return keys[new], order[new], number
 
 
 def _rows(schema: str, rows: list[list]) -> pa.Table:
@@ -52,7 +69,7 @@ def _rows(schema: str, rows: list[list]) -> pa.Table:
     names, types = zip(*(c.split() for c in schema.split(", ")))
     columns = list(zip(*rows)) or [()] * len(names)
     return pa.table({
-        n: pa.array([v.tobytes() if isinstance(v, np.ndarray) and t == "binary" else v for v in c], kinds[t])
+        n: pa.array([_packed(v) if isinstance(v, np.ndarray) else v for v in c], kinds[t])
         for n, t, c in zip(names, types, columns)
     })
 
@@ -60,9 +77,9 @@ def _rows(schema: str, rows: list[list]) -> pa.Table:
 def _block(number: int, parts: list[tuple]) -> pa.RecordBatch:
     """Texts as numbers of the block's distinct words."""
     ids, learned, lengths, hashes = zip(*parts)
-    words, tokens = np.unique(np.concatenate([RESERVED, *hashes]), return_inverse=True)
+    words, _, tokens = _distinct(np.concatenate([RESERVED, *hashes]))
     ids, learned = (pa.concat_arrays(x).to_pylist() for x in (ids, learned))
-    row = [number, ids, learned, np.concatenate(lengths), words, tokens[len(RESERVED):].astype(np.int32)]
+    row = [number, ids, learned, np.concatenate(lengths), words, tokens[len(RESERVED):]]
     return _rows(BLOCK, [row]).combine_chunks().to_batches()[0]
 
 
@@ -89,11 +106,14 @@ def _in_blocks(size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Re
 
 
 def _requests(block: int, keys: np.ndarray, figures: np.ndarray, parts: int) -> list[list]:
-    """A row for every part of the key range; ``keys`` are sorted, ``figures`` has a column for each."""
+    """A row for every part of the key range, with the steps from key to key.
+
+    ``keys`` are sorted, ``figures`` has a column for each.
+    """
     part = ((keys >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
     ends = np.searchsorted(part, np.arange(parts + 1, dtype=np.uint64))
     return [
-        [i, block, keys[a:b], np.ascontiguousarray(figures[:, a:b], dtype=np.int64)]
+        [i, block, np.diff(keys[a:b], prepend=np.uint64(0)), np.ascontiguousarray(figures[:, a:b], dtype=np.int64)]
         for i, (a, b) in enumerate(zip(ends[:-1], ends[1:])) if a < b
     ]
 
@@ -101,13 +121,13 @@ def _requests(block: int, keys: np.ndarray, figures: np.ndarray, parts: int) ->
 def _summed(asked: pa.Table) -> pa.Table:
     """Each key's figures over all blocks, and a 1 for the one block that is to speak for the key."""
     asked = asked.sort_by("block")
-    keys = [_numbers(k, np.uint64) for k in asked["keys"]]
+    keys = [np.cumsum(_numbers(k, np.uint64)) for k in asked["keys"]]
     figures = np.concatenate([_numbers(f).reshape(-1, len(k)) for f, k in zip(asked["figures"], keys)], axis=1)
-    _, first, place = np.unique(np.concatenate(keys), return_index=True, return_inverse=True)
+    _, somewhere, place = _distinct(np.concatenate(keys))
     # Counts stay below 2**53, so sums of floats are exact.
     totals = [np.bincount(place, weights=f).astype(np.int64)[place] for f in figures]
     speaks = np.zeros(len(place), dtype=np.int64)
-    speaks[first] = 1
+    speaks[somewhere] = 1
     ends = np.cumsum([0, *map(len, keys)])
     replies = np.stack([*totals, speaks])
     rows = [[p, b, np.ascontiguousarray(replies[:, x:y])] for p, b, x, y in zip(asked["part"].to_pylist(), asked["block"].to_pylist(), ends[:-1], ends[1:])]
@@ -120,13 +140,12 @@ def _reply(replies: pa.Table, figures: int) -> np.ndarray:
 
 
 def _pairs(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The block's words, each token's context, and its distinct pairs: keys, first places, numbers."""
+    """The block's words, each token's context, and its distinct pairs as ``_distinct`` gives them."""
     words, tokens, lengths = _numbers(row["words"], np.uint64), _numbers(row["tokens"], np.int32), _numbers(row["length"])
     context = np.empty_like(tokens)
     context[1:] = tokens[:-1]
     context[np.cumsum(lengths) - lengths] = START
-    keys, first, place = np.unique(mix(words[context] * _PAIR + words[tokens]), return_index=True, return_inverse=True)
-    return words, context, keys, first, place
+    return words, context, *_distinct(mix(words[context] * _PAIR + words[tokens]))
 
 
 def _only(table: pa.Table) -> dict:
@@ -159,11 +178,11 @@ def _ask_counts(parts: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.
 def _counted(blocks: pa.Table, replies: pa.Table) -> pa.Table:
     """Blocks with the corpus counts of their words and pairs, and the pairs they speak for."""
     row = _only(blocks)
-    words, context, pairs, first, _ = _pairs(row)
+    words, context, pairs, somewhere, _ = _pairs(row)
     counts = np.empty((2, len(words) + len(pairs)), dtype=np.int64)
     counts[:, np.argsort(np.concatenate([words, pairs]), kind="stable")] = _reply(replies, 1)
     (word_counts, pair_counts), (speaks_word, speaks_pair) = (np.split(c, [len(words)]) for c in counts)
-    u, w = context[first], _numbers(row["tokens"], np.int32)[first]
+    u, w = context[somewhere], _numbers(row["tokens"], np.int32)[somewhere]
     mine = (speaks_pair == 1) & (pair_counts > 0)
     many, one = mine & (pair_counts > 1), mine & (pair_counts == 1)
     # Pairs seen once always take one table.
@@ -246,10 +265,10 @@ def _sweep(sweep: int, parts: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
 def _scored(blocks: pa.Table, replies: pa.Table) -> pa.Table:
     """Every text's log10 probability, averaged over the sweeps kept."""
     row = _only(blocks)
-    words, context, pairs, first, place = _pairs(row)
+    words, context, pairs, somewhere, place = _pairs(row)
     tokens, lengths = _numbers(row["tokens"], np.int32), _numbers(row["length"])
     counts, customers = _numbers(row["word_counts"]), _numbers(row["pair_counts"], np.int32)
-    u, w = context[first], tokens[first]
+    u, w = context[somewhere], tokens[somewhere]
     sweeps = replies["sweep"].to_numpy()
     states = [_State(_reply(replies.filter(pa.array(sweeps == s)), 2)) for s in range(BURN_IN, BURN_IN + SAMPLES + 1)]
     chance = np.zeros(len(pairs))
@@ -313,8 +332,10 @@ def score_texts(docs: DataFrame, learned: str = "learned", block_words: int = BL
 
     counts = saved(told(blocks.mapInArrow(_ask_counts(parts), REQUEST)), "counts")
     counted = saved(with_replies(blocks, counts, _counted, COUNTED), "counted")
+    for name in ("blocks", "counts"):
+        remove_folder(spark, f"{folder}/{name}")
     seats = counted.select("block", "words", "contexts", "followers", "customers", "once")
-    state, kept = counts.limit(0), None
+    state, kept = spark.createDataFrame([], REPLY), None
     for sweep in range(BURN_IN + SAMPLES + 1):
         state = saved(told(with_replies(seats, state, _sweep(sweep, parts), REQUEST)), f"sweep-{sweep}")
         if sweep >= BURN_IN:
