@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelstats.llm.collocations import collocations
 from reelstats.llm.decontaminate import benchmark_leaks
 from reelstats.llm.jaccard_join import similar_text_groups
 from reelstats.llm.language_id import fit_languages, predict_language
@@ -72,3 +73,8 @@ def text_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _table(spark, data_dir, "documents").select("doc_id", "text", (~held_out).alias("learned"))
     scores = score_texts(docs)
     return scores.select("doc_id", (~F.col("learned")).alias("held_out"), *scores.columns[2:])
+
+
+def common_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's phrases whose words belong together most."""
+    return collocations(_table(spark, data_dir, "documents"))

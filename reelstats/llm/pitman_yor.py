@@ -4,11 +4,8 @@ Every word is a restaurant in which the words that follow it are seated; a new t
 sends one customer to the restaurant that all of them share.  Gibbs sweeps draw how many
 tables each following word takes, and a text's probability averages over several sweeps.
 
-A block holds the texts of part of a task, as word numbers.  What a block needs to know
-about the whole corpus it asks for by key: each key's figures are summed over all blocks
-and sent back to those that asked.  So a word or pair that is everywhere costs one row a
-block, and no task ever holds the model.  Arrays of numbers travel as bytes, their first
-bytes together, then the second ones and so on: the upper ones are mostly zero and compress.
+A block holds the texts of part of a task, as word numbers.  What it needs to know about
+the whole corpus comes from ``exchange``.
 """
 
 from __future__ import annotations
@@ -21,7 +18,20 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelstats.llm.disk import finished_shuffles_removed, remove_folder
+from reelstats.llm.disk import remove_folder
+from reelstats.llm.exchange import (
+    REPLY,
+    REQUEST,
+    distinct,
+    numbers,
+    only_row,
+    reply,
+    requests,
+    rows_table,
+    saved,
+    totals,
+    with_replies,
+)
 from reelstats.llm.words import mix, text_blocks, word_hashes
 from reelstats.workspace import new_run_dir
 
@@ -39,48 +49,15 @@ _PAIR = np.uint64(0xD6E8FEB86659FD93)
 
 BLOCK = "block long, doc_id array<long>, learned array<boolean>, length binary, words binary, tokens binary"
 COUNTED = BLOCK + ", word_counts binary, pair_counts binary, contexts binary, followers binary, customers binary, once binary"
-REQUEST = "part int, block long, keys binary, figures binary"
-REPLY = "part int, block long, figures binary"
-
-
-def _packed(numbers: np.ndarray) -> bytes:
-    return numbers.reshape(-1).view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes()
-
-
-def _numbers(value: pa.Scalar, dtype: type = np.int64) -> np.ndarray:
-    size = np.dtype(dtype).itemsize
-    return np.frombuffer(value.as_py(), dtype=np.uint8).reshape(size, -1).T.copy().view(dtype).reshape(-1)
-
-
-def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct keys in order, a place where each occurs, and the number of the key at every place."""
-    order = np.argsort(keys)
-    keys = keys[order]
-    new = np.ones(len(keys), dtype=bool)
-    new[1:] = keys[1:] != keys[:-1]
-    number = np.empty(len(keys), dtype=np.int32)
-    number[order] = np.cumsum(new) - 1
-    return keys[new], order[new], number
-
-
-def _rows(schema: str, rows: list[list]) -> pa.Table:
-    kinds = {"int": pa.int32(), "long": pa.int64(), "double": pa.float64(), "boolean": pa.bool_(), "binary": pa.binary(),
-             "array<long>": pa.list_(pa.int64()), "array<boolean>": pa.list_(pa.bool_())}
-    names, types = zip(*(c.split() for c in schema.split(", ")))
-    columns = list(zip(*rows)) or [()] * len(names)
-    return pa.table({
-        n: pa.array([_packed(v) if isinstance(v, np.ndarray) else v for v in c], kinds[t])
-        for n, t, c in zip(names, types, columns)
-    })
 
 
 def _block(number: int, parts: list[tuple]) -> pa.RecordBatch:
     """Texts as numbers of the block's distinct words."""
     ids, learned, lengths, hashes = zip(*parts)
-    words, _, tokens = _distinct(np.concatenate([RESERVED, *hashes]))
+    words, _, tokens = distinct(np.concatenate([RESERVED, *hashes]))
     ids, learned = (pa.concat_arrays(x).to_pylist() for x in (ids, learned))
     row = [number, ids, learned, np.concatenate(lengths), words, tokens[len(RESERVED):]]
-    return _rows(BLOCK, [row]).combine_chunks().to_batches()[0]
+    return rows_table(BLOCK, [row]).combine_chunks().to_batches()[0]
 
 
 def _in_blocks(size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -105,84 +82,46 @@ def _in_blocks(size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Re
     return blocks
 
 
-def _requests(block: int, keys: np.ndarray, figures: np.ndarray, parts: int) -> list[list]:
-    """A row for every part of the key range, with the steps from key to key.
-
-    ``keys`` are sorted, ``figures`` has a column for each.
-    """
-    part = ((keys >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
-    ends = np.searchsorted(part, np.arange(parts + 1, dtype=np.uint64))
-    return [
-        [i, block, np.diff(keys[a:b], prepend=np.uint64(0)), np.ascontiguousarray(figures[:, a:b], dtype=np.int64)]
-        for i, (a, b) in enumerate(zip(ends[:-1], ends[1:])) if a < b
-    ]
-
-
-def _summed(asked: pa.Table) -> pa.Table:
-    """Each key's figures over all blocks, and a 1 for the one block that is to speak for the key."""
-    asked = asked.sort_by("block")
-    keys = [np.cumsum(_numbers(k, np.uint64)) for k in asked["keys"]]
-    figures = np.concatenate([_numbers(f).reshape(-1, len(k)) for f, k in zip(asked["figures"], keys)], axis=1)
-    _, somewhere, place = _distinct(np.concatenate(keys))
-    # Counts stay below 2**53, so sums of floats are exact.
-    totals = [np.bincount(place, weights=f).astype(np.int64)[place] for f in figures]
-    speaks = np.zeros(len(place), dtype=np.int64)
-    speaks[somewhere] = 1
-    ends = np.cumsum([0, *map(len, keys)])
-    replies = np.stack([*totals, speaks])
-    rows = [[p, b, np.ascontiguousarray(replies[:, x:y])] for p, b, x, y in zip(asked["part"].to_pylist(), asked["block"].to_pylist(), ends[:-1], ends[1:])]
-    return _rows(REPLY, rows)
-
-
-def _reply(replies: pa.Table, figures: int) -> np.ndarray:
-    """What a block was told, a column for each of its keys in their order."""
-    return np.concatenate([_numbers(f).reshape(figures + 1, -1) for f in replies.sort_by("part")["figures"]], axis=1)
-
-
 def _pairs(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The block's words, each token's context, and its distinct pairs as ``_distinct`` gives them."""
-    words, tokens, lengths = _numbers(row["words"], np.uint64), _numbers(row["tokens"], np.int32), _numbers(row["length"])
+    """The block's words, each token's context, and its distinct pairs as ``distinct`` gives them."""
+    words, tokens, lengths = numbers(row["words"], np.uint64), numbers(row["tokens"], np.int32), numbers(row["length"])
     context = np.empty_like(tokens)
     context[1:] = tokens[:-1]
     context[np.cumsum(lengths) - lengths] = START
-    return words, context, *_distinct(mix(words[context] * _PAIR + words[tokens]))
-
-
-def _only(table: pa.Table) -> dict:
-    return {name: table[name][0] for name in table.column_names}
+    return words, context, *distinct(mix(words[context] * _PAIR + words[tokens]))
 
 
 def _learned(row: dict) -> np.ndarray:
     learned = np.array(row["learned"].as_py(), dtype=bool)
-    return np.repeat(learned, _numbers(row["length"]))
+    return np.repeat(learned, numbers(row["length"]))
 
 
 def _ask_counts(parts: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
-                row = _only(pa.table(batch.slice(i, 1)))
+                row = only_row(pa.table(batch.slice(i, 1)))
                 words, _, pairs, _, place = _pairs(row)
                 learned = _learned(row)
-                counts = np.bincount(_numbers(row["tokens"], np.int32)[learned], minlength=len(words))
+                counts = np.bincount(numbers(row["tokens"], np.int32)[learned], minlength=len(words))
                 counts[START], counts[TOTALS] = sum(row["learned"].as_py()), learned.sum()
                 keys = np.concatenate([words, pairs])
                 order = np.argsort(keys, kind="stable")
                 counts = np.concatenate([counts, np.bincount(place[learned], minlength=len(pairs))])
-                for request in _requests(row["block"].as_py(), keys[order], counts[order][None], parts):
-                    yield from _rows(REQUEST, [request]).to_batches()
+                for request in requests(row["block"].as_py(), keys[order], counts[order][None], parts):
+                    yield from rows_table(REQUEST, [request]).to_batches()
 
     return ask
 
 
 def _counted(blocks: pa.Table, replies: pa.Table) -> pa.Table:
     """Blocks with the corpus counts of their words and pairs, and the pairs they speak for."""
-    row = _only(blocks)
+    row = only_row(blocks)
     words, context, pairs, somewhere, _ = _pairs(row)
     counts = np.empty((2, len(words) + len(pairs)), dtype=np.int64)
-    counts[:, np.argsort(np.concatenate([words, pairs]), kind="stable")] = _reply(replies, 1)
+    counts[:, np.argsort(np.concatenate([words, pairs]), kind="stable")] = reply(replies, 1)
     (word_counts, pair_counts), (speaks_word, speaks_pair) = (np.split(c, [len(words)]) for c in counts)
-    u, w = context[somewhere], _numbers(row["tokens"], np.int32)[somewhere]
+    u, w = context[somewhere], numbers(row["tokens"], np.int32)[somewhere]
     mine = (speaks_pair == 1) & (pair_counts > 0)
     many, one = mine & (pair_counts > 1), mine & (pair_counts == 1)
     # Pairs seen once always take one table.
@@ -191,7 +130,7 @@ def _counted(blocks: pa.Table, replies: pa.Table) -> pa.Table:
     once[:, PAIRS_SEEN] = one.sum(), (mine & (pair_counts == 2)).sum()
     once[:, WORDS_SEEN] = (real & (word_counts > 0)).sum(), one.sum()
     more = [word_counts, pair_counts.astype(np.int32), u[many], w[many], pair_counts[many], once]
-    return _rows(COUNTED, [[*(v.as_py() for v in row.values()), *more]])
+    return rows_table(COUNTED, [[*(v.as_py() for v in row.values()), *more]])
 
 
 def _uniform(keys: np.ndarray, sweep: int, draw: int) -> np.ndarray:
@@ -245,32 +184,32 @@ class _State:
 
 def _sweep(sweep: int, parts: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
     def draw(blocks: pa.Table, replies: pa.Table) -> pa.Table:
-        row = _only(blocks)
-        words = _numbers(row["words"], np.uint64)
-        u, w = _numbers(row["contexts"], np.int32), _numbers(row["followers"], np.int32)
+        row = only_row(blocks)
+        words = numbers(row["words"], np.uint64)
+        u, w = numbers(row["contexts"], np.int32), numbers(row["followers"], np.int32)
         tables = np.ones(len(u), dtype=np.int64)
         if sweep:
-            state = _State(_reply(replies, 2))
-            tables = seat(mix(words[u] * _PAIR + words[w]), _numbers(row["customers"]), state.opening(u, w), state.discount, sweep)
-        figures = _numbers(row["once"]).reshape(2, -1).copy()
+            state = _State(reply(replies, 2))
+            tables = seat(mix(words[u] * _PAIR + words[w]), numbers(row["customers"]), state.opening(u, w), state.discount, sweep)
+        figures = numbers(row["once"]).reshape(2, -1).copy()
         all_once, figures[1, WORDS_SEEN] = figures[1, WORDS_SEEN], 0
         for figure, words_of in zip(figures, (u, w)):
             figure += np.bincount(words_of, weights=tables, minlength=len(words)).astype(np.int64)
         figures[1, TOTALS] = all_once + tables.sum()
-        return _rows(REQUEST, _requests(row["block"].as_py(), words, figures, parts))
+        return rows_table(REQUEST, requests(row["block"].as_py(), words, figures, parts))
 
     return draw
 
 
 def _scored(blocks: pa.Table, replies: pa.Table) -> pa.Table:
     """Every text's log10 probability, averaged over the sweeps kept."""
-    row = _only(blocks)
+    row = only_row(blocks)
     words, context, pairs, somewhere, place = _pairs(row)
-    tokens, lengths = _numbers(row["tokens"], np.int32), _numbers(row["length"])
-    counts, customers = _numbers(row["word_counts"]), _numbers(row["pair_counts"], np.int32)
+    tokens, lengths = numbers(row["tokens"], np.int32), numbers(row["length"])
+    counts, customers = numbers(row["word_counts"]), numbers(row["pair_counts"], np.int32)
     u, w = context[somewhere], tokens[somewhere]
     sweeps = replies["sweep"].to_numpy()
-    states = [_State(_reply(replies.filter(pa.array(sweeps == s)), 2)) for s in range(BURN_IN, BURN_IN + SAMPLES + 1)]
+    states = [_State(reply(replies.filter(pa.array(sweeps == s)), 2)) for s in range(BURN_IN, BURN_IN + SAMPLES + 1)]
     chance = np.zeros(len(pairs))
     many = np.flatnonzero(customers > 1)
     for sweep, (before, state) in enumerate(zip(states, states[1:]), BURN_IN + 1):
@@ -281,8 +220,8 @@ def _scored(blocks: pa.Table, replies: pa.Table) -> pa.Table:
         chance += np.where(counts[u] > 0, known, state.shared(w)) / SAMPLES
     text = np.repeat(np.arange(len(lengths)), lengths)
     by_text = lambda values: np.bincount(text, weights=values, minlength=len(lengths))
-    total, distinct = int(counts[TOTALS]), int(states[0].words)
-    base = np.log10((counts[tokens] + 1) / (total + distinct + 1))
+    total, vocabulary = int(counts[TOTALS]), int(states[0].words)
+    base = np.log10((counts[tokens] + 1) / (total + vocabulary + 1))
     return pa.table({
         "doc_id": pa.array(row["doc_id"].as_py(), pa.int64()),
         "learned": pa.array(row["learned"].as_py(), pa.bool_()),
@@ -310,34 +249,21 @@ def score_texts(docs: DataFrame, learned: str = "learned", block_words: int = BL
     """
     spark = docs.sparkSession
     folder = new_run_dir(spark, "pitman-yor")
-
-    def saved(rows: DataFrame, name: str) -> DataFrame:
-        with finished_shuffles_removed(spark):
-            rows.write.option("compression", "zstd").parquet(f"{folder}/{name}")
-        return spark.read.parquet(f"{folder}/{name}")
-
     texts = docs.select(
         F.col("doc_id").cast("long").alias("doc_id"),
         F.coalesce(F.col(learned), F.lit(False)).alias("learned"),
         F.col("text").cast("string").alias("text"),
     )
-    blocks = saved(texts.mapInArrow(_in_blocks(block_words), BLOCK), "blocks")
+    blocks = saved(texts.mapInArrow(_in_blocks(block_words), BLOCK), f"{folder}/blocks")
     parts = max(blocks.count(), 1)
-
-    def told(requests: DataFrame) -> DataFrame:
-        return requests.groupBy("part").applyInArrow(_summed, REPLY)
-
-    def with_replies(rows: DataFrame, replies: DataFrame, work: Callable, schema: str) -> DataFrame:
-        return rows.groupBy("block").cogroup(replies.groupBy("block")).applyInArrow(work, schema)
-
-    counts = saved(told(blocks.mapInArrow(_ask_counts(parts), REQUEST)), "counts")
-    counted = saved(with_replies(blocks, counts, _counted, COUNTED), "counted")
+    counts = saved(totals(blocks.mapInArrow(_ask_counts(parts), REQUEST)), f"{folder}/counts")
+    counted = saved(with_replies(blocks, counts, _counted, COUNTED), f"{folder}/counted")
     for name in ("blocks", "counts"):
         remove_folder(spark, f"{folder}/{name}")
     seats = counted.select("block", "words", "contexts", "followers", "customers", "once")
     state, kept = spark.createDataFrame([], REPLY), None
     for sweep in range(BURN_IN + SAMPLES + 1):
-        state = saved(told(with_replies(seats, state, _sweep(sweep, parts), REQUEST)), f"sweep-{sweep}")
+        state = saved(totals(with_replies(seats, state, _sweep(sweep, parts), REQUEST)), f"{folder}/sweep-{sweep}")
         if sweep >= BURN_IN:
             named = state.withColumn("sweep", F.lit(sweep))
             kept = named if kept is None else kept.union(named)

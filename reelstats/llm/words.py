@@ -20,8 +20,8 @@ BLOCK_BYTES = 500_000
 _BASE = 0x9E3779B97F4A7C15
 _STEP = 0xD6E8FEB86659FD93
 _BYTE_VALUES = np.random.default_rng(20240229).integers(1, 2**63, 256, dtype=np.uint64)
-_LOWER = np.arange(256, dtype=np.uint8)
-_LOWER[65:91] += 32
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[65:91] += 32
 
 #: Bytes between words: the space and the ASCII control characters tab to carriage return.
 WHITE_SPACE = np.zeros(256, dtype=bool)
@@ -72,12 +72,10 @@ def text_blocks(
         first = last
 
 
-def word_hashes(
-    data: np.ndarray, offsets: np.ndarray, between: np.ndarray = WHITE_SPACE
-) -> tuple[np.ndarray, np.ndarray]:
-    """Text number and 64-bit hash of every word, in order; A-Z count as a-z."""
+def word_spans(data: np.ndarray, offsets: np.ndarray, between: np.ndarray = WHITE_SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """Where every word starts and where it ends, in order; no word reaches into the next text."""
     if not len(data):
-        return np.empty(0, dtype=np.int64), np.empty(0, dtype=np.uint64)
+        return np.empty(0, dtype=np.int64), np.empty(0, dtype=np.int64)
     inside = ~between[data]
     edges = offsets[:-1][offsets[:-1] < offsets[1:]]
     after = np.empty_like(inside)
@@ -87,14 +85,27 @@ def word_hashes(
     before = np.empty_like(inside)
     before[-1], before[:-1] = False, inside[1:]
     before[edges[edges > 0] - 1] = False
-    ends = np.flatnonzero(inside & ~before) + 1
+    return starts, np.flatnonzero(inside & ~before) + 1
+
+
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """64-bit hash of the bytes in every span; A-Z count as a-z."""
+    if not len(starts):
+        return np.empty(0, dtype=np.uint64)
     # Rounded up, so that blocks of about the same size share the tables of powers.
     up, down = _powers(-(-len(data) // BLOCK_BYTES) * BLOCK_BYTES)
     sums = np.empty(len(data) + 1, dtype=np.uint64)
     sums[0] = 0
-    np.cumsum(_BYTE_VALUES[_LOWER][data] * up[: len(data)], out=sums[1:])
-    hashes = mix((sums[ends] - sums[starts]) * down[starts])
-    return np.searchsorted(offsets, starts, side="right") - 1, hashes
+    np.cumsum(_BYTE_VALUES[LOWER][data] * up[: len(data)], out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * down[starts])
+
+
+def word_hashes(
+    data: np.ndarray, offsets: np.ndarray, between: np.ndarray = WHITE_SPACE
+) -> tuple[np.ndarray, np.ndarray]:
+    """Text number and 64-bit hash of every word, in order; A-Z count as a-z."""
+    starts, ends = word_spans(data, offsets, between)
+    return np.searchsorted(offsets, starts, side="right") - 1, span_hashes(data, starts, ends)
 
 
 def shingles(
