@@ -43,7 +43,7 @@ TOP = 2000
 #: Share, in percent, of a phrase's occurrences inside one longer phrase that makes it redundant.
 ABSORBED = 80
 #: Words in a block, about; a longer text is a block by itself.
-BLOCK_WORDS = 2_000_000
+BLOCK_WORDS = 1_000_000
 # The best phrases of a language are first sought in so many parts.
 SPREAD = 64
 
@@ -109,17 +109,27 @@ class _Depth:
     speaks: np.ndarray | None = None  # whether the block is to report the state
 
 
+def _distinct_words(keys: np.ndarray, numbered: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """What ``distinct`` gives for keys that are numbered already, sorting each key only once."""
+    place = np.full(numbered.max(initial=-1) + 1, -1)
+    place[numbered] = np.arange(len(keys))
+    present = np.flatnonzero(place >= 0)
+    places = place[present]
+    states, somewhere, place[present] = distinct(keys[places])
+    return states, places[somewhere], place[numbered]
+
+
 def _transducer(row: dict, replies: pa.Table, min_count: int) -> list[_Depth]:
     """The block's transducer as deep as weights are known, and one word deeper."""
     words, tokens = numbers(row["words"], np.uint64), numbers(row["tokens"], np.int32)
-    piece, hashes = numbers(row["piece"]), words[tokens]
+    piece, hashes, lang = numbers(row["piece"]), words[tokens], numbers(row["lang"], np.int32)
     roots = [int.from_bytes(hashlib.sha256(name.encode()).digest()[:8], "big") for name in row["langs"].as_py()]
-    keys = np.array(roots, dtype=np.uint64)[numbers(row["lang"], np.int32)]
+    keys = np.array(roots, dtype=np.uint64)[lang]
     at, depths = np.arange(len(tokens)), []
     while True:
         reached = np.zeros(len(tokens), dtype=np.uint64)
         reached[at] = mix(keys[at] * _STEP + hashes[at + len(depths)])
-        states, somewhere, number = distinct(reached[at])
+        states, somewhere, number = distinct(reached[at]) if depths else _distinct_words(reached, lang * np.int64(len(words)) + tokens)
         depth = _Depth(states, at[somewhere], np.bincount(number, minlength=len(states)), reached)
         depths.append(depth)
         known = replies.filter(pa.array(replies["depth"].to_numpy() == len(depths)))

@@ -5,6 +5,9 @@ key are summed with those of all other blocks and the totals sent back to the bl
 asked.  A key that is everywhere costs one entry a block, so none is too hot, and no task
 ever holds all keys.  Arrays of numbers travel as bytes, their first bytes together, then
 the second ones and so on: the upper ones are mostly zero and compress.
+
+Blocks and parts of the key range are as many as the input is large, so a part is never
+larger than a block.  Where executors have memory to spare, larger blocks mean fewer rows.
 """
 
 from __future__ import annotations
@@ -22,12 +25,15 @@ REPLY = "part int, block long, figures binary"
 
 
 def packed(array: np.ndarray) -> bytes:
-    return array.reshape(-1).view(np.uint8).reshape(-1, array.itemsize).T.tobytes()
+    """Numbers of 0 and more in as few bytes each as the largest needs, which the first byte tells."""
+    largest = int(array.max(initial=0))
+    size = next(s for s in (1, 2, 4, 8) if largest < 256**s)
+    return bytes([size]) + array.astype(f"u{size}").reshape(-1).view(np.uint8).reshape(-1, size).T.tobytes()
 
 
 def numbers(value: pa.Scalar, dtype: type = np.int64) -> np.ndarray:
-    size = np.dtype(dtype).itemsize
-    return np.frombuffer(value.as_py(), dtype=np.uint8).reshape(size, -1).T.copy().view(dtype).reshape(-1)
+    data = np.frombuffer(value.as_buffer(), dtype=np.uint8)
+    return data[1:].reshape(data[0], -1).T.copy().view(f"u{data[0]}").reshape(-1).astype(dtype, copy=False)
 
 
 def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -36,7 +36,7 @@ from reelstats.llm.words import mix, text_blocks, word_hashes
 from reelstats.workspace import new_run_dir
 
 #: Words in a block, about; a longer text is a block by itself.
-BLOCK_WORDS = 2_000_000
+BLOCK_WORDS = 1_000_000
 BURN_IN, SAMPLES = 1, 3
 STRENGTH = 1.0
 # Customers who are seated one by one; after them, those who join old tables are passed over together.
@@ -146,11 +146,12 @@ def seat(keys: np.ndarray, customers: np.ndarray, opening: np.ndarray, discount:
     customers of the pair, less the discount for each of its tables.
     """
     tables = np.ones(len(keys), dtype=np.int64)
+    more = np.arange(len(keys))
     for seated in range(1, ONE_BY_ONE):
-        more = np.flatnonzero(customers > seated)
+        more = more[customers[more] > seated]
         weight = opening[more]
         tables[more] += _uniform(keys[more], sweep, seated) * (weight + seated - discount * tables[more]) < weight
-    more = np.flatnonzero(customers > ONE_BY_ONE)
+    more = more[customers[more] > ONE_BY_ONE]
     seated = np.full(len(more), float(ONE_BY_ONE))
     draw = ONE_BY_ONE
     while len(more):
@@ -165,21 +166,20 @@ def seat(keys: np.ndarray, customers: np.ndarray, opening: np.ndarray, discount:
 
 
 class _State:
-    """What a sweep left: tables in each word's restaurant and customers it sent to the shared one."""
+    """What a sweep left, by word: tables in its restaurant, and its chance in the shared one."""
 
     def __init__(self, told: np.ndarray):
-        self.tables, self.sent = told[0].astype(float), told[1].astype(float)
         once, twice = told[:2, PAIRS_SEEN]
         self.discount = min(max(once / max(once + 2 * twice, 1), 0.05), 0.95)
-        self.words, self.all_sent = told[0, WORDS_SEEN], told[1, TOTALS]
-
-    def shared(self, w: np.ndarray) -> np.ndarray:
-        """Probability of words in the shared restaurant; all words never learned are one."""
+        self.words, sent = told[0, WORDS_SEEN], told[1]
+        # All words never learned are one.
         fresh = STRENGTH + self.discount * self.words
-        return np.where(self.sent[w] > 0, self.sent[w] - self.discount, fresh) / (STRENGTH + self.all_sent)
+        self.shared = np.where(sent > 0, sent - self.discount, fresh) / (STRENGTH + sent[TOTALS])
+        self.new_table = STRENGTH + self.discount * told[0]
 
     def opening(self, u: np.ndarray, w: np.ndarray) -> np.ndarray:
-        return (STRENGTH + self.discount * self.tables[u]) * self.shared(w)
+        """The weight with which a customer for ``w`` opens a table in restaurant ``u``."""
+        return self.new_table[u] * self.shared[w]
 
 
 def _sweep(sweep: int, parts: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
@@ -217,7 +217,7 @@ def _scored(blocks: pa.Table, replies: pa.Table) -> pa.Table:
         tables = seat(pairs[many], customers[many], before.opening(u[many], w[many]), before.discount, sweep)
         kept[many] = customers[many] - state.discount * tables
         known = (kept + state.opening(u, w)) / (STRENGTH + counts[u])
-        chance += np.where(counts[u] > 0, known, state.shared(w)) / SAMPLES
+        chance += np.where(counts[u] > 0, known, state.shared[w]) / SAMPLES
     text = np.repeat(np.arange(len(lengths)), lengths)
     by_text = lambda values: np.bincount(text, weights=values, minlength=len(lengths))
     total, vocabulary = int(counts[TOTALS]), int(states[0].words)
