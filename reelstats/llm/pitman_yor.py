@@ -48,7 +48,7 @@ RESERVED = np.arange(5, dtype=np.uint64)
 _PAIR = np.uint64(0xD6E8FEB86659FD93)
 
 BLOCK = "block long, doc_id array<long>, learned array<boolean>, length binary, words binary, tokens binary"
-COUNTED = BLOCK + ", word_counts binary, pair_counts binary, contexts binary, followers binary, customers binary, once binary"
+COUNTED = BLOCK + ", word_counts binary, pair_counts binary, contexts binary, followers binary, customers binary, once binary, busy binary"
 
 
 def _block(number: int, parts: list[tuple]) -> pa.RecordBatch:
@@ -129,7 +129,8 @@ def _counted(blocks: pa.Table, replies: pa.Table) -> pa.Table:
     real = (speaks_word == 1) & (np.arange(len(words)) >= END)
     once[:, PAIRS_SEEN] = one.sum(), (mine & (pair_counts == 2)).sum()
     once[:, WORDS_SEEN] = (real & (word_counts > 0)).sum(), one.sum()
-    more = [word_counts, pair_counts.astype(np.int32), u[many], w[many], pair_counts[many], once]
+    busy = pairs[pair_counts > ONE_BY_ONE]
+    more = [word_counts, pair_counts.astype(np.int32), u[many], w[many], pair_counts[many], once, busy]
     return rows_table(COUNTED, [[*(v.as_py() for v in row.values()), *more]])
 
 
@@ -166,10 +167,14 @@ def seat(keys: np.ndarray, customers: np.ndarray, opening: np.ndarray, discount:
 
 
 class _State:
-    """What a sweep left, by word: tables in its restaurant, and its chance in the shared one."""
-
-    def __init__(self, told: np.ndarray):
-        once, twice = told[:2, PAIRS_SEEN]
+    """What a sweep left: by word the tables in its restaurant and its chance in the shared one,
+    and the tables of the block's busy pairs."""
+
+    def __init__(self, replies: pa.Table, words: np.ndarray, busy: np.ndarray):
+        told = np.empty((2, len(words) + len(busy)), dtype=np.int64)
+        told[:, np.argsort(np.concatenate([words, busy]), kind="stable")] = reply(replies, 2)[:2]
+        told, self.busy_tables = told[:, : len(words)], told[0, len(words) :]
+        once, twice = told[:, PAIRS_SEEN]
         self.discount = min(max(once / max(once + 2 * twice, 1), 0.05), 0.95)
         self.words, sent = told[0, WORDS_SEEN], told[1]
         # All words never learned are one.
@@ -185,18 +190,23 @@ class _State:
 def _sweep(sweep: int, parts: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
     def draw(blocks: pa.Table, replies: pa.Table) -> pa.Table:
         row = only_row(blocks)
-        words = numbers(row["words"], np.uint64)
-        u, w = numbers(row["contexts"], np.int32), numbers(row["followers"], np.int32)
-        tables = np.ones(len(u), dtype=np.int64)
+        words, busy = numbers(row["words"], np.uint64), numbers(row["busy"], np.uint64)
+        u, w, customers = numbers(row["contexts"], np.int32), numbers(row["followers"], np.int32), numbers(row["customers"])
+        pairs, tables = mix(words[u] * _PAIR + words[w]), np.ones(len(u), dtype=np.int64)
         if sweep:
-            state = _State(reply(replies, 2))
-            tables = seat(mix(words[u] * _PAIR + words[w]), numbers(row["customers"]), state.opening(u, w), state.discount, sweep)
+            state = _State(replies, words, busy)
+            tables = seat(pairs, customers, state.opening(u, w), state.discount, sweep)
         figures = numbers(row["once"]).reshape(2, -1).copy()
         all_once, figures[1, WORDS_SEEN] = figures[1, WORDS_SEEN], 0
         for figure, words_of in zip(figures, (u, w)):
             figure += np.bincount(words_of, weights=tables, minlength=len(words)).astype(np.int64)
         figures[1, TOTALS] = all_once + tables.sum()
-        return rows_table(REQUEST, requests(row["block"].as_py(), words, figures, parts))
+        # Other blocks learn the tables of busy pairs from the one that drew them.
+        drawn, many = np.zeros((2, len(busy)), dtype=np.int64), customers > ONE_BY_ONE
+        drawn[0, np.searchsorted(busy, pairs[many])] = tables[many]
+        keys, figures = np.concatenate([words, busy]), np.concatenate([figures, drawn], axis=1)
+        order = np.argsort(keys, kind="stable")
+        return rows_table(REQUEST, requests(row["block"].as_py(), keys[order], figures[:, order], parts))
 
     return draw
 
@@ -209,13 +219,15 @@ def _scored(blocks: pa.Table, replies: pa.Table) -> pa.Table:
     counts, customers = numbers(row["word_counts"]), numbers(row["pair_counts"], np.int32)
     u, w = context[somewhere], tokens[somewhere]
     sweeps = replies["sweep"].to_numpy()
-    states = [_State(reply(replies.filter(pa.array(sweeps == s)), 2)) for s in range(BURN_IN, BURN_IN + SAMPLES + 1)]
+    of = lambda s: _State(replies.filter(pa.array(sweeps == s)), words, numbers(row["busy"], np.uint64))
+    states = [of(s) for s in range(BURN_IN, BURN_IN + SAMPLES + 1)]
     chance = np.zeros(len(pairs))
-    many = np.flatnonzero(customers > 1)
+    few, busy = np.flatnonzero((customers > 1) & (customers <= ONE_BY_ONE)), np.flatnonzero(customers > ONE_BY_ONE)
     for sweep, (before, state) in enumerate(zip(states, states[1:]), BURN_IN + 1):
         kept = customers - state.discount * (customers > 0)
-        tables = seat(pairs[many], customers[many], before.opening(u[many], w[many]), before.discount, sweep)
-        kept[many] = customers[many] - state.discount * tables
+        tables = seat(pairs[few], customers[few], before.opening(u[few], w[few]), before.discount, sweep)
+        kept[few] = customers[few] - state.discount * tables
+        kept[busy] = customers[busy] - state.discount * state.busy_tables
         known = (kept + state.opening(u, w)) / (STRENGTH + counts[u])
         chance += np.where(counts[u] > 0, known, state.shared[w]) / SAMPLES
     text = np.repeat(np.arange(len(lengths)), lengths)
@@ -260,7 +272,7 @@ def score_texts(docs: DataFrame, learned: str = "learned", block_words: int = BL
     counted = saved(with_replies(blocks, counts, _counted, COUNTED), f"{folder}/counted")
     for name in ("blocks", "counts"):
         remove_folder(spark, f"{folder}/{name}")
-    seats = counted.select("block", "words", "contexts", "followers", "customers", "once")
+    seats = counted.select("block", "words", "contexts", "followers", "customers", "once", "busy")
     state, kept = spark.createDataFrame([], REPLY), None
     for sweep in range(BURN_IN + SAMPLES + 1):
         state = saved(totals(with_replies(seats, state, _sweep(sweep, parts), REQUEST)), f"{folder}/sweep-{sweep}")
