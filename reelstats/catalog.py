@@ -6,7 +6,19 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelstats.plans import analytics, building_blocks, deliveries, feeds, movie_fans, quality, staged, top_movies
+from reelstats.plans import (
+    ages,
+    analytics,
+    building_blocks,
+    deliveries,
+    erasure,
+    feeds,
+    movie_fans,
+    quality,
+    recommendations,
+    staged,
+    top_movies,
+)
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -60,4 +72,9 @@ JOBS: dict[str, Job] = {
     "upsert_movies": feeds.upsert_movies_job,
     "merge_ratings_latest": feeds.merge_ratings_latest_job,
     "reconcile_deliveries": deliveries.reconcile_deliveries_job,
+    "recommend_movies": recommendations.recommend_movies_job,
+    "predict_ratings": recommendations.predict_ratings_job,
+    "also_liked_movies": recommendations.also_liked_movies_job,
+    "genre_ratings_by_age": ages.genre_ratings_by_age_job,
+    "erase_users": erasure.erase_users_job,
 }

@@ -10,8 +10,6 @@ result, so reruns change nothing.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,58 +19,41 @@ PROFILE_COLUMNS = ["user_id", "gender", "age", "occupation", "zip"]
 CATALOGUE_COLUMNS = ["movie_id", "title", "genres"]
 
 
-def _apply_updates(
-    current: DataFrame, updates: DataFrame, key: str, columns: Sequence[str]
-) -> DataFrame:
+def _apply_updates(current: DataFrame, updates: DataFrame, key: str) -> DataFrame:
     """Replace each key's current row by its last update, if it has one.
 
-    ``current`` holds one row per key.  ``updates`` carries arrived_at,
-    src_file and line_no; the update with the greatest (arrived_at, src_file,
-    line_no) wins, and any update beats the current row.
+    ``current`` holds one row per key.  ``updates`` has its columns and arrived_at; the
+    update with the greatest (arrived_at, src_file, line_no) wins, and any update beats the
+    current row.  The result has the columns of ``current``, so it can be merged into again.
     """
-    base = current.select(
-        *columns,
-        F.lit(0).alias("__from_feed"),
-        F.lit(None).cast("timestamp").alias("__arrived"),
-        F.lit(None).cast("string").alias("__file"),
-        F.lit(None).cast("bigint").alias("__line"),
-    )
-    newer = updates.select(
-        *columns,
-        F.lit(1).alias("__from_feed"),
-        F.col("arrived_at").alias("__arrived"),
-        F.col("src_file").alias("__file"),
-        F.col("line_no").alias("__line"),
-    )
-    order = ["__from_feed", "__arrived", "__file", "__line"]
-    payload = [c for c in columns if c != key]
-    return latest_by_key(base.unionByName(newer), key, order, payload).select(*columns)
+    base = current.select("*", F.lit(0).alias("__from_feed"), F.lit(None).cast("timestamp").alias("__arrived"))
+    newer = updates.select(*current.columns, F.lit(1).alias("__from_feed"), F.col("arrived_at").alias("__arrived"))
+    order = ["__from_feed", "__arrived", "src_file", "line_no"]
+    payload = [c for c in current.columns if c != key]
+    return latest_by_key(base.unionByName(newer), key, order, payload).select(*current.columns)
 
 
 def current_profiles(users: DataFrame) -> DataFrame:
-    """Each user's last profile row in file order, profile columns only."""
-    return latest_by_key(users, "user_id", ("src_file", "line_no"), PROFILE_COLUMNS[1:]).select(
-        *PROFILE_COLUMNS
-    )
+    """Each user's last profile row in file order, with all columns."""
+    return latest_by_key(users, "user_id", ("src_file", "line_no")).select(*users.columns)
 
 
 def upsert_profiles(current: DataFrame, updates: DataFrame) -> DataFrame:
-    """One current profile per user after applying delivered profile lines."""
-    return _apply_updates(current.select(*PROFILE_COLUMNS), updates, "user_id", PROFILE_COLUMNS)
+    """One current profile per user after applying delivered profile lines.
+
+    A delivered profile counts as written when it arrived.
+    """
+    return _apply_updates(current, updates.withColumn("updated_at", F.col("arrived_at")), "user_id")
 
 
 def current_catalogue(movies: DataFrame) -> DataFrame:
-    """Each movie's last catalogue row in file order."""
-    return latest_by_key(
-        movies, "movie_id", ("src_file", "line_no"), CATALOGUE_COLUMNS[1:]
-    ).select(*CATALOGUE_COLUMNS)
+    """Each movie's last catalogue row in file order, with all columns."""
+    return latest_by_key(movies, "movie_id", ("src_file", "line_no")).select(*movies.columns)
 
 
 def upsert_catalogue(current: DataFrame, updates: DataFrame) -> DataFrame:
     """One current catalogue entry per movie after applying delivered lines."""
-    return _apply_updates(
-        current.select(*CATALOGUE_COLUMNS), updates, "movie_id", CATALOGUE_COLUMNS
-    )
+    return _apply_updates(current, updates, "movie_id")
 
 
 def merge_latest_ratings(history: DataFrame, feed_ratings: DataFrame) -> DataFrame:

@@ -27,6 +27,8 @@ from reelstats.operators.feed import (
 )
 from reelstats.operators.lines import valid_rating_rows
 from reelstats.operators.merges import (
+    CATALOGUE_COLUMNS,
+    PROFILE_COLUMNS,
     current_catalogue,
     current_profiles,
     merge_latest_ratings,
@@ -109,23 +111,29 @@ def run_ingest_ratings(
 def run_upsert_users(
     users: DataFrame, feed: DataFrame, table_path: str, quarantine_path: str
 ) -> DataFrame:
-    """Write the merged profile table and the quarantined users lines."""
+    """Write the merged profile table and the quarantined users lines; return the profiles.
+
+    The saved table has the columns of ``users``, so the next run can start from it.
+    """
     updates, rejected = profile_updates(feed)
     merged = upsert_profiles(current_profiles(users), updates)
     rejected.write.mode("errorifexists").parquet(quarantine_path)
     merged.write.mode("errorifexists").parquet(table_path)
-    return merged.sparkSession.read.parquet(table_path)
+    return merged.sparkSession.read.parquet(table_path).select(*PROFILE_COLUMNS)
 
 
 def run_upsert_movies(
     movies: DataFrame, feed: DataFrame, table_path: str, quarantine_path: str
 ) -> DataFrame:
-    """Write the merged catalogue and the quarantined movies lines."""
+    """Write the merged catalogue and the quarantined movies lines; return the catalogue.
+
+    The saved table has the columns of ``movies``, so the next run can start from it.
+    """
     updates, rejected = catalogue_updates(feed)
     merged = upsert_catalogue(current_catalogue(movies), updates)
     rejected.write.mode("errorifexists").parquet(quarantine_path)
     merged.write.mode("errorifexists").parquet(table_path)
-    return merged.sparkSession.read.parquet(table_path)
+    return merged.sparkSession.read.parquet(table_path).select(*CATALOGUE_COLUMNS)
 
 
 def current_ratings(ratings: DataFrame, feed: DataFrame) -> DataFrame:

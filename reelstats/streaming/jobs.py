@@ -312,13 +312,16 @@ def daily_counts_stream(feed: DataFrame, out_dir: str, checkpoint_dir: str) -> N
     arrival date, is the stream's clock: after each batch the days whose
     allowance has passed by the latest arrival date are published to
     ``out_dir``/published (their late count can still grow afterwards).
+
+    Lines whose time gives no day are kept in ``out_dir``/quarantine, once each.
     """
     rows = with_fields(feed.where(F.col("feed") == F.lit("ratings"))).withColumn(
         "first_arrival", F.col("arrived_at")
     )
     classified = rows.withColumn("accepted", reason_expr().isNull())
     parsed = parse_accepted_ratings(classified, extra=("arrived_at",))
-    timed = parsed.select("*", *_day_columns()).where(F.col("event_day").isNotNull())
+    dated = parsed.select("*", *_day_columns())
+    timed = dated.where(F.col("event_day").isNotNull())
     lines = timed.select(
         F.lit("lines").alias("metric"), "event_day", "src_file", F.col("line_no").alias("k2")
     )
@@ -354,6 +357,15 @@ def daily_counts_stream(feed: DataFrame, out_dir: str, checkpoint_dir: str) -> N
 
     run_to_end(counters, handle, checkpoint_dir, output_mode="update")
 
+    undated = dated.where(F.col("event_day").isNull()).select(
+        "src_file", "line_no", "user_id", "movie_id", "rating", "ts", F.lit("no event day").alias("reason")
+    )
+    run_to_end(
+        undated.dropDuplicates(["src_file", "line_no"]),
+        lambda batch, batch_id: write_batch(batch, f"{out_dir}/quarantine", batch_id),
+        f"{checkpoint_dir.rstrip('/')}-quarantine",
+    )
+
 
 def daily_counts(
     spark: SparkSession, out_dir: str, as_of: str | None = None, closed_only: bool = False

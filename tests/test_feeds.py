@@ -5,11 +5,13 @@ from __future__ import annotations
 import os
 from datetime import datetime
 
-from reelstats.operators.feed import profile_updates
-from reelstats.operators.merges import upsert_profiles
+import pytest
+
+from reelstats.operators.latest import dedup_dimension, latest_titles
 from reelstats.plans import feeds
 from reelstats.plans.quality import run_validate_feed
 from reelstats.sources import tables
+from tests.compare import assert_same_rows
 
 
 def test_ingest_twice_appends_once(spark, sf001, scratch_dir):
@@ -27,14 +29,19 @@ def test_ingest_twice_appends_once(spark, sf001, scratch_dir):
     assert keys.distinct().count() == n_first
 
 
-def test_upsert_again_changes_nothing(spark, sf001, scratch_dir):
-    users = tables.load_users(spark, sf001)
-    feed = tables.load_feed_lines(spark, sf001)
-    merged = feeds.run_upsert_users(users, feed, os.path.join(scratch_dir, "u1"), os.path.join(scratch_dir, "q1"))
-    updates, _ = profile_updates(feed)
-    again = upsert_profiles(merged, updates)
-    assert sorted(map(tuple, again.collect())) == sorted(map(tuple, merged.collect()))
-    assert merged.select("user_id").distinct().count() == merged.count()
+@pytest.mark.parametrize(
+    "table, run, later_jobs",
+    [("users", feeds.run_upsert_users, dedup_dimension), ("movies", feeds.run_upsert_movies, latest_titles)],
+)
+def test_upsert_into_its_own_result_changes_nothing(spark, sf001, scratch_dir, table, run, later_jobs):
+    feed, before = tables.load_feed_lines(spark, sf001), tables.load_table(spark, sf001, table)
+    first = run(before, feed, os.path.join(scratch_dir, "t1"), os.path.join(scratch_dir, "q1"))
+    saved = spark.read.parquet(os.path.join(scratch_dir, "t1"))
+    assert saved.columns == before.columns
+    again = run(saved, feed, os.path.join(scratch_dir, "t2"), os.path.join(scratch_dir, "q2"))
+    assert_same_rows(again.collect(), first.collect())
+    assert_same_rows(spark.read.parquet(os.path.join(scratch_dir, "t2")).collect(), saved.collect())
+    assert later_jobs(saved).count() == saved.count() == first.select(first.columns[0]).distinct().count()
 
 
 def test_merge_latest_is_repeatable(spark, sf001, scratch_dir):

@@ -16,8 +16,13 @@ from tests.compare import assert_same_rows, duckdb_rows
 @pytest.fixture()
 def tiny_broadcast_limit(spark):
     spark.conf.set(BROADCAST_ROW_LIMIT_CONF, "10")
+    # Spark itself would broadcast tables as small as these, or join them in one task.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     yield
     spark.conf.unset(BROADCAST_ROW_LIMIT_CONF)
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
 
 
 def _skewed(spark, n=60000):

@@ -15,7 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelstats.operators.feed import accepted_ratings
-from reelstats.operators.merges import current_profiles, upsert_profiles
+from reelstats.operators.merges import PROFILE_COLUMNS, current_profiles, upsert_profiles
 from reelstats.operators.feed import profile_updates
 from reelstats.streaming import jobs
 from reelstats.streaming.tables import FEED_SCHEMA, feed_stream
@@ -153,7 +153,7 @@ def test_upsert_users_stream_matches_batch_merge(spark, feed_dirs):
     _run_twice(spark, landing, lambda s: jobs.upsert_users_stream(users, s, out, ckpt))
     got = sorted(tuple(r) for r in jobs.upserted_users(spark, out).collect())
     updates, _ = profile_updates(_all_rows(spark))
-    expected = sorted(tuple(r) for r in upsert_profiles(current_profiles(users), updates).collect())
+    expected = sorted(tuple(r) for r in upsert_profiles(current_profiles(users), updates).select(*PROFILE_COLUMNS).collect())
     assert got == expected
     assert ("1", "M", "25", "3", "11111") in got and ("3", "F", "18", None, None) in got
 
@@ -203,3 +203,15 @@ def test_users_stay_when_nothing_is_delivered(spark, feed_dirs):
     )
     jobs.upsert_users_stream(users, feed_stream(spark, f"{landing}/*"), out, ckpt)
     assert [r.user_id for r in jobs.upserted_users(spark, out).collect()] == ["1"]
+
+
+def test_lines_without_a_day_are_quarantined_once(spark, feed_dirs):
+    landing, out, ckpt = feed_dirs
+    odd = ["1::10::5::%d" % T0, "2::10::5", "3::10::5::99999999999999999", "4::10::x"]
+    deliveries = [("incoming/d9/ratings-1.dat", T0 + DAY + n, odd) for n in range(2)]
+    _land(spark, landing, deliveries[:1], 0)
+    jobs.daily_counts_stream(feed_stream(spark, f"{landing}/*"), out, ckpt)
+    _land(spark, landing, deliveries[1:], 1)
+    jobs.daily_counts_stream(feed_stream(spark, f"{landing}/*"), out, ckpt)
+    kept = jobs.read_batches(spark, f"{out}/quarantine", "src_file STRING, line_no BIGINT, user_id STRING, reason STRING")
+    assert sorted((r.line_no, r.user_id, r.reason) for r in kept.collect()) == [(2, "2", "no event day"), (3, "3", "no event day")]
