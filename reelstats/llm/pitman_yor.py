@@ -41,6 +41,8 @@ BURN_IN, SAMPLES = 1, 3
 STRENGTH = 1.0
 # Customers who are seated one by one; after them, those who join old tables are passed over together.
 ONE_BY_ONE = 16
+# Pairs of more customers than this are seated by one block, which tells the others.
+BUSY = 64
 
 # Keys that are no words: totals of the corpus, the context of a text's first word, and its end.
 PAIRS_SEEN, WORDS_SEEN, TOTALS, START, END = range(5)
@@ -129,7 +131,7 @@ def _counted(blocks: pa.Table, replies: pa.Table) -> pa.Table:
     real = (speaks_word == 1) & (np.arange(len(words)) >= END)
     once[:, PAIRS_SEEN] = one.sum(), (mine & (pair_counts == 2)).sum()
     once[:, WORDS_SEEN] = (real & (word_counts > 0)).sum(), one.sum()
-    busy = pairs[pair_counts > ONE_BY_ONE]
+    busy = pairs[pair_counts > BUSY]
     more = [word_counts, pair_counts.astype(np.int32), u[many], w[many], pair_counts[many], once, busy]
     return rows_table(COUNTED, [[*(v.as_py() for v in row.values()), *more]])
 
@@ -202,7 +204,7 @@ def _sweep(sweep: int, parts: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
             figure += np.bincount(words_of, weights=tables, minlength=len(words)).astype(np.int64)
         figures[1, TOTALS] = all_once + tables.sum()
         # Other blocks learn the tables of busy pairs from the one that drew them.
-        drawn, many = np.zeros((2, len(busy)), dtype=np.int64), customers > ONE_BY_ONE
+        drawn, many = np.zeros((2, len(busy)), dtype=np.int64), customers > BUSY
         drawn[0, np.searchsorted(busy, pairs[many])] = tables[many]
         keys, figures = np.concatenate([words, busy]), np.concatenate([figures, drawn], axis=1)
         order = np.argsort(keys, kind="stable")
@@ -219,10 +221,10 @@ def _scored(blocks: pa.Table, replies: pa.Table) -> pa.Table:
     counts, customers = numbers(row["word_counts"]), numbers(row["pair_counts"], np.int32)
     u, w = context[somewhere], tokens[somewhere]
     sweeps = replies["sweep"].to_numpy()
-    of = lambda s: _State(replies.filter(pa.array(sweeps == s)), words, numbers(row["busy"], np.uint64))
+    few, busy = np.flatnonzero((customers > 1) & (customers <= BUSY)), np.flatnonzero(customers > BUSY)
+    of = lambda s: _State(replies.filter(pa.array(sweeps == s)), words, pairs[busy])
     states = [of(s) for s in range(BURN_IN, BURN_IN + SAMPLES + 1)]
     chance = np.zeros(len(pairs))
-    few, busy = np.flatnonzero((customers > 1) & (customers <= ONE_BY_ONE)), np.flatnonzero(customers > ONE_BY_ONE)
     for sweep, (before, state) in enumerate(zip(states, states[1:]), BURN_IN + 1):
         kept = customers - state.discount * (customers > 0)
         tables = seat(pairs[few], customers[few], before.opening(u[few], w[few]), before.discount, sweep)
@@ -270,9 +272,12 @@ def score_texts(docs: DataFrame, learned: str = "learned", block_words: int = BL
     parts = max(blocks.count(), 1)
     counts = saved(totals(blocks.mapInArrow(_ask_counts(parts), REQUEST)), f"{folder}/counts")
     counted = saved(with_replies(blocks, counts, _counted, COUNTED), f"{folder}/counted")
-    for name in ("blocks", "counts"):
+    # What only the sweeps need is kept apart, so that it can go after them.
+    seating = ["contexts", "followers", "customers", "once", "busy"]
+    seats = saved(counted.select("block", "words", *seating), f"{folder}/seats")
+    scored = saved(counted.drop(*seating), f"{folder}/texts")
+    for name in ("blocks", "counts", "counted"):
         remove_folder(spark, f"{folder}/{name}")
-    seats = counted.select("block", "words", "contexts", "followers", "customers", "once", "busy")
     state, kept = spark.createDataFrame([], REPLY), None
     for sweep in range(BURN_IN + SAMPLES + 1):
         state = saved(totals(with_replies(seats, state, _sweep(sweep, parts), REQUEST)), f"{folder}/sweep-{sweep}")
@@ -280,4 +285,6 @@ def score_texts(docs: DataFrame, learned: str = "learned", block_words: int = BL
             named = state.withColumn("sweep", F.lit(sweep))
             kept = named if kept is None else kept.union(named)
     schema = "doc_id long, learned boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-    return with_replies(counted.drop("contexts", "followers", "customers", "once"), kept, _scored, schema)
+    for name in ("seats", *(f"sweep-{sweep}" for sweep in range(BURN_IN))):
+        remove_folder(spark, f"{folder}/{name}")
+    return with_replies(scored, kept, _scored, schema)
