@@ -3,8 +3,8 @@
 * distinct raters: HyperLogLog++ (``approx_count_distinct``).  Copies of a
   line add nothing to a HyperLogLog, so no de-duplication shuffle is needed.
 * median rating: Greenwald-Khanna quantile summary (``percentile_approx``).
-* popular movies: per-movie counts combined map-side, so each task ships one
-  partial count per movie it saw; the cut is a fraction of the total.
+* popular movies: a frequent-items summary, which keeps a fixed number of
+  candidates however many movies there are.
 
 All three are ordinary aggregate functions: Spark keeps one small buffer per
 movie and task and merges buffers after the shuffle.
@@ -15,13 +15,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelstats.workspace import ensure_checkpoint_dir
-
 # Relative standard deviation of the distinct-count sketch: 2^14 registers,
 # so a 5% error is five standard deviations away.
 DISTINCT_RSD = 0.01
 # Rank accuracy of the quantile summary: rank error at most n / 10000.
 QUANTILE_ACCURACY = 10000
+# Candidates tracked for each movie that can pass the cut; the error shrinks with their number.
+TRACKED_PER_WINNER = 100
 
 
 def approx_distinct_raters(valid_rows: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
@@ -40,13 +40,18 @@ def approx_median_rating(valid: DataFrame, accuracy: int = QUANTILE_ACCURACY) ->
 
 
 def popular_movies(lines: DataFrame, min_share: float = 0.01) -> DataFrame:
-    """Movies holding at least ``min_share`` of all lines, with their line counts.
+    """Movies holding at least ``min_share`` of all lines, with estimated line counts.
 
-    The per-movie counts (one small row per movie) are checkpointed once, so
-    the total (a scalar subquery over them) and the filter do not recompute
-    the counting pass; the threshold needs no join and no single-task window.
+    Estimates are off by at most a twentieth of the cut, and so is the cut: every movie with
+    ``min_share`` of the lines is there, none with less than nine tenths of it.  Each task
+    keeps ``TRACKED_PER_WINNER`` candidates for every movie that can pass, then the
+    summaries merge.
     """
-    ensure_checkpoint_dir(lines.sparkSession)
-    counts = lines.groupBy("movie_id").agg(F.count(F.lit(1)).alias("est_rows")).checkpoint(eager=True)
-    total = counts.agg(F.sum("est_rows")).scalar()
-    return counts.where(F.col("est_rows") >= total * F.lit(float(min_share)))
+    most = int(1.1 / min_share) + 1
+    summary = F.call_function("approx_top_k", F.col("movie_id"), F.lit(most), F.lit(most * TRACKED_PER_WINNER))
+    found = lines.where(F.col("movie_id").isNotNull()).agg(summary.alias("top"), F.count(F.lit(1)).alias("n"))
+    return (
+        found.select(F.explode("top").alias("top"), "n")
+        .where(F.col("top.count") >= F.col("n") * F.lit(0.95 * min_share))
+        .select(F.col("top.item").alias("movie_id"), F.col("top.count").alias("est_rows"))
+    )

@@ -177,7 +177,7 @@ def approx_median_rating_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_popular_movies_job(spark: SparkSession, data_dir: str, min_share: float = 0.01) -> DataFrame:
-    """Movies with at least one percent of all rating lines, with their counts."""
+    """Movies with at least one percent of all rating lines, with estimated counts."""
     lines = distinct_lines(
         tables.load_ratings(spark, data_dir).select("movie_id", "src_file", "line_no")
     ).where(F.col("movie_id").isNotNull())

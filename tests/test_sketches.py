@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from reelstats.functions import parse_rating
 from reelstats.operators.sampling import sample_lines
+from reelstats.operators.sketches import popular_movies
 from reelstats.plans import analytics
 from reelstats.sources import tables
 
@@ -63,6 +64,16 @@ def test_popular_movies_bounds(spark, sf001):
         assert abs(est - counts[movie]) <= 0.001 * total
 
 
+def test_popular_movies_among_very_many(spark):
+    # Far more movies than the summary tracks; 'a' and 'b' hold 2% and 1% of the lines, 'c' 0.8%.
+    n, held = 400_000, {"a": 8000, "b": 4000, "c": 3200}
+    rare = spark.range(n - sum(held.values())).select(F.concat(F.lit("m"), F.col("id") % 150_000).alias("movie_id"))
+    frequent = spark.createDataFrame(list(held.items()), "movie_id string, n int").select("movie_id", F.explode(F.sequence(F.lit(1), "n"))).select("movie_id")
+    got = {r.movie_id: r.est_rows for r in popular_movies(rare.unionAll(frequent).repartition(7)).collect()}
+    assert got.keys() == {"a", "b"} and all(abs(got[m] - held[m]) <= 0.0005 * n for m in got)
+    assert popular_movies(rare.limit(0)).count() == 0
+
+
 def test_sample_is_reproducible_uniform_and_whole_lines(spark, sf001):
     ratings = tables.load_ratings(spark, sf001)
     first = analytics.sample_ratings_job(spark, sf001, 0.01, seed=7)
