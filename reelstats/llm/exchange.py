@@ -72,7 +72,7 @@ def requests(block: int, keys: np.ndarray, figures: np.ndarray, parts: int) -> l
     ]
 
 
-def _summed(asked: pa.Table) -> pa.Table:
+def _summed(asked: pa.Table, speaker: bool) -> pa.Table:
     """Each key's figures over all blocks, and a 1 for the one block that is to speak for the key."""
     asked = asked.sort_by("block")
     keys = [np.cumsum(numbers(k, np.uint64)) for k in asked["keys"]]
@@ -83,23 +83,23 @@ def _summed(asked: pa.Table) -> pa.Table:
     speaks = np.zeros(len(place), dtype=np.int64)
     speaks[somewhere] = 1
     ends = np.cumsum([0, *map(len, keys)])
-    replies = np.stack([*sums, speaks])
+    replies = np.stack([*sums, speaks] if speaker else sums)
     rows = [[p, b, np.ascontiguousarray(replies[:, x:y])] for p, b, x, y in zip(asked["part"].to_pylist(), asked["block"].to_pylist(), ends[:-1], ends[1:])]
     return rows_table(REPLY, rows)
 
 
-def reply(replies: pa.Table, figures: int) -> np.ndarray:
+def reply(replies: pa.Table, figures: int, speaker: bool = True) -> np.ndarray:
     """What a block was told, a column for each of its keys in their order."""
-    return np.concatenate([numbers(f).reshape(figures + 1, -1) for f in replies.sort_by("part")["figures"]], axis=1)
+    return np.concatenate([numbers(f).reshape(figures + speaker, -1) for f in replies.sort_by("part")["figures"]], axis=1)
 
 
 def only_row(table: pa.Table) -> dict[str, pa.Scalar]:
     return {name: table[name][0] for name in table.column_names}
 
 
-def totals(asked: DataFrame) -> DataFrame:
-    """The replies to all requests."""
-    return asked.groupBy("part").applyInArrow(_summed, REPLY)
+def totals(asked: DataFrame, speaker: bool = True) -> DataFrame:
+    """The replies to all requests; ``speaker`` also names one block for every key."""
+    return asked.groupBy("part").applyInArrow(lambda table: _summed(table, speaker), REPLY)
 
 
 def with_replies(blocks: DataFrame, replies: DataFrame, work: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:

@@ -49,16 +49,25 @@ PAIRS_SEEN, WORDS_SEEN, TOTALS, START, END = range(5)
 RESERVED = np.arange(5, dtype=np.uint64)
 _PAIR = np.uint64(0xD6E8FEB86659FD93)
 
+# Words and busy pairs are saved as the steps from one sorted key to the next.
 BLOCK = "block long, doc_id array<long>, learned array<boolean>, length binary, words binary, tokens binary"
 COUNTED = BLOCK + ", word_counts binary, pair_counts binary, contexts binary, followers binary, customers binary, once binary, busy binary"
 
 
+def _steps(keys: np.ndarray) -> np.ndarray:
+    return np.diff(keys, prepend=np.uint64(0))
+
+
+def _keys(steps: pa.Scalar) -> np.ndarray:
+    return np.cumsum(numbers(steps, np.uint64), dtype=np.uint64)
+
+
 def _block(number: int, parts: list[tuple]) -> pa.RecordBatch:
     """Texts as numbers of the block's distinct words."""
     ids, learned, lengths, hashes = zip(*parts)
     words, _, tokens = distinct(np.concatenate([RESERVED, *hashes]))
     ids, learned = (pa.concat_arrays(x).to_pylist() for x in (ids, learned))
-    row = [number, ids, learned, np.concatenate(lengths), words, tokens[len(RESERVED):]]
+    row = [number, ids, learned, np.concatenate(lengths), _steps(words), tokens[len(RESERVED):]]
     return rows_table(BLOCK, [row]).combine_chunks().to_batches()[0]
 
 
@@ -86,7 +95,7 @@ def _in_blocks(size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Re
 
 def _pairs(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """The block's words, each token's context, and its distinct pairs as ``distinct`` gives them."""
-    words, tokens, lengths = numbers(row["words"], np.uint64), numbers(row["tokens"], np.int32), numbers(row["length"])
+    words, tokens, lengths = _keys(row["words"]), numbers(row["tokens"], np.int32), numbers(row["length"])
     context = np.empty_like(tokens)
     context[1:] = tokens[:-1]
     context[np.cumsum(lengths) - lengths] = START
@@ -132,7 +141,7 @@ def _counted(blocks: pa.Table, replies: pa.Table) -> pa.Table:
     once[:, PAIRS_SEEN] = one.sum(), (mine & (pair_counts == 2)).sum()
     once[:, WORDS_SEEN] = (real & (word_counts > 0)).sum(), one.sum()
     busy = pairs[pair_counts > BUSY]
-    more = [word_counts, pair_counts.astype(np.int32), u[many], w[many], pair_counts[many], once, busy]
+    more = [word_counts, pair_counts.astype(np.int32), u[many], w[many], pair_counts[many], once, _steps(busy)]
     return rows_table(COUNTED, [[*(v.as_py() for v in row.values()), *more]])
 
 
@@ -174,7 +183,7 @@ class _State:
 
     def __init__(self, replies: pa.Table, words: np.ndarray, busy: np.ndarray):
         told = np.empty((2, len(words) + len(busy)), dtype=np.int64)
-        told[:, np.argsort(np.concatenate([words, busy]), kind="stable")] = reply(replies, 2)[:2]
+        told[:, np.argsort(np.concatenate([words, busy]), kind="stable")] = reply(replies, 2, speaker=False)
         told, self.busy_tables = told[:, : len(words)], told[0, len(words) :]
         once, twice = told[:, PAIRS_SEEN]
         self.discount = min(max(once / max(once + 2 * twice, 1), 0.05), 0.95)
@@ -192,7 +201,7 @@ class _State:
 def _sweep(sweep: int, parts: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
     def draw(blocks: pa.Table, replies: pa.Table) -> pa.Table:
         row = only_row(blocks)
-        words, busy = numbers(row["words"], np.uint64), numbers(row["busy"], np.uint64)
+        words, busy = _keys(row["words"]), _keys(row["busy"])
         u, w, customers = numbers(row["contexts"], np.int32), numbers(row["followers"], np.int32), numbers(row["customers"])
         pairs, tables = mix(words[u] * _PAIR + words[w]), np.ones(len(u), dtype=np.int64)
         if sweep:
@@ -280,7 +289,7 @@ def score_texts(docs: DataFrame, learned: str = "learned", block_words: int = BL
         remove_folder(spark, f"{folder}/{name}")
     state, kept = spark.createDataFrame([], REPLY), None
     for sweep in range(BURN_IN + SAMPLES + 1):
-        state = saved(totals(with_replies(seats, state, _sweep(sweep, parts), REQUEST)), f"{folder}/sweep-{sweep}")
+        state = saved(totals(with_replies(seats, state, _sweep(sweep, parts), REQUEST), speaker=False), f"{folder}/sweep-{sweep}")
         if sweep >= BURN_IN:
             named = state.withColumn("sweep", F.lit(sweep))
             kept = named if kept is None else kept.union(named)
