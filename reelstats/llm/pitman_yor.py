@@ -281,12 +281,13 @@ def score_texts(docs: DataFrame, learned: str = "learned", block_words: int = BL
     parts = max(blocks.count(), 1)
     counts = saved(totals(blocks.mapInArrow(_ask_counts(parts), REQUEST)), f"{folder}/counts")
     counted = saved(with_replies(blocks, counts, _counted, COUNTED), f"{folder}/counted")
+    for name in ("blocks", "counts"):
+        remove_folder(spark, f"{folder}/{name}")
     # What only the sweeps need is kept apart, so that it can go after them.
     seating = ["contexts", "followers", "customers", "once", "busy"]
     seats = saved(counted.select("block", "words", *seating), f"{folder}/seats")
     scored = saved(counted.drop(*seating), f"{folder}/texts")
-    for name in ("blocks", "counts", "counted"):
-        remove_folder(spark, f"{folder}/{name}")
+    remove_folder(spark, f"{folder}/counted")
     state, kept = spark.createDataFrame([], REPLY), None
     for sweep in range(BURN_IN + SAMPLES + 1):
         state = saved(totals(with_replies(seats, state, _sweep(sweep, parts), REQUEST), speaker=False), f"{folder}/sweep-{sweep}")
