@@ -56,7 +56,8 @@ def _word_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ends = np.cumsum(np.bincount(doc, minlength=n))[:-1]
             rows = [np.unique(w).view(np.int64) for w in np.split(words, ends)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("grade").slice(first, n), pa.array(rows, pa.list_(pa.int64()))], ["grade", "words"]
+                [batch.column("key").slice(first, n), batch.column("grade").slice(first, n), pa.array(rows, pa.list_(pa.int64()))],
+                ["key", "grade", "words"],
             )
 
 
@@ -126,10 +127,13 @@ def fit_severity(graded: DataFrame, sample_rows: int = SAMPLE_ROWS) -> OrdinalMo
     same sample on every run.  Rows without text or grade are left out.  Without any
     graded text, or with one grade only, the model calls everything harmless.
     """
-    sample = graded.filter("text is not null and grade >= 0").select("text", F.col("grade").cast("int").alias("grade"))
-    sample = sample.orderBy(F.xxhash64("text", "grade")).limit(sample_rows)
+    known = graded.filter("text is not null and grade >= 0").withColumn("grade", F.col("grade").cast("int"))
     fitted = (
-        sample.mapInArrow(_word_rows, "grade int, words array<long>")
+        known.select(F.xxhash64("text", "grade").alias("key"), "grade", "text")
+        # Texts become word hashes where they are read; only those of the sample meet in one task.
+        .mapInArrow(_word_rows, "key long, grade int, words array<long>")
+        .orderBy("key")
+        .limit(sample_rows)
         .groupBy()
         .applyInPandas(_fit, "word long, weight double, threshold boolean")
         .toPandas()
