@@ -8,8 +8,10 @@ Everything runs in Spark's own functions.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass, field
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,19 +29,21 @@ class Layout:
     """How records with certain fields become turns.
 
     Either ``turns`` names a list whose items hold a role and a text, or ``fields`` lists
-    (role, field) pairs in the order they are spoken.  Fields named in ``optional`` give no
-    turn when null or empty.  ``roles`` renames the roles of a list.
+    (role, field) pairs in the order they are spoken.  Neighbouring fields of one role are one
+    turn, its parts set apart by an empty line; null and empty ones are left out there.
+    ``roles`` renames the roles of a list.  Records may also have the fields in ``ignored``, on
+    any level, whatever these hold.
     """
 
     turns: str = ""
     role: str = ""
     text: str = ""
     fields: tuple[tuple[str, str], ...] = ()
-    optional: tuple[str, ...] = ()
     roles: dict[str, str] = field(default_factory=dict)
+    ignored: tuple[str, ...] = ()
 
     def schemas(self) -> tuple[str, ...]:
-        """The field paths of matching records, as ``field_paths`` writes them."""
+        """The field paths of matching records without ignored fields, as ``field_paths`` writes them."""
         if self.turns:
             items = ", ".join(sorted((self.role, self.text)))
             return f"OBJECT<{self.turns}: ARRAY<OBJECT<{items}>>>", f"OBJECT<{self.turns}: ARRAY<VOID>>"
@@ -51,9 +55,11 @@ class Layout:
             kind = f"array<struct<`{self.role}`: string, `{self.text}`: string>>"
             items = F.try_variant_get(record, f"$.{self.turns}", kind)
             return F.transform(items, lambda t: _turn(self._renamed(t[self.role]), t[self.text]))
-        turns = F.array(*(_turn(F.lit(role), F.try_variant_get(record, f"$.{name}", "string")) for role, name in self.fields))
-        skipped = [role for role, name in self.fields if name in self.optional]
-        return F.filter(turns, lambda t: ~(t["role"].isin(skipped) & (t["text"] == ""))) if skipped else turns
+        turns = []
+        for role, fields in groupby(self.fields, key=lambda pair: pair[0]):
+            parts = [F.nullif(F.try_variant_get(record, f"$.{name}", "string"), F.lit("")) for _, name in fields]
+            turns.append(_turn(F.lit(role), F.concat_ws("\n\n", *parts)))
+        return F.array(*turns)
 
     def _renamed(self, role: Column) -> Column:
         renamed = role
@@ -66,17 +72,34 @@ def _turn(role: Column, text: Column) -> Column:
     return F.struct(F.coalesce(role, F.lit("")).alias("role"), F.coalesce(text, F.lit("")).alias("text"))
 
 
+# What records often say about themselves beside their turns.
+DETAILS = ("id", "name", "source", "metadata")
 LAYOUTS = (
-    Layout("messages", "role", "content"),
-    Layout("conversations", "from", "value", roles={"human": "user", "gpt": "assistant"}),
-    Layout(fields=(("user", "prompt"), ("assistant", "response"))),
-    Layout(fields=(("system", "instruction"), ("user", "input"), ("assistant", "output")), optional=("input",)),
+    Layout("messages", "role", "content", ignored=DETAILS),
+    Layout("conversations", "from", "value", roles={"human": "user", "gpt": "assistant"}, ignored=DETAILS),
+    Layout(fields=(("user", "prompt"), ("assistant", "response")), ignored=DETAILS),
+    Layout(fields=(("system", "system"), ("user", "prompt"), ("assistant", "response")), ignored=DETAILS),
+    Layout(fields=(("user", "instruction"), ("assistant", "output")), ignored=DETAILS),
+    Layout(fields=(("user", "instruction"), ("user", "input"), ("assistant", "output")), ignored=DETAILS),
 )
 
+# The type of a nested value, up to eight levels deep.
+_NESTED = r"[^<>]*+"
+for _ in range(8):
+    _NESTED = rf"(?:[^<>]|<{_NESTED}>)*+"
 
-def field_paths(record: Column) -> Column:
-    """The nested fields of a parsed record in ascending order, without their values' types."""
-    return F.regexp_replace(F.schema_of_variant(record), r": (?!OBJECT<|ARRAY<)\w+(\([0-9, ]*\))?", "")
+
+def field_paths(record: Column, ignored: Sequence[str] = ()) -> Column:
+    """The nested fields of a parsed record in ascending order, without their values' types.
+
+    Fields named in ``ignored`` are left out on every level, with all that is in them.
+    """
+    paths = F.regexp_replace(F.schema_of_variant(record), r": (?!OBJECT<|ARRAY<)\w+(\([0-9, ]*\))?", "")
+    if not ignored:
+        return paths
+    names = "|".join(map(re.escape, ignored))
+    paths = F.regexp_replace(paths, rf"(?<=<|, )(?:{names})(?:: (?:OBJECT|ARRAY)<{_NESTED}>)?(?:, |(?=>))", "")
+    return F.regexp_replace(paths, ", >", ">")
 
 
 def escape(text: Column) -> Column:
@@ -110,14 +133,16 @@ def format_chats(records: DataFrame, record_col: str = "record", layouts: Sequen
     Null roles and texts count as empty.  A record that isn't JSON has a null ``schema_id``;
     one whose fields no layout describes keeps its ``schema_id``, so that a layout can be
     added.  Both have null ``segments`` and ``formatted``.  An empty list of turns gives an
-    empty text.  All other columns and repeated rows stay.
+    empty text.  All other columns and repeated rows stay; columns of the three names above
+    are replaced.  An empty table gives an empty one.
     """
     parsed = records.withColumn("__record", F.try_parse_json(record_col)).withColumn(
         "schema_id", F.when(F.col("__record").isNotNull(), F.xxhash64(field_paths(F.col("__record"))))
     )
     turns = F.lit(None).cast("array<struct<role: string, text: string>>")
     for layout in layouts:
-        matches = F.col("schema_id").isin([F.xxhash64(F.lit(schema)) for schema in layout.schemas()])
+        schema_id = F.xxhash64(field_paths(F.col("__record"), layout.ignored))
+        matches = schema_id.isin([F.xxhash64(F.lit(schema)) for schema in layout.schemas()])
         turns = F.when(matches, layout.to_turns(F.col("__record"))).otherwise(turns)
     return (
         parsed.withColumn("__turns", turns)

@@ -4,7 +4,8 @@ Containment of a short item in a long text can't be read from one MinHash of the
 Items are therefore put into size bands, and for each band a text is cut into overlapping
 windows of a size that suits it, so that an item's passage always lies within one window.
 An item and a window that agree in any of 64 MinHash values are candidates, and the
-item's share of shingles found in the whole text decides.
+item's share of shingles found in the whole text decides.  Items with fewer words than a
+shingle are looked up among all runs of as many words.
 """
 
 from __future__ import annotations
@@ -17,12 +18,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelstats.llm.words import PUNCTUATION, mix, shingle_sets, shingles, text_blocks, word_hashes
+from reelstats.llm.words import PUNCTUATION, SHINGLE_WORDS, mix, shingle_sets, shingles, text_blocks, word_hashes
 
 THRESHOLD = 0.75
 HASHES = 64
 # Documents are searched for this many items at a time, which bounds the index a task holds.
 ITEMS_AT_ONCE = 20_000
+BYTES_AT_ONCE = 32_000_000
+# Shorter items, such as single-word answers, stand in too many texts by chance.
+PHRASE_WORDS = 3
 
 _SEEDS = mix(np.arange(1, HASHES + 1, dtype=np.uint64))
 
@@ -37,11 +41,18 @@ class ItemIndex:
 
     def __init__(self, item_ids: list[int], texts: pa.Array):
         self.items: list[tuple[int, np.ndarray]] = []
+        # Hash and id of every item with fewer words than a shingle, by number of words.
+        self.phrases: dict[int, list[tuple[int, int]]] = {}
         for first, data, offsets in text_blocks(texts, lower=True):
             n = len(offsets) - 1
-            doc, values = shingle_sets(*shingles(*word_hashes(data, offsets, PUNCTUATION), n), n)
+            words = word_hashes(data, offsets, PUNCTUATION)
+            counts = np.bincount(words[0], minlength=n)
+            doc, values = shingle_sets(*shingles(*words, n), n)
             parts = np.split(values, np.cumsum(np.bincount(doc, minlength=n))[:-1])
-            self.items += [(item_ids[first + i], v) for i, v in enumerate(parts) if len(v)]
+            self.items += [(item_ids[first + i], v) for i, v in enumerate(parts) if counts[i] >= SHINGLE_WORDS]
+            for size in set(counts[(counts > 0) & (counts < SHINGLE_WORDS)].tolist()):
+                runs = zip(*(column.tolist() for column in shingles(*words, n, size)))
+                self.phrases.setdefault(size, []).extend((v, item_ids[first + i]) for i, v in runs if counts[i] == size)
         self.shingles = np.unique(np.concatenate([v for _, v in self.items])) if self.items else np.empty(0, np.uint64)
         # A quick test on some bits of a shingle spares most of the exact searches.
         self.marks = np.zeros(1 << 24, dtype=bool)
@@ -59,6 +70,20 @@ class ItemIndex:
         hits = np.flatnonzero(self.marks[values & np.uint64((1 << 24) - 1)])
         return hits[np.isin(values[hits], self.shingles)]
 
+    def short_items(self, doc: np.ndarray, words: np.ndarray, n_docs: int) -> Iterator[tuple[int, int]]:
+        """(text, item id) of the items with fewer words than a shingle, given all words."""
+        counts = np.bincount(doc, minlength=n_docs)
+        for size, phrases in self.phrases.items():
+            owner, runs = shingles(doc, words, n_docs, size)
+            if size < PHRASE_WORDS:
+                alone = counts[owner] == size
+                owner, runs = owner[alone], runs[alone]
+            hits = np.isin(runs, np.array([value for value, _ in phrases], dtype=np.uint64))
+            texts: dict[int, set[int]] = {}
+            for text, run in zip(owner[hits].tolist(), runs[hits].tolist()):
+                texts.setdefault(run, set()).add(text)
+            yield from ((text, item_id) for value, item_id in phrases for text in texts.get(value, ()))
+
     def search(self, values: np.ndarray, hits: np.ndarray) -> Iterator[tuple[int, float]]:
         """(item id, containment) of the items inside a text, given its shingles in order."""
         candidates: set[int] = set()
@@ -82,7 +107,10 @@ class ItemIndex:
 def _leaks(index: ItemIndex, texts: pa.Array) -> Iterator[tuple[int, int, float]]:
     """(row, item id, containment) of the items inside a batch of texts."""
     for first, data, offsets in text_blocks(texts, lower=True):
-        doc, values = shingles(*word_hashes(data, offsets, PUNCTUATION), len(offsets) - 1)
+        words = word_hashes(data, offsets, PUNCTUATION)
+        for d, item_id in index.short_items(*words, len(offsets) - 1):
+            yield first + d, item_id, 1.0
+        doc, values = shingles(*words, len(offsets) - 1)
         values = values >> np.uint64(16)
         hits = index.found(values)
         for d in np.unique(doc[hits]):
@@ -93,9 +121,10 @@ def _leaks(index: ItemIndex, texts: pa.Array) -> Iterator[tuple[int, int, float]
 
 
 def _indexes(benchmark: DataFrame, items_at_once: int) -> Iterator[ItemIndex]:
-    """Indexes that together hold all items, each of a bounded number."""
+    """Indexes that together hold all items, each of a bounded number and size."""
     items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), F.col("text").cast("string").alias("text"))
-    blocks = max(1, -(-items.count() // items_at_once))
+    count, size = items.agg(F.count(F.lit(1)), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
+    blocks = max(1, -(-count // items_at_once), -(-size // BYTES_AT_ONCE))
     for block in range(blocks):
         some = items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).toArrow()
         yield ItemIndex(some.column("item_id").to_pylist(), some.column("text"))
@@ -106,9 +135,10 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, items_at_once: int =
 
     ``docs`` has doc_id and text, ``benchmark`` item_id and text; other columns are ignored.
     Containment is the share of the item's distinct word 5-grams that stand in the document,
-    0.75 at least; case and punctuation don't count.  An item with fewer than five words is
-    found only in texts of just these words.  Null and empty texts match nothing, repeated
-    items are found each, and an empty table on either side gives an empty result.
+    0.75 at least; case and punctuation don't count.  An item of three or four words is found
+    wherever they stand in a row, a shorter one only in texts of just these words.  Null and
+    empty texts match nothing, repeated items are found each, and an empty table on either
+    side gives an empty result.
     """
 
     def searcher(index: ItemIndex) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:

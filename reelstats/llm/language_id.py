@@ -22,9 +22,12 @@ UNKNOWN = "und"
 EXCERPTS = 128
 EXCERPT_CHARS = 256
 
-# Symbols: 0 for everything between letters, 1 to 61 for the usual letters, then two more.
+# Symbols: 0 for everything between letters, 1 to 46 for the usual letters, then 16 digits that
+# spell the code points of all other letters, so that no two letters look alike.
 _WIDTH = 64
-_RARE, _PAD = 62, 63
+_DIGITS, _PAD = 47, 63
+_SPELLED = 255
+_SHIFTS = np.array([16, 12, 8, 4, 0], dtype=np.uint32)
 # Texts are parsed side by side in pieces of this length; a phrase ends with its piece.
 _PIECE = 256
 
@@ -34,20 +37,32 @@ class _Alphabet:
 
     def __init__(self, texts: list[str]):
         letters, counts = np.unique([c for t in texts for c in t.lower() if c.isalpha()] or ["a"], return_counts=True)
-        usual = letters[np.lexsort((letters, -counts))][: _RARE - 1]
-        self.table = np.where(_is_letter(), np.uint8(_RARE), np.uint8(0))
+        usual = letters[np.lexsort((letters, -counts))][: _DIGITS - 1]
+        self.table = np.where(_lower_letters() > 0, np.uint8(_SPELLED), np.uint8(0))
         for symbol, letter in enumerate(usual.tolist(), 1):
             for form in (letter, letter.upper()):
                 if len(form) == 1:
                     self.table[ord(form)] = symbol
 
-    def encode(self, data: bytes) -> np.ndarray:
-        return self.table[np.frombuffer(data.decode("utf-8").encode("utf-32-le"), dtype=np.uint32)]
+    def encode(self, data: bytes) -> tuple[np.ndarray, np.ndarray]:
+        """Symbols of a text, and where those of each character begin, with the end."""
+        points = np.frombuffer(data.decode("utf-8").encode("utf-32-le"), dtype=np.uint32)
+        symbols = self.table[points]
+        spelled = symbols == _SPELLED
+        if not spelled.any():
+            return symbols, np.arange(len(symbols) + 1)
+        sizes = np.where(spelled, len(_SHIFTS), 1)
+        digits = _DIGITS + (_lower_letters()[points[spelled]][:, None] >> _SHIFTS & 15)
+        symbols = np.repeat(symbols, sizes)
+        symbols[symbols == _SPELLED] = digits.ravel()
+        return symbols, np.concatenate([[0], np.cumsum(sizes)])
 
 
 @lru_cache(maxsize=1)
-def _is_letter() -> np.ndarray:
-    return np.array([chr(i).isalpha() for i in range(0x110000)])
+def _lower_letters() -> np.ndarray:
+    """The code point of every letter's lower case; 0 for all that isn't a letter."""
+    lower = ((c, c.lower()) for c in map(chr, range(0x110000)))
+    return np.array([ord(low if len(low) == 1 else c) if c.isalpha() else 0 for c, low in lower], dtype=np.uint32)
 
 
 def suffix_automaton(symbols: list[int]) -> list[dict[int, int]]:
@@ -95,7 +110,7 @@ def _parser(symbols: np.ndarray) -> np.ndarray:
 def _parsers(samples: tuple[str, ...]) -> tuple[_Alphabet, list[np.ndarray], np.ndarray]:
     """Built once in each Python worker; costs are the bits of a pointer into a sample."""
     alphabet = _Alphabet(list(samples))
-    coded = [_squeeze(alphabet.encode(s.encode()))[0] for s in samples]
+    coded = [_squeeze(alphabet.encode(s.encode())[0])[0] for s in samples]
     return alphabet, [_parser(c) for c in coded], np.log2([len(c) + 2 for c in coded])
 
 
@@ -112,8 +127,8 @@ def phrase_counts(samples: tuple[str, ...], data: np.ndarray, offsets: np.ndarra
     """Bits each language (column) needs for each text (row), and the texts' letters."""
     alphabet, parsers, costs = _parsers(samples)
     n = len(offsets) - 1
-    symbols = alphabet.encode(data.tobytes())
-    chars = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])[offsets]
+    symbols, places = alphabet.encode(data.tobytes())
+    chars = places[np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])[offsets]]
     symbols, keep = _squeeze(symbols, chars[:-1])
     chars = np.concatenate([[0], np.cumsum(keep)])[chars]
     sizes = np.diff(chars)
@@ -141,10 +156,14 @@ def fit_languages(labelled: DataFrame) -> dict[str, str]:
     """A bounded sample of text for every value of ``lang``, from columns text and lang.
 
     Texts are dealt to ``EXCERPTS`` places by a hash, and the one with the least hash gives
-    an excerpt there, so copies of a text count once.  Rows without text or lang are left out.
+    an excerpt there, so copies of a text count once.  The excerpt is from anywhere in the
+    text, as its hash says, so headers that texts share don't stand for a language.  Rows
+    without text or lang are left out.
     """
+    hash_, chars = F.xxhash64("text"), F.char_length("text")
+    begin = F.pmod(F.shiftrightunsigned(hash_, 8), F.greatest(chars - EXCERPT_CHARS, F.lit(0)) + 1) + 1
     hashed = labelled.filter("text is not null and lang is not null").select(
-        "lang", F.xxhash64("text").alias("hash"), F.substring("text", 1, EXCERPT_CHARS).alias("excerpt")
+        "lang", hash_.alias("hash"), F.substr("text", begin.cast("int"), F.lit(EXCERPT_CHARS)).alias("excerpt")
     )
     sample = hashed.groupBy("lang", F.pmod("hash", F.lit(EXCERPTS)).alias("place")).agg(
         F.min(F.struct("hash", "excerpt")).alias("least")

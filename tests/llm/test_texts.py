@@ -25,7 +25,10 @@ def test_every_layout_reads_back(spark):
         "list": {"messages": [{"role": r, "content": t} for r, t in turns]},
         "renamed": {"conversations": [{"from": {"user": "human", "assistant": "gpt"}[r], "value": t} for r, t in turns]},
         "pair": {"response": turns[1][1], "prompt": turns[0][1]},
+        "detailed": {"id": 7, "metadata": {"a": [{"b": 1}], "id": 2}, "messages": [
+            {"role": turns[0][0], "content": turns[0][1], "name": "Ann"}, {"role": turns[1][0], "content": turns[1][1]}]},
         "task": {"instruction": "Do it.", "input": "", "output": "Done."},
+        "task with input": {"instruction": "Add.", "input": "1 2", "output": "3", "source": None},
         "null": {"messages": [{"role": None, "content": None}]},
         "empty": {"messages": []},
         "other": {"question": "?"},
@@ -36,14 +39,16 @@ def test_every_layout_reads_back(spark):
         r.name: r
         for r in chats.withColumns({"turns": read_turns(F.col("formatted")), "trained": read_trained(F.col("segments"))}).collect()
     }
-    for name in ("list", "renamed", "pair"):
+    for name in ("list", "renamed", "pair", "detailed"):
         assert [tuple(t) for t in found[name].turns] == turns
         assert found[name].trained == [turns[1][1]]
-    assert [tuple(t) for t in found["task"].turns] == [("system", "Do it."), ("assistant", "Done.")]
+    assert [tuple(t) for t in found["task"].turns] == [("user", "Do it."), ("assistant", "Done.")]
+    assert [tuple(t) for t in found["task with input"].turns] == [("user", "Add.\n\n1 2"), ("assistant", "3")]
     assert [tuple(t) for t in found["null"].turns] == [("", "")]
     assert found["empty"].formatted == ""
     assert found["other"].formatted is None and found["other"].schema_id is not None
     assert found["broken"].schema_id is None and found["none"].formatted is None
+    assert format_chats(chats.select("record").limit(0)).isEmpty()
 
 
 def test_fingerprints_guarantee_shared_passages(spark):
@@ -100,6 +105,22 @@ def test_held_out_languages(spark, sf001):
     assert {r.lang_pred for r in predict_language(docs.limit(5), {}).collect()} == {"und"}
 
 
+def test_languages_behind_a_shared_header_and_in_large_scripts(spark):
+    rng = random.Random(5)
+    header = "All of these texts begin with the same lines about their origin and use. " * 5
+    # Two scripts with 3,000 letters each; every language has its own words.
+    lexicon = {
+        name: ["".join(chr(rng.randrange(first, first + 3000)) for _ in range(3)) for _ in range(60)]
+        for name, first in (("han", 0x4E00), ("hangul", 0xAC00), ("han2", 0x4E00))
+    }
+    text = lambda name: header + " ".join(rng.choice(lexicon[name]) for _ in range(400))
+    rows = [(i, text(name), name) for i, name in enumerate([*lexicon] * 20)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    languages = fit_languages(docs.filter("doc_id < 45"))
+    found = {r.doc_id: r.lang_pred for r in predict_language(docs.filter("doc_id >= 45"), languages).collect()}
+    assert found == {i: name for i, _, name in rows if i >= 45}
+
+
 def test_licences_and_nearest_directory(spark):
     files = [
         ("a/LICENSE", "Intro\nReleased under the MIT License."),
