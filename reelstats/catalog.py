@@ -11,12 +11,16 @@ from reelstats.plans import (
     analytics,
     building_blocks,
     deliveries,
+    duplicates,
     erasure,
     feeds,
     movie_fans,
+    profile_history,
     quality,
     recommendations,
+    release,
     staged,
+    taste_groups,
     top_movies,
 )
 
@@ -77,4 +81,8 @@ JOBS: dict[str, Job] = {
     "also_liked_movies": recommendations.also_liked_movies_job,
     "genre_ratings_by_age": ages.genre_ratings_by_age_job,
     "erase_users": erasure.erase_users_job,
+    "duplicate_movies": duplicates.duplicate_movies_job,
+    "user_profile_history": profile_history.user_profile_history_job,
+    "release_ratings": release.release_ratings_job,
+    "taste_groups": taste_groups.taste_groups_job,
 }
