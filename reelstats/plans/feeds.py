@@ -13,6 +13,7 @@
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -36,7 +37,7 @@ from reelstats.operators.merges import (
     upsert_profiles,
 )
 from reelstats.sources import tables
-from reelstats.workspace import ensure_checkpoint_dir, new_run_dir, path_exists
+from reelstats.workspace import ensure_checkpoint_dir, glob_paths, new_run_dir, path_exists
 
 HISTORY_COLUMNS = ["src_file", "line_no", "user_id", "movie_id", "rating", "ts"]
 HISTORY_SCHEMA = (
@@ -148,10 +149,23 @@ def current_ratings(ratings: DataFrame, feed: DataFrame) -> DataFrame:
     return merge_latest_ratings(history, accepted_ratings(feed))
 
 
+def newest_ratings_version(spark: SparkSession, table_path: str) -> str | None:
+    """Folder of the newest complete version of the current-ratings table, or None."""
+    done = glob_paths(spark, f"{table_path.rstrip('/')}/version-*/_SUCCESS")
+    return done[-1].rsplit("/", 1)[0] if done else None
+
+
 def run_merge_ratings_latest(ratings: DataFrame, feed: DataFrame, table_path: str) -> DataFrame:
-    """Write the current-ratings table; the same inputs always give the same table."""
-    current_ratings(ratings, feed).write.mode("overwrite").parquet(table_path)
-    return ratings.sparkSession.read.parquet(table_path)
+    """Write a new version of the current-ratings table; the same inputs always give the same rows.
+
+    Versions lie side by side in ``table_path`` and count once they are complete, so a run
+    stopped midway leaves readers the version before.
+    """
+    spark = ratings.sparkSession
+    number = len(glob_paths(spark, f"{table_path.rstrip('/')}/version-*"))
+    version = f"{table_path.rstrip('/')}/version-{number:08d}-{uuid.uuid4().hex}"
+    current_ratings(ratings, feed).write.parquet(version)
+    return spark.read.parquet(version)
 
 
 def ingest_rating_feed_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -52,6 +52,11 @@ def test_merge_latest_is_repeatable(spark, sf001, scratch_dir):
     assert len({(r[0], r[1]) for r in first}) == len(first)
     b = feeds.run_merge_ratings_latest(ratings, feed, os.path.join(scratch_dir, "c1"))
     assert sorted(map(tuple, b.collect())) == first
+    # A run that stopped midway leaves a folder that doesn't count.
+    os.makedirs(os.path.join(scratch_dir, "c1", "version-00000009-stopped"))
+    newest = feeds.newest_ratings_version(spark, os.path.join(scratch_dir, "c1"))
+    assert sorted(map(tuple, spark.read.parquet(newest).collect())) == first
+    assert feeds.newest_ratings_version(spark, os.path.join(scratch_dir, "c2")) is None
 
 
 def test_validated_feed_by_hand_and_empty(spark, scratch_dir):
