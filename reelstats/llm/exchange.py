@@ -22,6 +22,13 @@ from reelstats.llm.disk import finished_shuffles_removed
 
 REQUEST = "part int, block long, keys binary, figures binary"
 REPLY = "part int, block long, figures binary"
+# Parquet otherwise gathers at least 100 rows before it looks at their size, and readers take a
+# row group at once.  A row can be a block of many megabytes.
+ROW_GROUPS = {
+    "parquet.block.size": str(16 << 20),
+    "parquet.block.size.row.check.min": "1",
+    "parquet.page.size.row.check.min": "1",
+}
 
 
 def packed(array: np.ndarray) -> bytes:
@@ -108,7 +115,7 @@ def with_replies(blocks: DataFrame, replies: DataFrame, work: Callable[[pa.Table
 
 
 def saved(rows: DataFrame, path: str) -> DataFrame:
-    """Write rows and read them again, leaving no shuffle files."""
+    """Write rows and read them again, leaving no shuffle files; tasks hold only a few large rows at once."""
     with finished_shuffles_removed(rows.sparkSession):
-        rows.write.option("compression", "zstd").parquet(path)
+        rows.write.options(compression="zstd", **ROW_GROUPS).parquet(path)
     return rows.sparkSession.read.parquet(path)
