@@ -56,6 +56,16 @@ def test_salted_join_equals_plain_join(spark, tiny_broadcast_limit, how):
     assert tasks.count() > 1
 
 
+def test_distinct_join_counts_copies_once_and_shuffles_them_once(spark, tiny_broadcast_limit, capsys):
+    facts, dims = _skewed(spark)
+    got = join_dimension(facts.unionAll(facts), dims, "user_id", distinct=True)
+    got.explain()
+    # One for the facts and one for the dimension; none for the copies.
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 2
+    expected = facts.join(dims, "user_id")
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
+
+
 JOBS = {
     "join_broadcast_users": building_blocks.join_broadcast_users_job,
     "movie_fans": movie_fans.movie_fans_job,
