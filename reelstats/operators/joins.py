@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelstats.operators.latest import dedup_dimension, latest_titles
-from reelstats.operators.lines import valid_ratings
-from reelstats.operators.skew import fits_broadcast, join_dimension
+from reelstats.operators.lines import valid_rating_rows
+from reelstats.operators.skew import join_dimension
 
 
 def join_semi_cohort(ratings: DataFrame, cohort: DataFrame) -> DataFrame:
@@ -25,16 +25,18 @@ def join_semi_cohort(ratings: DataFrame, cohort: DataFrame) -> DataFrame:
 def cohort_lines(ratings: DataFrame, users: DataFrame, cohort: DataFrame) -> DataFrame:
     """Valid rating lines, counted once, of the cohort's members.
 
-    When the profile table (an upper bound of the cohort) is within the
-    broadcast limit, the cohort filter is a broadcast semi join on the raw
-    rows, before the line de-duplication, so only members' lines are
-    shuffled.  Copies of a line share its user, so this order is exact.
-    Otherwise the lines are de-duplicated first and the semi join shuffles.
+    Only members' lines are left when copies are removed.  Copies of a line
+    share its user, so this order is exact, and they meet in the task in which
+    the user meets the cohort.  ``users`` bounds the cohort's size.
     """
-    if fits_broadcast(users):
-        members = ratings.join(F.broadcast(cohort.select("user_id")), on="user_id", how="left_semi")
-        return valid_ratings(members)
-    return join_semi_cohort(valid_ratings(ratings), cohort)
+    return lines_of_cohort(valid_rating_rows(ratings), users, cohort)
+
+
+def lines_of_cohort(ratings: DataFrame, users: DataFrame, cohort: DataFrame) -> DataFrame:
+    """Rating lines of the cohort's members, counted once, whatever their rating text."""
+    members = cohort.select("user_id").distinct()
+    joined = join_dimension(ratings, members, "user_id", rows_at_most=users, distinct=True)
+    return joined.select(*ratings.columns)
 
 
 def join_titles(scores: DataFrame, movies: DataFrame, bounded_rows: int | None = None) -> DataFrame:
