@@ -18,7 +18,7 @@ from reelstats.operators.filters import (
     filter_movie,
     project_columns,
 )
-from reelstats.operators.joins import join_broadcast_users, join_semi_cohort, join_titles
+from reelstats.operators.joins import join_broadcast_users, join_titles, lines_of_cohort
 from reelstats.operators.latest import dedup_dimension, dedup_rating_per_user
 from reelstats.operators.lines import distinct_lines, valid_rating_rows, valid_ratings
 from reelstats.operators.ordering import with_global_position
@@ -72,9 +72,9 @@ def filter_min_rating_job(spark: SparkSession, data_dir: str, min_rating: int =
 
 def join_semi_cohort_job(spark: SparkSession, data_dir: str, gender: str = "F") -> DataFrame:
     """Rating lines by users with a profile row of ``gender``, counted once."""
-    lines = distinct_lines(_ratings(spark, data_dir))
-    cohort = cohort_ids(tables.load_users(spark, data_dir), gender)
-    return join_semi_cohort(lines, cohort).select("src_file", "line_no", "movie_id", "rating")
+    users = tables.load_users(spark, data_dir)
+    lines = lines_of_cohort(_ratings(spark, data_dir), users, cohort_ids(users, gender))
+    return lines.select("src_file", "line_no", "movie_id", "rating")
 
 
 def join_titles_job(spark: SparkSession, data_dir: str) -> DataFrame:
