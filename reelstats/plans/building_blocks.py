@@ -86,8 +86,7 @@ def join_titles_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def join_broadcast_users_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rating line with the gender and age of the rater's last profile."""
-    lines = distinct_lines(_ratings(spark, data_dir))
-    joined = join_broadcast_users(lines, tables.load_users(spark, data_dir))
+    joined = join_broadcast_users(_ratings(spark, data_dir), tables.load_users(spark, data_dir), distinct=True)
     return joined.select("src_file", "line_no", "user_id", "movie_id", "rating", "gender", "age")
 
 
