@@ -103,10 +103,10 @@ def orphan_ratings(ratings: DataFrame, users: DataFrame, movies: DataFrame) -> D
     The known ids are reduced to distinct keys and joined with a marker, so
     each line is looked up once per table whatever the table's repeats.
     """
-    lines = distinct_lines(ratings.select("user_id", "movie_id", "src_file", "line_no"))
+    lines = ratings.select("user_id", "movie_id", "src_file", "line_no")
     known_users = users.select("user_id").distinct().withColumn("__user", F.lit(True))
     known_movies = movies.select("movie_id").distinct().withColumn("__movie", F.lit(True))
-    with_users = join_dimension(lines, known_users, "user_id", "left", rows_at_most=users)
+    with_users = join_dimension(lines, known_users, "user_id", "left", rows_at_most=users, distinct=True)
     flagged = (
         join_dimension(with_users, known_movies, "movie_id", "left", rows_at_most=movies)
         .select(
