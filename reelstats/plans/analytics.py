@@ -17,7 +17,7 @@ from reelstats.operators.aggregates import (
     user_rating_summary,
 )
 from reelstats.operators.latest import dedup_dimension, latest_titles
-from reelstats.operators.lines import distinct_lines, valid_ratings
+from reelstats.operators.lines import distinct_lines, valid_rating_rows, valid_ratings
 from reelstats.operators.sampling import sample_lines
 from reelstats.operators.sketches import approx_distinct_raters, approx_median_rating, popular_movies
 from reelstats.operators.skew import join_dimension
@@ -71,9 +71,9 @@ def fan_counts(ratings: DataFrame, users: DataFrame, min_rating: int = 4) -> Dat
 
 def gender_rating_gap(ratings: DataFrame, users: DataFrame) -> DataFrame:
     """Per movie rated by both: mean rating of female and of male raters, and the gap."""
-    valid = valid_ratings(ratings.select(*RATING_COLUMNS))
+    valid = valid_rating_rows(ratings.select(*RATING_COLUMNS))
     genders = _current_gender(users).where(F.col("gender").isin("F", "M"))
-    rated = join_dimension(valid, genders, "user_id", "inner", rows_at_most=users)
+    rated = join_dimension(valid, genders, "user_id", "inner", rows_at_most=users, distinct=True)
     value = F.col("rating").cast("bigint")
     is_f, is_m = F.col("gender") == F.lit("F"), F.col("gender") == F.lit("M")
     per_movie = rated.groupBy("movie_id").agg(
