@@ -3,7 +3,8 @@
 Each row gets the first status that applies.  Copies of a line are counted in
 one aggregation over all columns (which doubles as the de-duplication), and
 "is there a later line of the same key" is answered with a per-key maximum
-joined back, never a window, so hot keys stay spread over tasks.
+joined back, never a window.  A user's ratings of one movie are dealt to one task
+first, so counting copies, the maximum and the join shuffle the lines only once.
 """
 
 from __future__ import annotations
@@ -30,8 +31,7 @@ def _has_later_line(
     lines: DataFrame,
     keys: list[str],
     candidate: F.Column,
-    grows_with_facts: bool,
-    rows_at_most: DataFrame | None = None,
+    rows_at_most: DataFrame,
 ) -> DataFrame:
     """Flag lines for which a candidate line with the same keys comes later.
 
@@ -47,7 +47,6 @@ def _has_later_line(
         per_key.select(*keys, "__last"),
         keys,
         "left",
-        grows_with_facts=grows_with_facts,
         key_counts=per_key.select(*keys, "n"),
         rows_at_most=rows_at_most,
     )
@@ -64,9 +63,15 @@ def classify_ratings(ratings: DataFrame) -> DataFrame:
     same user and movie and a valid rating), ok.  Extra copies of a line are
     reported separately as repeated_line.
     """
-    lines = lines_with_copies(ratings).withColumn("__value", parse_rating("rating"))
-    candidate = F.col("__value").isNotNull() & F.col("movie_id").isNotNull() & (F.col("movie_id") != "")
-    flagged = _has_later_line(lines, ["user_id", "movie_id"], candidate, grows_with_facts=True)
+    has_movie = F.coalesce(F.col("movie_id") != "", F.lit(False))
+    # Lines without a movie are never compared, so any task can take them.
+    spread = F.when(has_movie, F.lit(0)).otherwise(F.xxhash64(*LINE))
+    keys = ["user_id", "movie_id", "__spread"]
+    lines = lines_with_copies(ratings.withColumn("__spread", spread).repartition(*keys)).withColumn(
+        "__value", parse_rating("rating")
+    )
+    last = lines.where(F.col("__value").isNotNull() & has_movie).groupBy(*keys).agg(F.max(_line_struct()).alias("__last"))
+    flagged = lines.join(last, keys, "left").withColumn("__later", F.coalesce(F.col("__last") > _line_struct(), F.lit(False)))
     status = (
         F.when(F.col("movie_id").isNull() | (F.col("movie_id") == ""), F.lit("null_movie"))
         .when(F.col("__value").isNull(), F.lit("invalid_rating"))
@@ -74,7 +79,7 @@ def classify_ratings(ratings: DataFrame) -> DataFrame:
         .when(F.col("__later"), F.lit("rerated"))
         .otherwise(F.lit("ok"))
     )
-    return flagged.withColumn("status", status).drop("__value", "__later")
+    return flagged.withColumn("status", status).drop("__value", "__later", "__last", "__spread")
 
 
 def classify_profiles(users: DataFrame) -> DataFrame:
@@ -85,9 +90,7 @@ def classify_profiles(users: DataFrame) -> DataFrame:
     later line), ok.  Extra copies are reported as repeated_line.
     """
     lines = lines_with_copies(users)
-    flagged = _has_later_line(
-        lines, ["user_id"], F.lit(True), grows_with_facts=False, rows_at_most=users
-    )
+    flagged = _has_later_line(lines, ["user_id"], F.lit(True), rows_at_most=users)
     status = (
         F.when(~F.coalesce(F.col("gender").isin(*GENDERS), F.lit(False)), F.lit("bad_gender"))
         .when(~F.coalesce(F.col("age").isin(*AGE_BUCKETS), F.lit(False)), F.lit("bad_age"))
