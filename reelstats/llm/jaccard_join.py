@@ -1,18 +1,23 @@
 """Groups of texts whose sets of word 5-grams have a Jaccard similarity of 0.75 or more.
 
-Equal sets count as one, named by its smallest text id.  All shingles have one order, rare
-ones first.  Similar sets have their first common shingle early in this order: at most a
-quarter of either set, and a seventh of both together, can come before it.  So only these
-first shingles of a set are its signatures, and two sets that share one too late in their
-orders are not compared for it.  Passages that many texts share come last and seldom count.
+Equal sets count as one, named by its smallest text id.  First all shingles meet those of the
+same part of the hash domain, which tells in how many sets each one is.  A set in which more
+than a quarter of the shingles are in no other set is similar to none; only the others go on,
+with the shingles that they share.
+
+All shingles have one order, rare ones first.  Similar sets have their first common shingle
+early in this order: at most a quarter of either set, and a seventh of both together, can come
+before it.  So only these first shingles of a set are its signatures, and two sets that share
+one too late in their orders are not compared for it.  Passages that many texts share come last
+and seldom count.
 
 A quick turn compares each set with a single partner, which joins most copies of one text.
 Then all sets that share a signature and are not yet in one component are held against each
 other, so no link is missed whatever the quick turn found.  This happens inside tasks, by a
 short sketch of every set: one bit for each part of the hash domain, set where the number of
-shingles is odd.  Sketches never differ in more bits than sets do in shingles, so a pair whose
-sketches differ in too many bits has no link.  Only the few other pairs leave the task, and
-their common shingles are counted.
+shared shingles is odd.  Sketches never differ in more bits than sets do in shingles, so a pair
+whose sketches differ in too many bits has no link.  Only the few other pairs leave the task,
+and their common shingles are counted.
 """
 
 from __future__ import annotations
@@ -22,21 +27,24 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelstats.llm.components import connected_components
 from reelstats.llm.disk import finished_shuffles_removed
+from reelstats.llm.exchange import numbers, rows_table
 from reelstats.llm.words import mix, shingle_sets, shingles, text_blocks, word_hashes
 from reelstats.workspace import ensure_checkpoint_dir
 
 # Links need 100 * common >= PERCENT * united shingles.  _may_link and _signatures follow from it.
 PERCENT = 75
 BITS = 48
-# Frequencies are estimated from about this many shingles and kept for 2**SLOT_BITS parts of the
-# hash domain.  They only set the order, so a wrong one costs time but no link.
-SAMPLED = 16_000_000
-SLOT_BITS = 22
+# Shingles that meet in one part of the hash domain, and those a task deals to all parts at once.
+PART_SHINGLES = 4_000_000
+DEALT_SHINGLES = 1_000_000
+# Runs of shingles: ids of sets, the number of shingles of each, these shingles and their figures.
+RUNS = "part int, sets binary, lengths binary, shingles binary, counts binary"
 # Bits in the sketch of a set; large sets need many to be told apart without counting.
 SKETCH_BITS = 1024
 # Members of a signature are compared in blocks of about this many.
@@ -45,7 +53,7 @@ BLOCK = 500
 HELD_MEMBERS = 20_000
 # Shingles to compare in one group of pairs.
 CELL_SHINGLES = 1_000_000
-# The ids of texts to compare are broadcast up to this size and shuffled beyond it.
+# The ids of sets to compare are broadcast up to this size and shuffled beyond it.
 BROADCAST_BYTES = 8 << 20
 
 
@@ -78,49 +86,50 @@ def _sketches(n: int, doc: np.ndarray, values: np.ndarray) -> pa.Array:
 
 
 def _summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per text: its set's size, id and sketch."""
+    """One row per text: its set's size and id."""
     for batch in batches:
         for first, n, doc, values in _sets(batch.column("text")):
             sizes, ids = _set_ids(n, doc, values)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").slice(first, n), pa.array(sizes.astype(np.int64)), pa.array(ids), _sketches(n, doc, values)],
-                ["doc_id", "n_shingles", "set_id", "sketch"],
+                [batch.column("doc_id").slice(first, n), pa.array(sizes.astype(np.int64)), pa.array(ids)],
+                ["doc_id", "n_shingles", "set_id"],
             )
 
 
-def _all_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for _, _, _, values in _sets(batch.column("text")):
-            yield pa.RecordBatch.from_arrays([pa.array(values.view(np.int64))], ["shingle"])
-
-
-def _frequencies(texts: DataFrame, total: int) -> np.ndarray:
-    """For each part of the hash domain, the magnitude of its most frequent shingle in a sample."""
-    share = min(1.0, SAMPLED / max(total, 1))
-    sampled = texts.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < int(share * (1 << 20)) + 1)
-    found = (
-        sampled.select("text")
-        .mapInArrow(_all_shingles, "shingle long")
-        .groupBy("shingle")
-        .count()
-        .filter("count > 1")
-        .groupBy(F.shiftright("shingle", BITS - SLOT_BITS).cast("int").alias("slot"))
-        .agg(F.floor(F.log2(F.max("count"))).cast("int").alias("magnitude"))
-        .toArrow()
-    )
-    magnitudes = np.zeros(1 << SLOT_BITS, dtype=np.uint8)
-    magnitudes[found.column("slot").to_numpy()] = found.column("magnitude").to_numpy()
-    return magnitudes
+def _part(hashes: np.ndarray, bits: int, parts: int) -> np.ndarray:
+    """Which of ``parts`` equal ranges each hash of ``bits`` bits is in."""
+    part = ((hashes >> np.uint64(bits - 32)) * np.uint64(parts)) >> np.uint64(32)
+    return part.astype(np.min_scalar_type(parts))
 
 
-def _signatures(magnitudes: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """(signature, place, set_id) rows: the first quarter of each set, rare shingles first.
+def _runs(part: np.ndarray, ids: np.ndarray, values: np.ndarray, counts: np.ndarray) -> pa.Table:
+    """A row for every part; shingles of one set stand together and stay so."""
+    order = np.argsort(part, kind="stable")
+    part, ids, values, counts = part[order].astype(np.int64), ids[order], values[order], counts[order]
+    edges = np.flatnonzero(np.diff(part, prepend=-1, append=-1))
+    rows = []
+    for a, b in zip(edges[:-1], edges[1:]):
+        starts = np.concatenate([[0], np.flatnonzero(ids[a + 1 : b] != ids[a : b - 1]) + 1])
+        rows.append([int(part[a]), ids[a:b][starts].view(np.uint64), np.diff(starts, append=b - a), values[a:b], counts[a:b]])
+    return rows_table(RUNS, rows)
+
+
+def _column(runs: pa.Table, name: str, dtype: type = np.int64) -> np.ndarray:
+    return np.concatenate([np.empty(0, dtype=dtype), *(numbers(v, dtype) for v in runs[name])])
 
-    A task signs each distinct set once.
-    """
 
-    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _dealt(parts: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The shingles of all sets by parts of the hash domain; a task deals each distinct set once."""
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
+        held: list[tuple[np.ndarray, np.ndarray]] = []
+
+        def rows() -> list[pa.RecordBatch]:
+            ids, values = (np.concatenate(column) for column in zip(*held))
+            held.clear()
+            return _runs(_part(values, BITS, parts), ids, values, np.zeros(len(ids), dtype=np.uint8)).to_batches()
+
         for batch in batches:
             for _, n, doc, values in _sets(batch.column("text")):
                 sizes, ids = _set_ids(n, doc, values)
@@ -129,21 +138,104 @@ def _signatures(magnitudes: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]],
                     if sizes[i] and key not in seen:
                         seen.add(key)
                         fresh[i] = True
-                magnitude = magnitudes[(values >> np.uint64(BITS - SLOT_BITS)).astype(np.int64)]
-                # Shingles are ascending within a text, and a stable sort keeps that among equals.
-                order = np.argsort(doc << 8 | magnitude, kind="stable")
-                place = np.arange(len(doc)) - (np.cumsum(sizes) - sizes)[doc]
-                first_ones = fresh[doc] & (100 * place <= (100 - PERCENT) * sizes[doc])
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(values[order][first_ones].view(np.int64)),
-                        pa.array(place[first_ones].astype(np.int32)),
-                        pa.array(ids[doc[first_ones]]),
-                    ],
-                    ["signature", "place", "set_id"],
-                )
-
-    return sign
+                kept = fresh[doc]
+                held.append((ids[doc[kept]], values[kept]))
+                if sum(len(v) for _, v in held) >= DEALT_SHINGLES:
+                    yield from rows()
+        if held:
+            yield from rows()
+
+    return deal
+
+
+def _in_several(parts: int) -> Callable[[pa.Table], pa.Table]:
+    """Of one part of the hash domain, the shingles of two or more sets, dealt by sets."""
+
+    def find(dealt: pa.Table) -> pa.Table:
+        ids, lengths, values = _column(dealt, "sets"), _column(dealt, "lengths"), _column(dealt, "shingles", np.uint64)
+        # Several tasks may have dealt the same set.
+        once = np.zeros(len(ids), dtype=bool)
+        once[np.unique(ids, return_index=True)[1]] = True
+        values = values[np.repeat(once, lengths)]
+        ids = np.repeat(ids[once], lengths[once])
+        order = np.argsort(values)
+        ordered = values[order]
+        edges = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1], [True]]))
+        counts = np.empty(len(values), dtype=np.int64)
+        counts[order] = np.repeat(np.diff(edges), np.diff(edges))
+        several = counts > 1
+        ids, values, counts = ids[several], values[several], counts[several]
+        return _runs(_part(ids.view(np.uint64), 64, parts), ids, values, counts)
+
+    return find
+
+
+def _candidates(sets: pa.Table, shared: pa.Table) -> pa.Table:
+    """Sets that share enough shingles to be similar to another, with these shingles, rare ones first."""
+    sets = sets.sort_by("set_id")
+    sizes = sets["n_shingles"].to_numpy()
+    place = np.searchsorted(sets["set_id"].to_numpy(), _column(shared, "sets"))
+    place = np.repeat(place, _column(shared, "lengths"))
+    common = np.bincount(place, minlength=len(sizes))
+    enough = 100 * common >= PERCENT * sizes
+    kept = enough[place]
+    number = (np.cumsum(enough) - 1)[place[kept]]
+    values, counts = _column(shared, "shingles", np.uint64)[kept], _column(shared, "counts")[kept]
+    order = np.lexsort((values, number))
+    number, values, counts = number[order], values[order], counts[order]
+    sketches = _sketches(int(enough.sum()), number, values)
+    values = values[np.lexsort((counts, number))]
+    found = sets.filter(pa.array(enough)).select(["doc_id", "n_shingles"])
+    ends = np.concatenate([[0], np.cumsum(common[enough])]) * (BITS // 8)
+    data = np.ascontiguousarray(values.view(np.uint8).reshape(-1, 8)[:, : BITS // 8])
+    shingles = pa.Array.from_buffers(pa.large_binary(), len(found), [None, pa.py_buffer(ends), pa.py_buffer(data)])
+    alone = pa.array((sizes - common)[enough])
+    return found.append_column("alone", alone).append_column("sketch", sketches).append_column("shingles", shingles.cast(pa.binary()))
+
+
+def _shingles_of(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """How many shingles each set shares, and these shingles."""
+    data = np.frombuffer(b"".join(column.to_pylist()), dtype=np.uint8).reshape(-1, BITS // 8)
+    values = np.zeros((len(data), 8), dtype=np.uint8)
+    values[:, : BITS // 8] = data
+    return pc.binary_length(column).to_numpy().astype(np.int64) // (BITS // 8), values.view(np.uint64).reshape(-1)
+
+
+def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The shared shingles in the first quarter of each set, in which those of no other set come first."""
+    for batch in batches:
+        lengths, values = _shingles_of(pa.chunked_array([batch.column("shingles")]))
+        row = np.repeat(np.arange(len(lengths)), lengths)
+        size, alone = (batch.column(c).to_numpy() for c in ("n_shingles", "alone"))
+        place = np.arange(len(row)) - (np.cumsum(lengths) - lengths - alone)[row]
+        first = 100 * place <= (100 - PERCENT) * size[row]
+        row = row[first]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(values[first].view(np.int64)), pa.array(place[first].astype(np.int32)), batch.column("doc_id").take(pa.array(row)), pa.array(size[row])],
+            ["signature", "place", "doc_id", "n_shingles"],
+        )
+
+
+def distinct_sets(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(doc_id, n_shingles, set_id) of every text, and of the first text of each set that isn't empty."""
+    summaries = texts.mapInArrow(_summaries, "doc_id long, n_shingles long, set_id long").checkpoint()
+    first = summaries.filter("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"))
+    return summaries, first.checkpoint()
+
+
+def shared_shingles(texts: DataFrame, sets: DataFrame, total: int) -> DataFrame:
+    """(doc_id, n_shingles, alone, sketch, shingles) of the sets that can be similar to another.
+
+    ``alone`` counts a set's shingles that are in no other set, ``shingles`` holds the rest.
+    ``total`` is the number of shingles in all texts and sets how finely the work is divided.
+    """
+    parts = total // PART_SHINGLES + 1
+    shared = texts.select("text").mapInArrow(_dealt(parts), RUNS).groupBy("part").applyInArrow(_in_several(parts), RUNS)
+    part = F.shiftright(F.shiftrightunsigned("set_id", 32) * parts, 32).cast("int")
+    return (
+        sets.withColumn("part", part).groupBy("part").cogroup(shared.groupBy("part"))
+        .applyInArrow(_candidates, "doc_id long, n_shingles long, alone long, sketch binary, shingles binary")
+    )
 
 
 def _may_link(a: str, b: str) -> Column:
@@ -181,6 +273,7 @@ def _close_pairs(members: pa.Table) -> pa.Table:
         for c in ("signature", "row", "column", "block", "doc_id", "label", "n_shingles", "place")
     )
     sketch = np.frombuffer(b"".join(members.column("sketch").to_pylist()), dtype=np.uint64).reshape(len(doc), -1)
+    alone = members.column("alone").to_numpy()
     new = (np.diff(signature) != 0) | (np.diff(row) != 0) | (np.diff(column) != 0)
     cell = np.concatenate([[0], np.cumsum(new)])
     ends = np.searchsorted(cell, cell, side="right")
@@ -194,7 +287,7 @@ def _close_pairs(members: pa.Table) -> pa.Table:
         may &= 100 * np.minimum(size[a], size[b]) >= PERCENT * np.maximum(size[a], size[b])
         may &= (100 + PERCENT) * (place[a] + place[b]) <= (100 - PERCENT) * both
         x, y, both = a[may], b[may], both[may]
-        unlike = np.bitwise_count(sketch[x] ^ sketch[y]).sum(axis=1, dtype=np.int64)
+        unlike = alone[x] + alone[y] + np.bitwise_count(sketch[x] ^ sketch[y]).sum(axis=1, dtype=np.int64)
         near = (100 + PERCENT) * unlike <= (100 - PERCENT) * both
         x, y = doc[x[near]], doc[y[near]]
         found.append(np.stack([np.minimum(x, y), np.maximum(x, y), both[near]]))
@@ -220,23 +313,20 @@ def _all_pairs(shared: DataFrame, labels: DataFrame, sets: DataFrame) -> DataFra
     )
     parts = cells.count() // HELD_MEMBERS + 1
     return (
-        cells.join(sets.select("doc_id", "sketch").hint("merge"), "doc_id")
+        cells.join(sets.select("doc_id", "alone", "sketch").hint("merge"), "doc_id")
         .groupBy(F.pmod(F.xxhash64("signature", "row", "column"), F.lit(parts)))
         .applyInArrow(_close_pairs, "a long, b long, size long")
         .distinct()
     )
 
 
-def _linked(pairs: pa.Table, texts: pa.Table) -> pa.Table:
-    """Keep pairs of texts with enough common shingles, counted exactly."""
-    counts, found = [], []
-    for _, n, doc, values in _sets(texts.column("text")):
-        counts.append(np.bincount(doc, minlength=n))
-        found.append(values)
-    sizes = np.concatenate(counts)
-    starts = np.cumsum(sizes) - sizes
-    distinct, codes = np.unique(np.concatenate(found), return_inverse=True)
-    ids = texts.column("doc_id").to_numpy()
+def _linked(pairs: pa.Table, sets: pa.Table) -> pa.Table:
+    """Keep pairs of sets with enough common shingles, counted exactly."""
+    lengths, values = _shingles_of(sets.column("shingles"))
+    sizes = sets.column("n_shingles").to_numpy()
+    starts = np.cumsum(lengths) - lengths
+    distinct, codes = np.unique(values, return_inverse=True)
+    ids = sets.column("doc_id").to_numpy()
     by_id = np.argsort(ids)
     pairs = pairs.sort_by("a")
     a, b = (by_id[np.searchsorted(ids, pairs.column(c).to_numpy(), sorter=by_id)] for c in ("a", "b"))
@@ -244,20 +334,20 @@ def _linked(pairs: pa.Table, texts: pa.Table) -> pa.Table:
     inside = np.zeros(len(distinct), dtype=bool)
     edges = np.flatnonzero(np.diff(a, prepend=-1, append=-1))
     for low, high in zip(edges[:-1], edges[1:]):
-        own = codes[starts[a[low]] : starts[a[low]] + sizes[a[low]]]
+        own = codes[starts[a[low]] : starts[a[low]] + lengths[a[low]]]
         inside[own] = True
         for i in range(low, high):
             other = starts[b[i]]
-            common[i] = np.count_nonzero(inside[codes[other : other + sizes[b[i]]]])
+            common[i] = np.count_nonzero(inside[codes[other : other + lengths[b[i]]]])
         inside[own] = False
     keep = 100 * common >= PERCENT * (sizes[a] + sizes[b] - common)
     return pairs.select(["a", "b"]).filter(pa.array(keep))
 
 
-def _links(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+def _links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs (a, b) whose shingle sets are similar enough.
 
-    Pairs are dealt to the cells of a square by hashes of both ids, so a text with many
+    Pairs are dealt to the cells of a square by hashes of both ids, so a set with many
     partners is sent to a row and a column of cells and not once for each partner.
     """
     pairs = pairs.checkpoint()
@@ -268,28 +358,23 @@ def _links(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     needed = pairs.select("cell", F.explode(F.array("a", "b")).alias("doc_id")).distinct().checkpoint()
     if needed.count() * 16 <= BROADCAST_BYTES:
         needed = F.broadcast(needed)
-    held = texts.join(needed, "doc_id").select("cell", "doc_id", "text")
+    held = sets.join(needed, "doc_id").select("cell", "doc_id", "n_shingles", "shingles")
     return pairs.groupBy("cell").cogroup(held.groupBy("cell")).applyInArrow(_linked, "a long, b long").checkpoint()
 
 
-def _components(texts: DataFrame, sets: DataFrame) -> DataFrame:
+def _components(sets: DataFrame) -> DataFrame:
     """(doc_id, label): the smallest id in the component of each set that is similar to another."""
-    total = sets.agg(F.coalesce(F.sum("n_shingles"), F.lit(0))).first()[0]
-    group = Window.partitionBy("signature").orderBy("set_id")
+    group = Window.partitionBy("signature")
     shared = (
-        texts.select("text")
-        .mapInArrow(_signatures(_frequencies(texts, total)), "signature long, place int, set_id long")
-        .withColumns({"before": F.lag("set_id").over(group), "after": F.lead("set_id").over(group)})
-        .filter("before <> set_id or after <> set_id")
-        .select("signature", "place", "set_id")
-        # Tables with a row per text are joined by shuffles: a broadcast would pass them through the driver.
-        .join(sets.drop("sketch").hint("merge"), "set_id")
-        .select("signature", "place", "doc_id", "n_shingles")
+        sets.mapInArrow(_signatures, "signature long, place int, doc_id long, n_shingles long")
+        .withColumn("members", F.count(F.lit(1)).over(group))
+        .filter("members > 1")
+        .drop("members")
         .checkpoint()
     )
-    links = _links(_quick_pairs(shared), texts)
+    links = _links(_quick_pairs(shared), sets)
     labels = connected_components(links).toDF("doc_id", "label")
-    more = _links(_all_pairs(shared, labels, sets), texts)
+    more = _links(_all_pairs(shared, labels, sets), sets)
     return connected_components(labels.toDF("a", "b").union(more)).toDF("doc_id", "label")
 
 
@@ -304,15 +389,10 @@ def similar_text_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     """
     ensure_checkpoint_dir(docs.sparkSession)
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
-    summaries = texts.mapInArrow(_summaries, "doc_id long, n_shingles long, set_id long, sketch binary").checkpoint()
     with finished_shuffles_removed(docs.sparkSession):
-        sets = (
-            summaries.filter("n_shingles > 0")
-            .groupBy("set_id")
-            .agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch"))
-            .checkpoint()
-        )
-        labels = _components(texts, sets)
+        summaries, sets = distinct_sets(texts)
+        total = summaries.agg(F.coalesce(F.sum("n_shingles"), F.lit(0))).first()[0]
+        labels = _components(shared_shingles(texts, sets, total).checkpoint())
         heads = (
             sets.join(labels.hint("merge"), "doc_id", "left")
             .select("set_id", F.coalesce("label", "doc_id").alias("head"))

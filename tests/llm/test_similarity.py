@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import random
 import re
+from collections import Counter
 from itertools import combinations
 
 from reelstats.llm.components import connected_components
 from reelstats.llm.decontaminate import benchmark_leaks, without_leaks
-from reelstats.llm.jaccard_join import similar_text_groups, without_near_duplicates
+from reelstats.llm.jaccard_join import distinct_sets, shared_shingles, similar_text_groups, without_near_duplicates
 from reelstats.llm.jobs import packed_documents
 from reelstats.llm.packing import Bins, pack_documents
 from reelstats.llm.repeated_lines import without_repeated_lines
@@ -85,6 +86,34 @@ def test_few_links_in_a_large_group_of_like_texts(spark):
     assert {r.doc_id: r.component_id for r in similar_text_groups(frame(spark, texts)).collect()} == group
 
 
+def test_shingles_are_counted_over_all_texts(spark):
+    rng = random.Random(17)
+    header = words(rng, 60)
+    texts = edited_copies(rng) | {5000 + i: " ".join([*header, *words(rng, 100)]) for i in range(40)}
+    sets: dict[frozenset, int] = {}
+    for i, text in sorted(texts.items()):
+        if found := frozenset(shingle_set(text)):
+            sets.setdefault(found, i)
+    times = Counter(s for found in sets for s in found)
+    expected = {}
+    for found, i in sets.items():
+        alone = sum(times[s] == 1 for s in found)
+        if 4 * alone <= len(found):
+            expected[i] = (len(found), alone, sorted(times[s] for s in found if times[s] > 1))
+    assert 20 < len(expected) < len(sets) - 40
+    rows = frame(spark, texts).select("doc_id", "text").repartition(3)
+    # So many shingles are announced that they are dealt to eleven parts.
+    shared = shared_shingles(rows, distinct_sets(rows)[1], 40_000_000).collect()
+    hashes = {r.doc_id: [r.shingles[i : i + 6] for i in range(0, len(r.shingles), 6)] for r in shared}
+    assert {r.doc_id: (r.n_shingles, r.alone, len(hashes[r.doc_id])) for r in shared} == {i: (n, a, len(c)) for i, (n, a, c) in expected.items()}
+    # Rare ones come first: among texts that stay, a shingle's place follows its number of sets.
+    known = {h: set() for own in hashes.values() for h in own}
+    for i, own in hashes.items():
+        for h, n in zip(own, expected[i][2]):
+            known[h].add(n)
+    assert all(len(n) == 1 for n in known.values())
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(1, 40)] + [(50, 50), (60, 61), (61, 60)], "a long, b long")
     found = {r.id: r.component_id for r in connected_components(links).collect()}
