@@ -41,10 +41,13 @@ from reelstats.workspace import ensure_checkpoint_dir
 PERCENT = 75
 BITS = 48
 # Shingles that meet in one part of the hash domain, and those a task deals to all parts at once.
-PART_SHINGLES = 4_000_000
+PART_SHINGLES = 3_000_000
 DEALT_SHINGLES = 1_000_000
-# Runs of shingles: ids of sets, the number of shingles of each, these shingles and their figures.
-RUNS = "part int, sets binary, lengths binary, shingles binary, counts binary"
+# Runs of shingles: the sets they are from (as steps from the smallest id), how many each has, and
+# in how many sets each shingle is.  Short ids keep this small however finely shingles are dealt.
+RUNS = "part int, lowest long, sets binary, lengths binary, shingles binary, counts binary"
+# Sets are dealt by their ids times a constant, modulo a prime.
+PRIME, FACTOR = 2**31 - 1, 1_640_531_527
 # Bits in the sketch of a set; large sets need many to be told apart without counting.
 SKETCH_BITS = 1024
 # Members of a signature are compared in blocks of about this many.
@@ -53,7 +56,7 @@ BLOCK = 500
 HELD_MEMBERS = 20_000
 # Shingles to compare in one group of pairs.
 CELL_SHINGLES = 1_000_000
-# The ids of sets to compare are broadcast up to this size and shuffled beyond it.
+# The ids of sets to compare, and of copies to leave out, are broadcast up to this size and shuffled beyond it.
 BROADCAST_BYTES = 8 << 20
 
 
@@ -96,21 +99,18 @@ def _summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def _part(hashes: np.ndarray, bits: int, parts: int) -> np.ndarray:
-    """Which of ``parts`` equal ranges each hash of ``bits`` bits is in."""
-    part = ((hashes >> np.uint64(bits - 32)) * np.uint64(parts)) >> np.uint64(32)
-    return part.astype(np.min_scalar_type(parts))
-
-
-def _runs(part: np.ndarray, ids: np.ndarray, values: np.ndarray, counts: np.ndarray) -> pa.Table:
+def _runs(part: np.ndarray, ids: np.ndarray, values: np.ndarray, counts: np.ndarray, parts: int) -> pa.Table:
     """A row for every part; shingles of one set stand together and stay so."""
+    part = part.astype(np.min_scalar_type(parts))
     order = np.argsort(part, kind="stable")
     part, ids, values, counts = part[order].astype(np.int64), ids[order], values[order], counts[order]
     edges = np.flatnonzero(np.diff(part, prepend=-1, append=-1))
     rows = []
     for a, b in zip(edges[:-1], edges[1:]):
         starts = np.concatenate([[0], np.flatnonzero(ids[a + 1 : b] != ids[a : b - 1]) + 1])
-        rows.append([int(part[a]), ids[a:b][starts].view(np.uint64), np.diff(starts, append=b - a), values[a:b], counts[a:b]])
+        sets = ids[a:b][starts]
+        steps = sets.view(np.uint64) - sets.min().view(np.uint64)
+        rows.append([int(part[a]), int(sets.min()), steps, np.diff(starts, append=b - a), values[a:b], counts[a:b]])
     return rows_table(RUNS, rows)
 
 
@@ -118,46 +118,49 @@ def _column(runs: pa.Table, name: str, dtype: type = np.int64) -> np.ndarray:
     return np.concatenate([np.empty(0, dtype=dtype), *(numbers(v, dtype) for v in runs[name])])
 
 
-def _dealt(parts: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """The shingles of all sets by parts of the hash domain; a task deals each distinct set once."""
+def _ids(runs: pa.Table) -> np.ndarray:
+    """The set of every shingle."""
+    lowest = runs["lowest"].to_pylist()
+    ids = np.concatenate([np.empty(0, dtype=np.int64), *(numbers(v) + low for v, low in zip(runs["sets"], lowest))])
+    return np.repeat(ids, _column(runs, "lengths"))
 
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: set[int] = set()
-        held: list[tuple[np.ndarray, np.ndarray]] = []
 
-        def rows() -> list[pa.RecordBatch]:
-            ids, values = (np.concatenate(column) for column in zip(*held))
-            held.clear()
-            return _runs(_part(values, BITS, parts), ids, values, np.zeros(len(ids), dtype=np.uint8)).to_batches()
+def _dealt(parts: int, key: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The shingles of all sets by parts of the hash domain; sets are named by ``key``, doc_id or set_id."""
+
+    def rows(held: list[tuple[np.ndarray, np.ndarray]]) -> list[pa.RecordBatch]:
+        ids, values = (np.concatenate(column) for column in zip(*held))
+        part = ((values >> np.uint64(BITS - 32)) * np.uint64(parts)) >> np.uint64(32)
+        return _runs(part, ids, values, np.zeros(len(ids), dtype=np.uint8), parts).to_batches()
 
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, waiting = [], 0
         for batch in batches:
-            for _, n, doc, values in _sets(batch.column("text")):
-                sizes, ids = _set_ids(n, doc, values)
-                fresh = np.zeros(n, dtype=bool)
-                for i, key in enumerate(ids.tolist()):
-                    if sizes[i] and key not in seen:
-                        seen.add(key)
-                        fresh[i] = True
-                kept = fresh[doc]
-                held.append((ids[doc[kept]], values[kept]))
-                if sum(len(v) for _, v in held) >= DEALT_SHINGLES:
-                    yield from rows()
+            for first, n, doc, values in _sets(batch.column("text")):
+                ids = _set_ids(n, doc, values)[1] if key == "set_id" else batch.column("doc_id").slice(first, n).to_numpy()
+                held.append((ids[doc], values))
+                waiting += len(values)
+                if waiting >= DEALT_SHINGLES:
+                    yield from rows(held)
+                    held, waiting = [], 0
         if held:
-            yield from rows()
+            yield from rows(held)
 
     return deal
 
 
-def _in_several(parts: int) -> Callable[[pa.Table], pa.Table]:
+def _in_several(parts: int, key: str) -> Callable[[pa.Table], pa.Table]:
     """Of one part of the hash domain, the shingles of two or more sets, dealt by sets."""
 
     def find(dealt: pa.Table) -> pa.Table:
-        ids, lengths, values = _column(dealt, "sets"), _column(dealt, "lengths"), _column(dealt, "shingles", np.uint64)
-        # Several tasks may have dealt the same set.
-        once = np.zeros(len(ids), dtype=bool)
-        once[np.unique(ids, return_index=True)[1]] = True
-        values = values[np.repeat(once, lengths)]
-        ids = np.repeat(ids[once], lengths[once])
+        ids, values = _ids(dealt), _column(dealt, "shingles", np.uint64)
+        if key == "set_id":
+            # Several texts may have dealt the same set.
+            order = np.lexsort((values, ids))
+            ids, values = ids[order], values[order]
+            new = np.ones(len(ids), dtype=bool)
+            new[1:] = (ids[1:] != ids[:-1]) | (values[1:] != values[:-1])
+            ids, values = ids[new], values[new]
         order = np.argsort(values)
         ordered = values[order]
         edges = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1], [True]]))
@@ -165,17 +168,16 @@ def _in_several(parts: int) -> Callable[[pa.Table], pa.Table]:
         counts[order] = np.repeat(np.diff(edges), np.diff(edges))
         several = counts > 1
         ids, values, counts = ids[several], values[several], counts[several]
-        return _runs(_part(ids.view(np.uint64), 64, parts), ids, values, counts)
+        return _runs((ids % PRIME * FACTOR % PRIME * parts) >> 31, ids, values, counts, parts)
 
     return find
 
 
 def _candidates(sets: pa.Table, shared: pa.Table) -> pa.Table:
     """Sets that share enough shingles to be similar to another, with these shingles, rare ones first."""
-    sets = sets.sort_by("set_id")
+    sets = sets.sort_by("key")
     sizes = sets["n_shingles"].to_numpy()
-    place = np.searchsorted(sets["set_id"].to_numpy(), _column(shared, "sets"))
-    place = np.repeat(place, _column(shared, "lengths"))
+    place = np.searchsorted(sets["key"].to_numpy(), _ids(shared))
     common = np.bincount(place, minlength=len(sizes))
     enough = 100 * common >= PERCENT * sizes
     kept = enough[place]
@@ -223,17 +225,31 @@ def distinct_sets(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
     return summaries, first.checkpoint()
 
 
-def shared_shingles(texts: DataFrame, sets: DataFrame, total: int) -> DataFrame:
+def _without_copies(texts: DataFrame, summaries: DataFrame, sets: DataFrame) -> DataFrame:
+    """Only the first text of each set."""
+    copies = summaries.join(sets.select("doc_id").hint("merge"), "doc_id", "left_anti").select("doc_id").checkpoint()
+    if copies.count() * 16 <= BROADCAST_BYTES:
+        copies = F.broadcast(copies)
+    return texts.join(copies, "doc_id", "left_anti")
+
+
+def shared_shingles(texts: DataFrame, summaries: DataFrame, sets: DataFrame, part_shingles: int = PART_SHINGLES) -> DataFrame:
     """(doc_id, n_shingles, alone, sketch, shingles) of the sets that can be similar to another.
 
     ``alone`` counts a set's shingles that are in no other set, ``shingles`` holds the rest.
-    ``total`` is the number of shingles in all texts and sets how finely the work is divided.
+    About ``part_shingles`` of them meet in one group.
     """
-    parts = total // PART_SHINGLES + 1
-    shared = texts.select("text").mapInArrow(_dealt(parts), RUNS).groupBy("part").applyInArrow(_in_several(parts), RUNS)
-    part = F.shiftright(F.shiftrightunsigned("set_id", 32) * parts, 32).cast("int")
+    parts = sets.agg(F.coalesce(F.sum("n_shingles"), F.lit(0))).first()[0] // part_shingles + 1
+    # Ids of texts take less room than those of sets, but only name a set if none comes twice.
+    repeated = summaries.groupBy("doc_id").count().filter("count > 1 or doc_id is null")
+    key = "doc_id" if repeated.isEmpty() else "set_id"
+    dealt = _without_copies(texts, summaries, sets).mapInArrow(_dealt(parts, key), RUNS)
+    # As many partitions as parts, so that no task gets more of a larger input.
+    shared = dealt.repartition(parts, "part").groupBy("part").applyInArrow(_in_several(parts, key), RUNS)
+    part = F.shiftright(F.pmod(F.pmod(key, F.lit(PRIME)) * FACTOR, F.lit(PRIME)) * parts, 31).cast("int")
     return (
-        sets.withColumn("part", part).groupBy("part").cogroup(shared.groupBy("part"))
+        sets.withColumns({"part": part, "key": F.col(key)}).repartition(parts, "part").groupBy("part")
+        .cogroup(shared.repartition(parts, "part").groupBy("part"))
         .applyInArrow(_candidates, "doc_id long, n_shingles long, alone long, sketch binary, shingles binary")
     )
 
@@ -391,8 +407,7 @@ def similar_text_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     with finished_shuffles_removed(docs.sparkSession):
         summaries, sets = distinct_sets(texts)
-        total = summaries.agg(F.coalesce(F.sum("n_shingles"), F.lit(0))).first()[0]
-        labels = _components(shared_shingles(texts, sets, total).checkpoint())
+        labels = _components(shared_shingles(texts, summaries, sets).checkpoint())
         heads = (
             sets.join(labels.hint("merge"), "doc_id", "left")
             .select("set_id", F.coalesce("label", "doc_id").alias("head"))

@@ -102,8 +102,10 @@ def test_shingles_are_counted_over_all_texts(spark):
             expected[i] = (len(found), alone, sorted(times[s] for s in found if times[s] > 1))
     assert 20 < len(expected) < len(sets) - 40
     rows = frame(spark, texts).select("doc_id", "text").repartition(3)
-    # So many shingles are announced that they are dealt to eleven parts.
-    shared = shared_shingles(rows, distinct_sets(rows)[1], 40_000_000).collect()
+    shared = shared_shingles(rows, *distinct_sets(rows), part_shingles=1000).collect()
+    twice = rows.union(rows)
+    again = shared_shingles(twice, *distinct_sets(twice), part_shingles=1000).collect()
+    assert sorted(again) == sorted(shared)
     hashes = {r.doc_id: [r.shingles[i : i + 6] for i in range(0, len(r.shingles), 6)] for r in shared}
     assert {r.doc_id: (r.n_shingles, r.alone, len(hashes[r.doc_id])) for r in shared} == {i: (n, a, len(c)) for i, (n, a, c) in expected.items()}
     # Rare ones come first: among texts that stay, a shingle's place follows its number of sets.
