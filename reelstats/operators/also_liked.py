@@ -1,37 +1,90 @@
-"""Pairs of movies with many fans in common.
+"""Movies with many fans in common.
 
-Every user's liked movies are dealt to lists of at most about ``LIST`` movies.  Pairs come
-from within a list and, for very active users, from two lists brought together under a key
-of their own.  So the work for one user spreads over many tasks.
+A task counts the common fans of some movies, its row, with some others, its column, from the
+lists of liked movies of the users who like one of each.  Only a movie's best partners leave
+the task.  So pairs of movies are never shuffled, however many the most active users like.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelstats.operators.ordering import with_global_position
 from reelstats.operators.skew import join_dimension
 
-LIST = 256
-_SHIFT = 32
+#: Liked movies in the lists of one column.
+LIST = 12_000_000
+# Fewer rows would leave machines idle.
+MIN_ROWS = 24
+# Pairs that a task counts at once, unless a single movie has more.
+COUNTED = 2_000_000
 
 
-def _pair(x: Column, y: Column) -> Column:
-    """Two movie numbers as one, the smaller first."""
-    return F.shiftleft(F.least(x, y), _SHIFT).bitwiseOR(F.greatest(x, y))
+def _flat(lists: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The movies of all lists, and how many each list has."""
+    lists = lists.combine_chunks()
+    return lists.flatten().to_numpy(), lists.value_lengths().to_numpy().astype(np.int64)
 
 
-def _pairs_of(lists: DataFrame) -> DataFrame:
-    """One row for each user and pair of movies they like."""
-    within = F.flatten(F.transform("movies", lambda x, i: F.transform(F.slice("movies", i + 2, F.lit(2 * LIST * LIST)), lambda y: _pair(x, y))))
-    several = lists.where("lists > 1")
-    first = several.select("user_id", F.col("list").alias("i"), F.explode(F.sequence("list", F.col("lists") - 1)).alias("j"), "movies").where("i < j")
-    second = several.select("user_id", F.explode(F.sequence(F.lit(0), "list")).alias("i"), F.col("list").alias("j"), F.col("movies").alias("others")).where("i < j")
-    across = F.flatten(F.transform("movies", lambda x: F.transform("others", lambda y: _pair(x, y))))
-    return lists.select(F.explode(within).alias("pair")).unionAll(
-        first.join(second, ["user_id", "i", "j"]).select(F.explode(across).alias("pair"))
-    )
+def _counted(movies: np.ndarray, users: np.ndarray, others: np.ndarray, lengths: np.ndarray, width: int) -> Iterator[np.ndarray]:
+    """Movie, other movie and number of common fans, from ascending ``movies`` with their ``users``.
+
+    User i has the next ``lengths[i]`` of ``others``, numbers below ``width``.
+    """
+    starts = np.cumsum(lengths) - lengths
+    pairs = np.concatenate([[0], np.cumsum(lengths[users])])
+    edges = np.flatnonzero(np.diff(movies, prepend=-1, append=-1))
+    first = 0
+    while first < len(edges) - 1:
+        last = max(int(np.searchsorted(pairs[edges], pairs[edges[first]] + COUNTED, side="right")) - 1, first + 1)
+        a, b = edges[first], edges[last]
+        own, sizes = movies[a:b] - movies[a], lengths[users[a:b]]
+        places = np.repeat(starts[users[a:b]] - (pairs[a:b] - pairs[a]), sizes) + np.arange(pairs[b] - pairs[a])
+        pair = np.repeat(own * width, sizes) + others[places]
+        if (own[-1] + 1) * width <= 4 * COUNTED:
+            counts = np.bincount(pair)
+            pair = np.flatnonzero(counts)
+            counts = counts[pair]
+        else:
+            pair, counts = np.unique(pair, return_counts=True)
+        yield np.stack([pair // width + movies[a], pair % width, counts])
+        first = last
+
+
+def _best_of(k: int, min_common: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    def best(lists: pa.Table, fans: pa.Table) -> pa.Table:
+        fans = fans.sort_by("movie")
+        inside = fans["in_row"].to_numpy()
+        number, size = fans["movie"].to_numpy(), fans["fans"].to_numpy()
+        row, row_fans, column, column_fans = number[inside], size[inside], number[~inside], size[~inside]
+        mine, held = _flat(lists["mine"])
+        others, lengths = _flat(lists["others"])
+        order = np.argsort(mine, kind="stable")
+        movies, users = np.searchsorted(row, mine[order]), np.repeat(np.arange(len(held)), held)[order]
+        found = [(np.empty(0, dtype=np.int64),) * 3 + (np.empty(0),)]
+        for x, y, common in _counted(movies, users, np.searchsorted(column, others), lengths, len(column)):
+            kept = (common >= min_common) & (row[x] != column[y])
+            x, y, common = x[kept], y[kept], common[kept]
+            alike = common / (row_fans[x] + column_fans[y] - common)
+            ranked = np.lexsort((y, -common, -alike, x))
+            ranked = ranked[np.arange(len(x)) - np.searchsorted(x[ranked], x[ranked]) < k]
+            found.append((row[x[ranked]], column[y[ranked]], common[ranked], alike[ranked]))
+        return pa.table([np.concatenate(c) for c in zip(*found)], ["movie", "other", "n_common", "similarity"])
+
+    return best
+
+
+def _dealt(parts: int, seed: int) -> Column:
+    return F.pmod(F.xxhash64("movie", F.lit(seed)), F.lit(parts)).cast("int")
+
+
+def _each(parts: int) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
 
 
 def also_liked(fans: DataFrame, k: int = 10, min_common: int = 5) -> DataFrame:
@@ -43,26 +96,23 @@ def also_liked(fans: DataFrame, k: int = 10, min_common: int = 5) -> DataFrame:
     smaller id.
     """
     counts = fans.groupBy("movie_id").agg(F.count(F.lit(1)).alias("fans")).where(F.col("fans") >= min_common)
-    numbered = with_global_position(counts, ["movie_id"], "movie").checkpoint()
-    liked = join_dimension(fans, numbered.select("movie_id", "movie"), "movie_id").select("user_id", "movie")
-    sizes = liked.groupBy("user_id").agg(F.ceil(F.count(F.lit(1)) / LIST).cast("int").alias("lists"))
-    lists = (
-        join_dimension(liked, sizes, "user_id")
-        .withColumn("list", F.pmod(F.xxhash64("movie"), F.col("lists")).cast("int"))
-        .groupBy("user_id", "lists", "list")
-        .agg(F.collect_list("movie").alias("movies"))
-        .checkpoint()
-    )
-    common = _pairs_of(lists).groupBy("pair").agg(F.count(F.lit(1)).alias("n_common")).where(F.col("n_common") >= min_common)
-    pairs = common.select(
-        F.shiftright("pair", _SHIFT).alias("movie"), F.col("pair").bitwiseAND(F.lit(2**_SHIFT - 1)).alias("other"), "n_common"
+    numbered = with_global_position(counts, ["movie_id"], "movie").withColumn("movie", F.col("movie").cast("int")).checkpoint()
+    columns = (numbered.agg(F.sum("fans")).first()[0] or 0) // LIST + 1
+    rows = max(columns, MIN_ROWS)
+    # One shuffle brings a user's movies together for both kinds of lists.
+    liked = join_dimension(fans, numbered.select("movie_id", "movie"), "movie_id").select("user_id", "movie").repartition("user_id")
+    mine = liked.groupBy("user_id", _dealt(rows, 0).alias("row")).agg(F.collect_list("movie").alias("mine"))
+    others = liked.groupBy("user_id", _dealt(columns, 1).alias("column")).agg(F.collect_list("movie").alias("others"))
+    lists = mine.join(others.hint("merge"), "user_id").select("row", "column", "mine", "others")
+    sizes = numbered.select(_dealt(rows, 0).alias("row"), _each(columns).alias("column"), F.lit(True).alias("in_row"), "movie", "fans").unionAll(
+        numbered.select(_each(rows).alias("row"), _dealt(columns, 1).alias("column"), F.lit(False).alias("in_row"), "movie", "fans")
     )
-    both = pairs.unionAll(pairs.select(F.col("other").alias("movie"), F.col("movie").alias("other"), "n_common"))
-    others = numbered.select(F.col("movie").alias("other"), F.col("movie_id").alias("other_movie_id"), F.col("fans").alias("other_fans"))
-    scored = join_dimension(join_dimension(both, numbered, "movie"), others, "other").withColumn(
-        "similarity", F.col("n_common") / (F.col("fans") + F.col("other_fans") - F.col("n_common"))
+    found = lists.groupBy("row", "column").cogroup(sizes.groupBy("row", "column")).applyInArrow(
+        _best_of(k, min_common), "movie long, other long, n_common long, similarity double"
     )
-    best = Window.partitionBy("movie_id").orderBy(F.desc("similarity"), F.desc("n_common"), F.asc("other_movie_id"))
-    return scored.withColumn("pos", F.row_number().over(best)).where(F.col("pos") <= k).select(
+    best = Window.partitionBy("movie").orderBy(F.desc("similarity"), F.desc("n_common"), F.asc("other"))
+    top = found.withColumn("pos", F.row_number().over(best)).where(F.col("pos") <= k)
+    others = numbered.select(F.col("movie").alias("other"), F.col("movie_id").alias("other_movie_id"))
+    return join_dimension(join_dimension(top, numbered.select("movie", "movie_id"), "movie"), others, "other").select(
         "movie_id", "pos", "other_movie_id", "n_common", "similarity"
     )

@@ -76,6 +76,16 @@ def test_active_users_are_split(spark, monkeypatch):
     assert_same_rows(pairs.also_liked(fans, 4, 2).collect(), expected)
 
 
+def test_pairs_of_liked_movies_are_not_shuffled(spark):
+    # One user who likes 3,000 movies would give 4.5 million pairs.
+    fans = spark.range(3000).select(F.explode(F.array(F.lit("x"), F.concat(F.lit("u"), F.col("id") % 7))).alias("user_id"), F.col("id").cast("string").alias("movie_id"))
+    found = pairs.also_liked(fans, 3, 2)
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "FlatMapCoGroupsInArrow" in plan and "explode(flatten" not in plan
+    # The movies with the same two fans are all equally alike.
+    assert found.where("pos = 1 and n_common = 2 and similarity = 1").count() == 3000
+
+
 def test_ages_at_rating_time(spark):
     at = lambda s: datetime.fromtimestamp(s, timezone.utc)
     users = [
