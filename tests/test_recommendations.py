@@ -6,6 +6,7 @@ import os
 from collections import defaultdict
 from datetime import datetime, timezone
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -43,6 +44,28 @@ def test_recommendations_are_unrated_titled_and_good(spark, sf0001, monkeypatch)
     assert in_blocks.select(columns).exceptAll(found.select(columns)).count() == 0
 
 
+def test_best_movies_without_scoring_all(monkeypatch):
+    rng = np.random.default_rng(3)
+    tastes, traits = rng.normal(0, 0.3, (50, 5)), rng.normal(0, [0.3, 0.1, 0.1, 0.1, 0.1], (3000, 5))
+    traits[1500:1600] = traits[:100]
+    user, seen = np.divmod(rng.choice(50 * 3000, 20_000, replace=False), 3000)
+    # The last user has seen all but three movies.
+    user, seen = np.concatenate([user[user < 49], np.full(2997, 49)]), np.concatenate([seen[user < 49], np.arange(2997)])
+    scores = tastes[:, :1] + traits[:, 0]
+    for i in range(1, 5):
+        scores = scores + tastes[:, i : i + 1] * traits[:, i]
+    scores[user, seen] = -np.inf
+    expected = np.argsort(-scores, axis=1, kind="stable")[:, :10]
+    expected[49, 3:] = -1
+    sorted_rows = []
+    partition = np.partition
+    monkeypatch.setattr(np, "partition", lambda a, *args, **kwargs: sorted_rows.append(len(a)) or partition(a, *args, **kwargs))
+    found, _ = recommendations._top(tastes, traits, user, seen, 10)
+    assert (found == expected).all()
+    # Of twelve groups of movies, most users need less than half.
+    assert sum(sorted_rows) < 50 * 12 / 2
+
+
 def test_later_ratings_change_no_prediction(spark, sf001):
     ratings = tables.load_ratings(spark, sf001)
     run = recommendations.predict_ratings(ratings)
