@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 
 from reelstats.llm.components import connected_components
 from reelstats.llm.disk import finished_shuffles_removed
-from reelstats.llm.exchange import numbers, rows_table
+from reelstats.llm.exchange import numbers, packed, rows_table
 from reelstats.llm.words import mix, shingle_sets, shingles, text_blocks, word_hashes
 from reelstats.workspace import ensure_checkpoint_dir
 
@@ -103,14 +103,16 @@ def _runs(part: np.ndarray, ids: np.ndarray, values: np.ndarray, counts: np.ndar
     """A row for every part; shingles of one set stand together and stay so."""
     part = part.astype(np.min_scalar_type(parts))
     order = np.argsort(part, kind="stable")
-    part, ids, values, counts = part[order].astype(np.int64), ids[order], values[order], counts[order]
-    edges = np.flatnonzero(np.diff(part, prepend=-1, append=-1))
+    found, lengths = np.unique(part, return_counts=True)
     rows = []
-    for a, b in zip(edges[:-1], edges[1:]):
-        starts = np.concatenate([[0], np.flatnonzero(ids[a + 1 : b] != ids[a : b - 1]) + 1])
-        sets = ids[a:b][starts]
+    # Only one part's shingles are copied at a time.
+    for number, own in zip(found, np.split(order, np.cumsum(lengths)[:-1])):
+        mine = ids[own]
+        starts = np.concatenate([[0], np.flatnonzero(mine[1:] != mine[:-1]) + 1])
+        sets = mine[starts]
         steps = sets.view(np.uint64) - sets.min().view(np.uint64)
-        rows.append([int(part[a]), int(sets.min()), steps, np.diff(starts, append=b - a), values[a:b], counts[a:b]])
+        row = [int(number), int(sets.min()), steps, np.diff(starts, append=len(own)), values[own], counts[own]]
+        rows.append([packed(v) if isinstance(v, np.ndarray) else v for v in row])
     return rows_table(RUNS, rows)
 
 
@@ -163,11 +165,15 @@ def _in_several(parts: int, key: str) -> Callable[[pa.Table], pa.Table]:
             ids, values = ids[new], values[new]
         order = np.argsort(values)
         ordered = values[order]
-        edges = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1], [True]]))
-        counts = np.empty(len(values), dtype=np.int64)
-        counts[order] = np.repeat(np.diff(edges), np.diff(edges))
-        several = counts > 1
-        ids, values, counts = ids[several], values[several], counts[several]
+        lengths = np.diff(np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1], [True]])))
+        del ordered
+        several = order[np.repeat(lengths > 1, lengths)]
+        counts = np.repeat(lengths[lengths > 1], lengths[lengths > 1])
+        del order, lengths
+        # Back in the order of the sets.
+        back = np.argsort(several)
+        several, counts = several[back], counts[back]
+        ids, values = ids[several], values[several]
         return _runs((ids % PRIME * FACTOR % PRIME * parts) >> 31, ids, values, counts, parts)
 
     return find
@@ -225,12 +231,18 @@ def distinct_sets(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
     return summaries, first.checkpoint()
 
 
+def _without(texts: DataFrame, left_out: DataFrame) -> DataFrame:
+    """The rows whose doc_id isn't among the ``__copy`` ids; texts are only shuffled if these are many."""
+    left_out = left_out.checkpoint()
+    few = left_out.count() * 16 <= BROADCAST_BYTES
+    left_out = F.broadcast(left_out) if few else left_out.hint("shuffle_hash")
+    return texts.join(left_out, F.col("doc_id") == F.col("__copy"), "left_anti")
+
+
 def _without_copies(texts: DataFrame, summaries: DataFrame, sets: DataFrame) -> DataFrame:
     """Only the first text of each set."""
-    copies = summaries.join(sets.select("doc_id").hint("merge"), "doc_id", "left_anti").select("doc_id").checkpoint()
-    if copies.count() * 16 <= BROADCAST_BYTES:
-        copies = F.broadcast(copies)
-    return texts.join(copies, "doc_id", "left_anti")
+    copies = summaries.join(sets.select("doc_id").hint("merge"), "doc_id", "left_anti")
+    return _without(texts, copies.select(F.col("doc_id").alias("__copy")))
 
 
 def shared_shingles(texts: DataFrame, summaries: DataFrame, sets: DataFrame, part_shingles: int = PART_SHINGLES) -> DataFrame:
@@ -424,4 +436,4 @@ def without_near_duplicates(docs: DataFrame) -> DataFrame:
     Texts without words are in no group and stay.
     """
     dropped = similar_text_groups(docs).filter("doc_id <> component_id").select(F.col("doc_id").alias("__copy")).distinct()
-    return docs.join(dropped.hint("shuffle_hash"), F.col("doc_id") == F.col("__copy"), "left_anti")
+    return _without(docs, dropped)

@@ -25,6 +25,8 @@ from reelstats.operators.ordering import with_global_position
 from reelstats.workspace import ensure_checkpoint_dir
 
 MIN_WORDS = 50
+# Stretches of lines that a task holds as Python objects at once.
+SLICE_ROWS = 500
 _SPACES = " \t\x0b\f\r"
 
 
@@ -47,7 +49,7 @@ def _least_runs(min_words: int):
     """
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(i, SLICE_ROWS) for b in batches for i in range(0, len(b), SLICE_ROWS)):
             out = []
             for doc_id, stretch in zip(batch.column("doc_id").to_pylist(), batch.column("stretch").to_pylist()):
                 after = np.cumsum([line["words"] for line in stretch])

@@ -66,6 +66,8 @@ def test_groups_equal_all_pairs_comparison(spark):
     kept = without_near_duplicates(frame(spark, texts))
     assert kept.columns == ["doc_id", "text", "source", "component_id", "label"]
     assert {r.doc_id for r in kept.collect()} == set(group.values())
+    # Few ids are left out, so no text is shuffled for them.
+    assert "hashpartitioning" not in kept._jdf.queryExecution().executedPlan().toString()
 
 
 def test_few_links_in_a_large_group_of_like_texts(spark):
