@@ -1,8 +1,8 @@
 """Severity of toxic language by cumulative-link ordinal regression.
 
 P(grade <= j) = sigmoid(threshold_j - w . x): all ordered thresholds share the weights w,
-and x marks which words a text holds.  The model is fitted on a bounded sample of graded
-texts; every text is scored on all of its words.
+and x marks which words a text holds.  The model is fitted on all graded texts: Spark counts
+their words, and a logistic regression holds every text against every threshold.
 """
 
 from __future__ import annotations
@@ -11,16 +11,18 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelstats.llm.words import PUNCTUATION, text_blocks, word_hashes
+from reelstats.operators.skew import fits_broadcast
 
-# Upper bound of the graded texts a model is fitted on.
-SAMPLE_ROWS = 20_000
-STEPS = 150
+# Words of fewer graded texts say nothing certain.
+LEAST_TEXTS = 3
 # Weight of the penalty that leaves only words whose grades differ beyond chance.
 SPARSITY = 2.0
 RIDGE = 0.05
@@ -43,120 +45,114 @@ class OrdinalModel:
         return 1 / (1 + np.exp(np.clip(scores[:, None] - self.thresholds, -500, 500)))
 
 
-def _distinct_words(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+def _matches(known: np.ndarray, texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """Blocks of texts: first row, number of texts, and pairs of a text and the place of a known word it holds."""
+    marks = np.zeros(int(_MARK_BITS) + 1, dtype=bool)
+    marks[known & _MARK_BITS] = True
     for first, data, offsets in text_blocks(texts, lower=True):
         doc, words = word_hashes(data, offsets, PUNCTUATION)
-        yield first, len(offsets) - 1, doc, words
+        near = np.flatnonzero(marks[words & _MARK_BITS])
+        place = np.minimum(np.searchsorted(known, words[near]), max(len(known) - 1, 0))
+        found = known[place] == words[near] if len(near) else np.zeros(0, dtype=bool)
+        # A word counts once for a text, however often it stands there.
+        pairs = np.unique(np.stack([doc[near][found], place[found]]), axis=1)
+        yield first, len(offsets) - 1, pairs[0], pairs[1]
 
 
-def _word_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The distinct words of each graded text as one row."""
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each word of a block of texts, how many texts hold it and the sum of their grades."""
     for batch in batches:
-        for first, n, doc, words in _distinct_words(batch.column("text")):
-            ends = np.cumsum(np.bincount(doc, minlength=n))[:-1]
-            rows = [np.unique(w).view(np.int64) for w in np.split(words, ends)]
+        grades = batch.column("grade").to_numpy()
+        for first, data, offsets in text_blocks(batch.column("text"), lower=True):
+            doc, words = word_hashes(data, offsets, PUNCTUATION)
+            order = np.lexsort((doc, words))
+            doc, words = doc[order], words[order]
+            new = np.ones(len(doc), dtype=bool)
+            new[1:] = (doc[1:] != doc[:-1]) | (words[1:] != words[:-1])
+            words, place = np.unique(words[new], return_inverse=True)
+            total = np.bincount(place, weights=grades[first + doc[new]], minlength=len(words))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("key").slice(first, n), batch.column("grade").slice(first, n), pa.array(rows, pa.list_(pa.int64()))],
-                ["key", "grade", "words"],
+                [pa.array(words.view(np.int64)), pa.array(np.bincount(place, minlength=len(words))), pa.array(total.astype(np.int64))],
+                ["word", "texts", "total"],
             )
 
 
-def _descend(
-    doc: np.ndarray, word: np.ndarray, grades: np.ndarray, n_words: int, top: int, lasso: np.ndarray, ridge: float
-) -> tuple[np.ndarray, np.ndarray]:
-    """Accelerated proximal gradient descent; steps are scaled by each word's frequency."""
-    n = len(grades)
-    shares = np.array([np.clip((grades <= j).mean(), 1e-4, 1 - 1e-4) for j in range(top)])
-    cuts = np.log(shares / (1 - shares))
-    weights, ahead = np.zeros(n_words), np.zeros(n_words)
-    counts = np.bincount(word, minlength=n_words)
-    length = np.bincount(doc, minlength=n)
-    # Curvature bound of each weight: the texts that hold the word, times their other words that matter.
-    curve = 0.25 * np.bincount(word, weights=np.minimum(length[doc], 40), minlength=n_words) + ridge + 1
-    for step in range(1, STEPS + 1):
-        score = np.bincount(doc, weights=ahead[word], minlength=n)
-        at_most = 1 / (1 + np.exp(np.clip(score[:, None] - cuts, -30, 30)))
-        cumulative = np.hstack([np.zeros((n, 1)), at_most, np.ones((n, 1))])
-        rows = np.arange(n)
-        low, high = cumulative[rows, grades], cumulative[rows, grades + 1]
-        # d(-log(high - low))/dscore; each sigmoid's slope is p (1 - p), and the p's share the weights.
-        slope = 1 - low - high
-        gradient = np.bincount(word, weights=slope[doc], minlength=n_words) + ridge * ahead
-        moved = ahead - gradient / curve
-        new = np.sign(moved) * np.maximum(np.abs(moved) - lasso / curve, 0)
-        ahead = new + (step - 1) / (step + 2) * (new - weights)
-        weights = new
-        mass = np.maximum(high - low, 1e-9)
-        for j in range(top):
-            bend = at_most[:, j] * (1 - at_most[:, j])
-            pull = np.where(grades == j, bend / mass, 0) - np.where(grades == j + 1, bend / mass, 0)
-            cuts[j] += 0.5 * pull.sum() / max(bend.sum(), 1.0)
-        cuts = np.maximum.accumulate(cuts)
-    assert len(counts) == len(weights)
-    return weights, cuts
-
-
-def _fit(rows: pd.DataFrame) -> pd.DataFrame:
-    """Choose the words that matter, then fit their weights without the sparsity penalty."""
-    grades = rows["grade"].to_numpy(dtype=np.int64)
-    top = int(grades.max())
-    sizes = rows["words"].map(len).to_numpy()
-    doc = np.repeat(np.arange(len(rows)), sizes)
-    words, word = np.unique(np.concatenate(rows["words"].to_list()), return_inverse=True)
-    frequent = np.bincount(word, minlength=len(words)) >= 3
-    for pick in (frequent, None):
-        if pick is None:
-            pick = weights != 0
-        place = np.cumsum(pick) - 1
-        kept = pick[word]
-        doc, word, words = doc[kept], place[word[kept]], words[pick]
-        counts = np.bincount(word, minlength=len(words))
-        last = pick is not frequent
-        lasso = np.zeros(len(words)) if last else SPARSITY * np.sqrt(counts)
-        weights, cuts = _descend(doc, word, grades, len(words), top, lasso, RIDGE * last)
-    return pd.DataFrame(
-        {"word": np.concatenate([words, np.arange(top)]), "weight": np.concatenate([weights, cuts]),
-         "threshold": np.arange(len(words) + top) >= len(words)}
+def _telling_words(known: DataFrame, mean: float, top: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes and text counts of the words whose texts have other grades than the average text, beyond the sparsity penalty."""
+    counts = known.mapInArrow(_count_words, "word long, texts long, total long").groupBy("word").agg(
+        F.sum("texts").alias("texts"), F.sum("total").alias("total")
     )
+    beyond = F.abs(F.col("total") - F.col("texts") * F.lit(mean)) > SPARSITY * F.sqrt(F.col("texts") * F.lit(top))
+    found = counts.filter((F.col("texts") >= LEAST_TEXTS) & beyond).select("word", "texts").toPandas()
+    words = found["word"].to_numpy(dtype=np.int64).view(np.uint64)
+    order = np.argsort(words)
+    return words[order], found["texts"].to_numpy(dtype=float)[order]
+
+
+def _held_words(known_words: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Each text as its grade and the places of the known words it holds."""
+
+    def hold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, n, doc, place in _matches(known_words, batch.column("text")):
+                ends = np.concatenate([[0], np.cumsum(np.bincount(doc, minlength=n))]).astype(np.int32)
+                held = pa.ListArray.from_arrays(pa.array(ends), pa.array(place.astype(np.int32)))
+                yield pa.RecordBatch.from_arrays([batch.column("grade").slice(first, n), held], ["grade", "held"])
+
+    return hold
+
 
+def _regress(
+    rows: DataFrame, places: np.ndarray, scale: np.ndarray, top: int, **penalty: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """Weights of the words at ``places`` and the thresholds, from rows (held, above, texts).
+
+    The penalty applies to each weight divided by its ``scale``.
+    """
+    names = [*map(str, places), *(f">{j}" for j in range(top))]
+    scale = np.concatenate([scale, np.ones(top)])
+    vectors = CountVectorizerModel.from_vocabulary(names, inputCol="held", outputCol="marks").transform(rows)
+    scaled = ElementwiseProduct(scalingVec=Vectors.dense(scale), inputCol="marks", outputCol="features").transform(vectors)
+    model = LogisticRegression(labelCol="above", weightCol="texts", standardization=False, **penalty).fit(scaled)
+    found = model.coefficients.toArray() * scale
+    return found[: len(places)], -(model.intercept + found[len(places) :])
 
-def fit_severity(graded: DataFrame, sample_rows: int = SAMPLE_ROWS) -> OrdinalModel:
-    """A model from texts with an integer ``grade``, 0 for harmless and higher for worse.
 
-    At most ``sample_rows`` texts are used, those whose text and grade have the lowest hash, which is the
-    same sample on every run.  Rows without text or grade are left out.  Without any
-    graded text, or with one grade only, the model calls everything harmless.
+def fit_severity(graded: DataFrame) -> OrdinalModel:
+    """A model from all texts with an integer ``grade``, 0 for harmless and higher for worse.
+
+    Rows without text or grade are left out.  Without any graded text, or with one grade
+    only, the model calls everything harmless.
     """
-    known = graded.filter("text is not null and grade >= 0").withColumn("grade", F.col("grade").cast("int"))
-    fitted = (
-        known.select(F.xxhash64("text", "grade").alias("key"), "grade", "text")
-        # Texts become word hashes where they are read; only those of the sample meet in one task.
-        .mapInArrow(_word_rows, "key long, grade int, words array<long>")
-        .orderBy("key")
-        .limit(sample_rows)
-        .groupBy()
-        .applyInPandas(_fit, "word long, weight double, threshold boolean")
-        .toPandas()
-    )
-    words = fitted[~fitted["threshold"]].sort_values("word", key=lambda w: w.astype(np.int64).to_numpy().view(np.uint64))
-    cuts = fitted[fitted["threshold"]].sort_values("word")["weight"].to_numpy(dtype=float)
-    return OrdinalModel(
-        words["word"].to_numpy(dtype=np.int64).view(np.uint64), words["weight"].to_numpy(dtype=float), cuts
-    )
+    known = graded.filter("text is not null and grade >= 0").select(F.col("grade").cast("int").alias("grade"), "text")
+    n, mean, least, top = known.agg(F.count("grade"), F.avg("grade"), F.min("grade"), F.max("grade")).first()
+    if least == top:
+        return OrdinalModel(np.empty(0, dtype=np.uint64), np.empty(0), np.empty(0))
+    words, counts = _telling_words(known, mean, top)
+    # Texts with the same telling words and grade are one row with a weight.
+    texts = known.mapInArrow(_held_words(words), "grade int, held array<int>").groupBy("grade", "held").count()
+    rows = texts.select(
+        "grade", "held", F.col("count").cast("double").alias("texts"), F.explode(F.sequence(F.lit(0), F.lit(top - 1))).alias("cut")
+    ).select(
+        (F.col("grade") > F.col("cut")).cast("double").alias("above"),
+        "texts",
+        # The lowest threshold is the intercept; the others are told from it.
+        F.concat(F.col("held").cast("array<string>"), F.array_remove(F.array(F.concat(F.lit(">"), "cut")), ">0")).alias("held"),
+    ).persist()
+    # Choose the words that matter, then fit their weights without the sparsity penalty.
+    places = np.arange(len(words))
+    weights, _ = _regress(rows, places, 1 / np.sqrt(counts * top), top, elasticNetParam=1.0, regParam=SPARSITY / (n * top))
+    places = places[weights != 0]
+    weights, cuts = _regress(rows, places, np.ones(len(places)), top, regParam=RIDGE / (n * top))
+    rows.unpersist()
+    return OrdinalModel(words[places], weights, np.maximum.accumulate(cuts))
 
 
 def _exceeding(model: OrdinalModel, texts: pa.Array) -> np.ndarray:
     """P(grade > j) of every text (row) for every grade j but the highest (column)."""
-    marks = np.zeros(int(_MARK_BITS) + 1, dtype=bool)
-    marks[model.words & _MARK_BITS] = True
     scores = [np.empty(0)]
-    for _, n, doc, words in _distinct_words(texts):
-        near = np.flatnonzero(marks[words & _MARK_BITS])
-        place = np.minimum(np.searchsorted(model.words, words[near]), max(len(model.words) - 1, 0))
-        known = model.words[place] == words[near] if len(near) else np.zeros(0, dtype=bool)
-        # A word counts once for a text, however often it stands there.
-        pairs = np.unique(np.stack([doc[near][known], place[known]]), axis=1)
-        scores.append(np.bincount(pairs[0], weights=model.weights[pairs[1]], minlength=n))
+    for _, n, doc, place in _matches(model.words, texts):
+        scores.append(np.bincount(doc, weights=model.weights[place], minlength=n))
     return 1 - model.at_most(np.concatenate(scores))
 
 
@@ -186,16 +182,11 @@ def score_severity(docs: DataFrame, model: OrdinalModel) -> DataFrame:
     )
 
 
-def labelled_texts(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
-    """(text, grade) of a bounded, repeatable sample of labelled documents, ``toxic`` as their grade."""
-    sample = (
-        labels.filter("toxic is not null and doc_id is not null")
-        .select(F.col("doc_id").alias("__id"), F.col("toxic").cast("int").alias("grade"))
-        .orderBy(F.xxhash64("__id"), "__id")
-        .limit(sample_rows)
-    )
-    # The sample's size is bounded by sample_rows, so it can be sent to every task.
-    return docs.join(F.broadcast(sample), F.col("doc_id") == F.col("__id")).select("text", "grade")
+def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """(text, grade) of all labelled documents, ``toxic`` as their grade."""
+    grades = labels.filter("toxic is not null").select("doc_id", F.col("toxic").cast("int").alias("grade"))
+    # Texts are shuffled only for more labels than a task can hold.
+    return docs.join(F.broadcast(grades) if fits_broadcast(grades) else grades, "doc_id").select("text", "grade")
 
 
 def without_toxic(docs: DataFrame, model: OrdinalModel) -> DataFrame:

@@ -227,3 +227,17 @@ def test_ordered_grades_share_their_words(spark):
     assert [r.doc_id for r in without_toxic(odd, model).orderBy("doc_id").collect()] == [1, 2]
     unlearned = fit_severity(docs.limit(0))
     assert {r.grade for r in score_severity(odd, unlearned).collect()} == {0}
+
+
+def test_severity_is_learned_from_all_graded_texts(spark):
+    # Made-up words: each rude one stands in 8 of 48,000 texts, too few to be noticed in a part of them.
+    row = F.col("id")
+    rude = (row % 100 == 0) & (row < 32_000)
+    texts = spark.range(48_000).select(
+        F.concat_ws(" ", F.concat(F.lit("plain"), row % 97), F.when(rude, F.concat(F.lit("rude"), F.floor(row / 100) % 40))).alias("text"),
+        rude.cast("int").alias("grade"),
+    )
+    model = fit_severity(texts)
+    asked = spark.range(40).select(F.col("id").alias("doc_id"), F.concat(F.lit("rude"), "id").alias("text"))
+    assert {r.grade for r in score_severity(asked, model).collect()} == {1}
+    assert without_toxic(spark.createDataFrame([(1, "plain5 plain6")], "doc_id long, text string"), model).count() == 1
